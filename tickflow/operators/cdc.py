@@ -149,14 +149,16 @@ def _decoder(registry: dict[int, str]):
     return run
 
 
-def decode_frames(messages: DataFrame, schemas: DataFrame, id_override: Column | None = None) -> DataFrame:
+def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
+                  id_override: Column | None = None) -> DataFrame:
     """Decode every valid frame; ``reason`` is null on success.
 
     ``reason`` is ``unknown_schema`` when the id is not in the registry and
     ``undecodable`` when the body does not decode completely.  With
     ``id_override`` the body is decoded with that id instead of its own.
+    ``schemas`` is the registry table or an already loaded registry.
     """
-    registry = load_registry(schemas)
+    registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
     frames = frame_unwrap(messages).filter("valid")
     sid = id_override if id_override is not None else F.col("schema_id")
     return frames.select("topic", "partition", "offset", sid.cast("int").alias("schema_id"), "payload") \
@@ -179,7 +181,17 @@ def envelope_columns(decoded: DataFrame) -> DataFrame:
     )
 
 
-def frame_quarantine(messages: DataFrame, schemas: DataFrame) -> DataFrame:
+def framing_rejects(messages: DataFrame) -> DataFrame:
+    """Non-null messages too short to be a frame or without the zero magic byte."""
+    value = F.col("value")
+    return messages.filter(value.isNotNull()).select(
+        "topic", "partition", "offset",
+        F.when(F.length(value) < 5, F.lit("short"))
+        .when(F.substring(value, 1, 1) != F.lit(bytearray(b"\x00")), F.lit("magic")).alias("reason"),
+    ).filter(F.col("reason").isNotNull())
+
+
+def frame_quarantine(messages: DataFrame, schemas: DataFrame | dict[int, str]) -> DataFrame:
     """Messages that cannot be decoded, with the first reason that applies."""
     value = F.col("value")
     framing = messages.filter(value.isNotNull()).select(
