@@ -214,7 +214,7 @@ def nested_to_json(df: DataFrame, columns: Sequence[str] = PAIR_NESTED_FIELDS) -
 def _book_bodies(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
     return responses(payloads, ["order_book"]).filter(_is_json_object(body)).select(
-        "run_id", "symbol", "fetched_at", F.json_object_keys(body).alias("_keys"),
+        "run_id", "symbol", "endpoint", "fetched_at", F.json_object_keys(body).alias("_keys"),
         F.from_json(body, BOOK_BODY).alias("b"),
     )
 
