@@ -239,17 +239,23 @@ def serving_streams_together(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ restarts
 
-def run_with_restarts(start: Callable[[dict], StreamingQuery], stop_after: list[int],
+def run_with_restarts(start: Callable[[dict], StreamingQuery], stop_after: list[int], batches: int,
                       timeout_s: float = 600) -> None:
     """Run a query, stopping it after each batch id in ``stop_after`` and
-    restarting it on the same checkpoint; the last run drains the rest."""
-    for batch_id in stop_after:
+    restarting it on the same checkpoint; the last run drains the rest.
+
+    A stop is only made after a data batch that more data follows (``batches``
+    is the number of data batches).  After a restart Spark runs no batch
+    without new data, so a stop after the last data batch would hold back the
+    windows that only the following watermark-only batch closes.
+    """
+    for batch_id in [k for k in stop_after if k <= batches - 2]:
         q = start({"processingTime": "1 second"})
         deadline = time.time() + timeout_s
         try:
             while q.isActive and time.time() < deadline:
                 last = q.lastProgress
-                if last is not None and last["batchId"] >= batch_id:
+                if last is not None and last["batchId"] >= batch_id and last["numInputRows"] > 0:
                     break
                 time.sleep(0.1)
             if q.exception() is not None:
@@ -264,8 +270,10 @@ def candle_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     its checkpoint each time; the final table equals an uninterrupted run."""
     work = new_work_dir(spark, "candle-stream-restart")
     table = candle_serving_table(spark, f"{work}/serving")
-    candles = candle_replay(spark, base, work)
-    run_with_restarts(lambda trig: start_candle_serving(candles, table, f"{work}/checkpoint", trig), [0, 1])
+    batches = stage_replay_log(read_table(spark, base, "candle_rows"), f"{work}/candle-log", "seq", BATCH_ROWS)
+    candles = replay_stream(spark, f"{work}/candle-log", CANDLE_ROWS)
+    run_with_restarts(lambda trig: start_candle_serving(candles, table, f"{work}/checkpoint", trig),
+                      [0, 1], batches)
     return table.read()
 
 
@@ -274,9 +282,11 @@ def ticker_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "ticker-stream-restart")
     registry = cdc.load_registry(read_table(spark, base, "schema_versions"))
     table = ticker_serving_table(spark, f"{work}/serving")
-    messages = message_replay(spark, base, work)
+    batches = stage_replay_log(read_table(spark, base, "change_messages"), f"{work}/message-log",
+                               MESSAGE_ORDER, BATCH_ROWS)
+    messages = replay_stream(spark, f"{work}/message-log", CHANGE_MESSAGES)
     run_with_restarts(lambda trig: start_ticker_serving(
-        messages, registry, table, f"{work}/quarantine", f"{work}/checkpoint", trig), [0])
+        messages, registry, table, f"{work}/quarantine", f"{work}/checkpoint", trig), [0], batches + 1)
     return table.read()
 
 
