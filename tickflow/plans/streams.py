@@ -244,12 +244,11 @@ def run_with_restarts(start: Callable[[dict], StreamingQuery], stop_after: list[
     """Run a query, stopping it after each batch id in ``stop_after`` and
     restarting it on the same checkpoint; the last run drains the rest.
 
-    A stop is only made after a data batch that more data follows (``batches``
-    is the number of data batches).  After a restart Spark runs no batch
-    without new data, so a stop after the last data batch would hold back the
-    windows that only the following watermark-only batch closes.
+    Stops are made after data batches (``batches`` is their number); the
+    replay log's closing batch then still follows, so windows close as in an
+    uninterrupted run even when a stopped run got past the last data batch.
     """
-    for batch_id in [k for k in stop_after if k <= batches - 2]:
+    for batch_id in [k for k in stop_after if k <= batches - 1]:
         q = start({"processingTime": "1 second"})
         deadline = time.time() + timeout_s
         try:
@@ -286,7 +285,7 @@ def ticker_stream_restart(spark: SparkSession, base: str) -> DataFrame:
                                MESSAGE_ORDER, BATCH_ROWS)
     messages = replay_stream(spark, f"{work}/message-log", CHANGE_MESSAGES)
     run_with_restarts(lambda trig: start_ticker_serving(
-        messages, registry, table, f"{work}/quarantine", f"{work}/checkpoint", trig), [0], batches + 1)
+        messages, registry, table, f"{work}/quarantine", f"{work}/checkpoint", trig), [0], batches)
     return table.read()
 
 

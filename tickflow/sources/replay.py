@@ -8,6 +8,12 @@ log: rows in ascending order of the given columns, cut into files of at most
 times rising with ``k``.  A file stream with ``maxFilesPerTrigger=1`` then
 reads exactly one file per micro-batch, in order, and each row carries its
 ``batch`` number.
+
+The log ends with one empty file.  The micro-batch that reads it is the one
+that closes the windows the last watermark has passed.  Spark would close
+them with a batch that reads no data, but after a restart it runs such a
+batch only when new data arrives; the empty file makes the closing batch
+happen whether or not the query was restarted, with the same result.
 """
 
 from __future__ import annotations
@@ -27,7 +33,10 @@ REPLAY_EPOCH_MS = 1_000_000_000_000
 
 def stage_replay_log(df: DataFrame, path: str, order: str | Sequence[str],
                      rows_per_batch: int = 5000) -> int:
-    """Write ``df`` at ``path`` as a replay log; returns the number of batches."""
+    """Write ``df`` at ``path`` as a replay log; returns the number of data batches.
+
+    The closing empty batch comes after them.
+    """
     spark = df.sparkSession
     ranked = ordered_rank(df, order, name="_rank")
     batched = ranked.withColumn("batch", F.floor(F.col("_rank") / rows_per_batch).cast("int")).drop("_rank")
@@ -42,6 +51,12 @@ def stage_replay_log(df: DataFrame, path: str, order: str | Sequence[str],
             raise RuntimeError(f"replay batch {k} was written as {len(files)} files")
         set_modification_time(spark, files[0], REPLAY_EPOCH_MS + 1000 * k)
         batches += 1
+    closing = f"{path}/batch={batches}"
+    spark.createDataFrame([], df.schema).coalesce(1).write.parquet(closing)
+    files = list_files(spark, closing, ".parquet")
+    if len(files) != 1:
+        raise RuntimeError(f"closing replay batch was written as {len(files)} files")
+    set_modification_time(spark, files[0], REPLAY_EPOCH_MS + 1000 * batches)
     return batches
 
 
