@@ -88,3 +88,27 @@ def test_raw_append_replaces_runs(spark, small, tmp_path):
     back = read_raw(spark, path, [f.name for f in CANDLE_ROWS.fields])
     assert back.count() == first.count() + second.count()
     assert rows_of(back) == rows_of(first.union(second))
+
+
+def test_stddev_is_exact_and_order_free(spark):
+    import decimal
+    import random
+
+    rnd = random.Random(11)
+    # tiny prices with a large mean relative to their spread, where running
+    # double-precision moments lose digits
+    prices = [f"0.{rnd.randint(544000, 545000):08d}" for _ in range(400)] + ["63973.12345678", "63973.12345679"]
+    rows = [candle("AAA" if i < 400 else "BBB", 1000 * (i % 50), "1", "1", p, "1", seq=i)
+            for i, p in enumerate(prices)]
+    df = spark.createDataFrame(rows, CANDLE_ROWS)
+    got = {r["symbol"]: r["price_stddev"] for r in ops.candle_stats(df, window="1 hour").collect()}
+    again = {r["symbol"]: r["price_stddev"]
+             for r in ops.candle_stats(df.repartition(9).union(df.limit(0)), window="1 hour").collect()}
+    assert got == again
+    ctx = decimal.Context(prec=60)
+    for symbol, values in (("AAA", prices[:400]), ("BBB", prices[400:])):
+        xs = [decimal.Decimal(v) for v in values]
+        mean = ctx.divide(sum(xs), len(xs))
+        var = ctx.divide(sum(ctx.multiply(x - mean, x - mean) for x in xs), len(xs) - 1)
+        want = float(var.sqrt(ctx))
+        assert abs(got[symbol] - want) <= 4e-16 * want

@@ -50,12 +50,32 @@ def candle_measures(candles: DataFrame) -> DataFrame:
     return with_measures(candles).select("run_id", "seq", "symbol", *MEASURE_SOURCES)
 
 
+# Prices have 8 decimal places; times this factor they are exact integers.
+PRICE_UNITS = 100_000_000
+
+
+def _price_units() -> Column:
+    return (F.col("price") * F.lit(PRICE_UNITS)).cast("decimal(38,0)")
+
+
 def stats_aggregates(dtype: str = "decimal") -> list[Column]:
-    """Aggregate expressions over measure columns; finished by :func:`finish_stats`."""
+    """Aggregate expressions over measure columns; finished by :func:`finish_stats`.
+
+    For exact measures the deviation is built from exact integer sums of the
+    prices in units of 1e-8 and of their squares, so it does not depend on
+    the order in which partial aggregates are merged.  A double-precision
+    running deviation is kept only as the fallback for sums too large for 38
+    digits.
+    """
     if dtype == "decimal":
+        units = _price_units()
+        squares = F.try_multiply(units, units)
         return [
             F.sum("price").alias("_sum_price"),
             F.count("price").alias("_n_price"),
+            F.try_sum(units).alias("_sum_units"),
+            F.try_sum(squares).alias("_sum_squares"),
+            F.count(squares).alias("_n_squares"),
             F.sum("trade_volume").alias("_sum_volume"),
             F.stddev_samp(F.col("price").cast("double")).alias("_stddev"),
             F.max("price_high").alias("_max_high"),
@@ -82,14 +102,26 @@ def finish_stats(dtype: str = "decimal") -> list[Column]:
         avg = F.try_divide(F.col("_sum_price").cast("double"), F.col("_n_price").cast("double"))
         spread = (F.col("_max_high") - F.col("_min_low")).cast("double")
         volume = F.col("_sum_volume").cast("double")
+        n = F.col("_n_price")
+        # n * sum(u^2) - sum(u)^2 = n (n - 1) var(u), exactly, in integers
+        spread_sq = F.try_subtract(
+            F.try_multiply(n.cast("decimal(38,0)"), F.col("_sum_squares")),
+            F.try_multiply(F.col("_sum_units"), F.col("_sum_units")),
+        )
+        exact = F.when(
+            (n >= 2) & (F.col("_n_squares") == n),
+            F.sqrt(spread_sq.cast("double") / (n * (n - 1)).cast("double")) / F.lit(float(PRICE_UNITS)),
+        )
+        stddev = F.coalesce(exact, F.col("_stddev"), F.lit(0.0))
     else:
         avg = F.col("_avg_price")
         spread = (F.col("_max_high") - F.col("_min_low")).cast("float")
         volume = F.col("_sum_volume").cast("double")
+        stddev = F.coalesce(F.col("_stddev"), F.lit(0.0))
     return [
         avg.alias("avg_minute_price"),
         volume.alias("total_volume_min"),
-        F.coalesce(F.col("_stddev"), F.lit(0.0)).alias("price_stddev"),
+        stddev.alias("price_stddev"),
         spread.alias("max_spread"),
     ]
 
@@ -161,9 +193,12 @@ WITH kept AS (
 SELECT symbol, epoch_ms(w) AS window_start,
        CAST(sum(price) AS DOUBLE) / NULLIF(count(price), 0) AS avg_minute_price,
        CAST(sum(trade_volume) AS DOUBLE) AS total_volume_min,
-       coalesce(stddev_samp(CAST(price AS DOUBLE)), 0.0) AS price_stddev,
+       CASE WHEN count(price) >= 2 THEN
+         sqrt(CAST(count(price) * sum(u * u) - sum(u) * sum(u) AS DOUBLE)
+              / CAST(count(price) * (count(price) - 1) AS DOUBLE)) / 100000000.0
+       ELSE 0.0 END AS price_stddev,
        CAST(max(price_high) - min(price_low) AS DOUBLE) AS max_spread
-FROM kept GROUP BY symbol, w
+FROM (SELECT *, CAST(price * 100000000 AS HUGEINT) AS u FROM kept) AS k GROUP BY symbol, w
 """
 
 

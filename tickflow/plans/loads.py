@@ -156,10 +156,9 @@ DAILY_BATCH_LOAD_SQL = """
 WITH d AS (SELECT DISTINCT * FROM api_payloads),
 bad_candles AS (
   SELECT DISTINCT run_id FROM (
-    SELECT run_id, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
+    SELECT run_id, unnest(json_extract(body, '$[*]')) AS v
     FROM d WHERE endpoint = 'candlestick' AND http_status = 200 AND json_type(body) = 'ARRAY') AS e
-  WHERE json_type(body, '$[' || i || ']') <> 'ARRAY'
-     OR json_array_length(body, '$[' || i || ']') <> 12),
+  WHERE json_type(v) <> 'ARRAY' OR json_array_length(v) <> 12),
 runs AS (
   SELECT run_id FROM d GROUP BY run_id HAVING bool_and(http_status BETWEEN 200 AND 299)
   EXCEPT SELECT run_id FROM bad_candles),

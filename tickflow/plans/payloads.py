@@ -93,11 +93,10 @@ WHERE http_status = 200 AND body IS NOT NULL
 
 TICKERS_NORMALIZE_SQL = f"""
 WITH r AS {_OK.format(e='ticker')},
-e AS (SELECT run_id, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
-      FROM r WHERE json_type(body) = 'ARRAY')
+l AS (SELECT run_id, json_extract(body, '$[*]') AS items FROM r WHERE json_type(body) = 'ARRAY'),
+e AS (SELECT run_id, unnest(range(CAST(len(items) AS BIGINT))) AS i, unnest(items) AS v FROM l)
 SELECT run_id, CAST(i AS INTEGER) AS position,
-       json_extract_string(body, '$[' || i || '].symbol') AS symbol,
-       json_extract_string(body, '$[' || i || '].price') AS price
+       json_extract_string(v, '$.symbol') AS symbol, json_extract_string(v, '$.price') AS price
 FROM e
 """
 
@@ -144,13 +143,13 @@ FROM b
 
 CANDLES_NORMALIZE_SQL = f"""
 WITH r AS {_OK.format(e='candlestick')},
-e AS (SELECT run_id, symbol, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
-      FROM r WHERE json_type(body) = 'ARRAY')
+l AS (SELECT run_id, symbol, json_extract(body, '$[*]') AS items FROM r WHERE json_type(body) = 'ARRAY'),
+e AS (SELECT run_id, symbol, unnest(range(CAST(len(items) AS BIGINT))) AS i, unnest(items) AS v FROM l)
 SELECT run_id, symbol, CAST(i AS INTEGER) AS position,
 """ + ",\n".join(
-    (f"  TRY_CAST(json_extract_string(body, '$[' || i || '][{k}]') AS BIGINT) AS {n}"
+    (f"  TRY_CAST(json_extract_string(v, '$[{k}]') AS BIGINT) AS {n}"
      if n in ("open_time", "close_time", "number_of_trades")
-     else f"  json_extract_string(body, '$[' || i || '][{k}]') AS {n}")
+     else f"  json_extract_string(v, '$[{k}]') AS {n}")
     for k, n in enumerate(ops.CANDLE_FIELDS)
 ) + "\nFROM e\n"
 
