@@ -81,7 +81,8 @@ def start_candle_serving(candles: DataFrame, table: KeyedTable, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Per-minute statistics, each window upserted once when the watermark closes it."""
     stats = candle_window_stats(candles, CANDLE_WINDOW, WATERMARK_DELAY).drop("window_end")
-    return start_upsert(stats, table, checkpoint, trigger, name="candle_serving")
+    # append mode emits each (symbol, window) once, when it closes
+    return start_upsert(stats, table, checkpoint, trigger, name="candle_serving", reduce=False)
 
 
 def start_book_serving(books: DataFrame, table: KeyedTable, checkpoint: str,

@@ -55,14 +55,16 @@ class KeyedTable:
         extra = [T.StructField(c, T.LongType()) for c in self.order if c not in self.columns]
         return T.StructType(list(self.schema.fields) + extra + [T.StructField(DELETED, T.BooleanType())])
 
-    def upsert(self, changes: DataFrame, version: int | str) -> None:
+    def upsert(self, changes: DataFrame, version: int | str, reduce: bool = True) -> None:
         """Upsert ``changes`` as write ``version``; re-running a version replaces it.
 
         ``changes`` holds the served columns, the ordering columns and
         optionally a boolean ``_deleted``.  Missing served columns are null.
         ``version`` is a batch number, or the name of a column of ``changes``
         that assigns each row to its batch (for example ``run_id``), in which
-        case all batches are written by one job.
+        case all batches are written by one job.  ``reduce=False`` skips the
+        reduction to one row per key and version, for inputs that already hold
+        each key once per batch (windows emitted once in append mode).
         """
         stored = self._stored_schema()
         present = set(changes.columns)
@@ -78,8 +80,12 @@ class KeyedTable:
             cols.append(F.lit(int(version)).cast("long").alias(VERSION))
         shaped = changes.select(*cols)
         batch_keys = [*self.keys, VERSION]
-        reduced = (latest_by_key(shaped, batch_keys, self.order) if self.order
-                   else shaped.dropDuplicates(batch_keys))
+        if not reduce:
+            reduced = shaped
+        elif self.order:
+            reduced = latest_by_key(shaped, batch_keys, self.order)
+        else:
+            reduced = shaped.dropDuplicates(batch_keys)
         (reduced.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(VERSION)

@@ -34,10 +34,13 @@ def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
 
 
 def start_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None,
-                 name: str | None = None) -> StreamingQuery:
-    """Upsert every micro-batch of ``stream`` into ``table`` as version ``batch_id``."""
+                 name: str | None = None, reduce: bool = True) -> StreamingQuery:
+    """Upsert every micro-batch of ``stream`` into ``table`` as version ``batch_id``.
+
+    ``reduce=False`` is for streams that emit each key at most once per batch.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(batch, batch_id, reduce=reduce)
     return start_foreach_batch(stream, upsert, checkpoint, trigger, name)
 
 
