@@ -82,3 +82,22 @@ def test_serving_streams_together(spark, small):
     counts = {r["table_name"]: r["rows"] for r in jobs.serving_streams_together(spark, small).collect()}
     assert set(counts) == {"candlestick", "order_books", "tickers", "trading_pairs"}
     assert all(v > 0 for v in counts.values())
+
+
+def test_capture_stream_decodes_back_to_rows(spark, small):
+    import struct
+
+    from tickflow.functions.avro import Codec
+    from tickflow.operators.cdc import load_registry
+
+    out = jobs.cdc_capture(spark, small).collect()
+    rows = {r["seq"]: r.asDict() for r in spark.read.parquet(f"{small}/ticker_rows.parquet").collect()}
+    registry = load_registry(spark.read.parquet(f"{small}/schema_versions.parquet"))
+    assert len(out) == spark.read.parquet(f"{small}/ticker_rows.parquet").count()
+    for r in out:
+        value = bytes(r["value"])
+        env = Codec(registry[struct.unpack(">i", value[1:5])[0]]).decode(value[5:])
+        assert r["topic"] == jobs.TICKER_TOPIC and r["op"] == "c" == env["op"]
+        assert env["source"]["lsn"] == r["seq"] and env["source"]["snapshot"] == "false"
+        assert env["after"]["symbol"] == rows[r["seq"]]["symbol"]
+        assert env["after"]["price"] == rows[r["seq"]]["price"]

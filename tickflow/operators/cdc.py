@@ -299,12 +299,18 @@ def latest_changes(decoded: DataFrame, fields: Sequence[str], key: str = "symbol
 # ---------------------------------------------------------------- encoding
 
 def snapshot_envelopes(rows: DataFrame, table: str, fields: Sequence[str], schema: str = "public",
-                       prefix: str = "mktfeed", db: str = "marketdb", op: str = "r") -> DataFrame:
-    """Change envelopes for the rows of a raw table, as an initial snapshot.
+                       prefix: str = "mktfeed", db: str = "marketdb") -> DataFrame:
+    """Change envelopes (``op='r'``) for the rows of a raw table, as an initial snapshot."""
+    return change_envelopes(rows, table, fields, "r", schema, prefix, db)
+
+
+def change_envelopes(rows: DataFrame, table: str, fields: Sequence[str], op: str, schema: str = "public",
+                     prefix: str = "mktfeed", db: str = "marketdb") -> DataFrame:
+    """Change envelopes with operation ``op`` for rows of a raw table (batch or stream).
 
     ``after`` holds ``fields`` as text, ``before`` is null, ``source`` names the
     database, schema and table and carries the row's ``seq`` as log position.
-    A snapshot has no commit time, so the source time is 0.
+    Rows read from files carry no commit time, so the source time is 0.
     """
     text_map = F.map_from_arrays(
         F.array(*[F.lit(f) for f in fields]),
@@ -312,7 +318,8 @@ def snapshot_envelopes(rows: DataFrame, table: str, fields: Sequence[str], schem
     )
     source = F.create_map(
         F.lit("version"), F.lit("tickflow"), F.lit("connector"), F.lit("postgresql"),
-        F.lit("name"), F.lit(prefix), F.lit("ts_ms"), F.lit("0"), F.lit("snapshot"), F.lit("true"),
+        F.lit("name"), F.lit(prefix), F.lit("ts_ms"), F.lit("0"),
+        F.lit("snapshot"), F.lit("true" if op == "r" else "false"),
         F.lit("db"), F.lit(db), F.lit("schema"), F.lit(schema), F.lit("table"), F.lit(table),
         F.lit("lsn"), F.col("seq").cast("string"),
     )
@@ -346,7 +353,7 @@ def _encoder(registry: dict[int, str]):
     return run
 
 
-def encode_envelopes(envelopes: DataFrame, schemas: DataFrame) -> DataFrame:
+def encode_envelopes(envelopes: DataFrame, schemas: DataFrame | dict[int, str]) -> DataFrame:
     """Framed Avro messages for envelopes that name their ``schema_id``.
 
     Input columns: ``topic, partition, offset, seq, schema_id`` and the
@@ -354,7 +361,7 @@ def encode_envelopes(envelopes: DataFrame, schemas: DataFrame) -> DataFrame:
     images and source as text maps).  Output: ``topic, partition, offset,
     seq, op, value``.
     """
-    registry = load_registry(schemas)
+    registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
     cols = ["topic", "partition", "offset", "seq", "schema_id",
             "before", "after", "source", "op", "ts_ms", "transaction"]
     present = set(envelopes.columns)

@@ -107,12 +107,13 @@ def cdc_snapshot(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], schemas: DataFrame,
-                    prefix: str = PREFIX) -> DataFrame:
-    """Framed snapshot messages for raw tables, each on topic ``<prefix>.public.<table>``.
+def framed_changes(tables: dict[str, DataFrame], schemas: DataFrame, op: str = "r",
+                   prefix: str = PREFIX) -> DataFrame:
+    """Framed change messages for raw-table rows, each on topic ``<prefix>.public.<table>``.
 
     Each table is encoded with the latest schema of its topic's subject; the
-    row fields that schema names form the after image.
+    row fields that schema names form the after image.  Works on batch and
+    streaming frames alike.
     """
     registry = ops.load_registry(schemas)
     latest = ops.latest_ids(schemas)
@@ -121,12 +122,18 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], schemas:
         topic = f"{prefix}.public.{table}"
         sid = latest[f"{topic}-value"]
         fields = [f for f in row_fields(Codec(registry[sid])) if f in rows.columns]
-        env = ops.snapshot_envelopes(rows, table, fields, prefix=prefix)
+        env = ops.change_envelopes(rows, table, fields, op, prefix=prefix)
         parts.append(env.withColumn("topic", F.lit(topic)).withColumn("schema_id", F.lit(sid)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return ops.encode_envelopes(out, schemas).select("topic", "seq", "op", "value")
+    return ops.encode_envelopes(out, registry).select("topic", "seq", "op", "value")
+
+
+def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], schemas: DataFrame,
+                    prefix: str = PREFIX) -> DataFrame:
+    """Framed snapshot messages (``op='r'``) for the current rows of raw tables."""
+    return framed_changes(tables, schemas, "r", prefix)
 
 
 def change_capture_export(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tickflow.operators import payloads as ops
 from tickflow.schemas import BOOK_ROWS, CANDLE_FIELDS, CANDLE_ROWS, PAIR_ROWS, SEQ_RUN_FACTOR, TICKER_ROWS
-from tickflow.session import new_work_dir
+from tickflow.session import new_work_dir, shared_root
 from tickflow.sinks.raw import raw_append
 from tickflow.sources import read_table
 
@@ -111,9 +111,9 @@ def _per_symbol_rows(normalized: DataFrame) -> DataFrame:
     })
 
 
-def normalized_tables(payloads: DataFrame) -> dict[str, DataFrame]:
-    """Rows of the four raw tables for every loadable run, with ``seq``."""
-    keep = payloads.join(loadable_runs(payloads), "run_id", "left_semi")
+def normalized_tables(payloads: DataFrame, runs: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Rows of the four raw tables for the loadable ``runs`` (default: all), with ``seq``."""
+    keep = payloads.join(runs if runs is not None else loadable_runs(payloads), "run_id", "left_semi")
     books = _per_symbol_rows(ops.books_normalize(keep, extra=["fetched_at", "endpoint"])).withColumn(
         "_position", F.lit(0)
     )
@@ -133,9 +133,12 @@ def load_runs(spark: SparkSession, payloads: DataFrame, target: str) -> DataFram
     Returns one row per loaded run and table with the rows written, zeros
     included, counted from the written tables.
     """
-    for name, rows in normalized_tables(payloads).items():
+    shared_root(spark)
+    # one row per run; checkpointed so the candle-entry check (which parses
+    # every candle body) runs once for the four tables and the report
+    runs = loadable_runs(payloads).checkpoint()
+    for name, rows in normalized_tables(payloads, runs).items():
         raw_append(rows, f"{target}/{name}")
-    runs = loadable_runs(payloads)
     counts = None
     for name, schema in LOAD_TABLES.items():
         written = spark.read.schema(schema).parquet(f"{target}/{name}").join(runs, "run_id", "left_semi")

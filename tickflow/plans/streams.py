@@ -25,9 +25,9 @@ from tickflow.operators import cdc
 from tickflow.operators.ordering import running_max
 from tickflow.plans.books import book_changes, book_serving_table
 from tickflow.plans.candles import candle_serving_table
-from tickflow.plans.changes import PAIR_TOPIC, TICKER_TOPIC
+from tickflow.plans.changes import PAIR_TOPIC, TICKER_TOPIC, framed_changes
 from tickflow.plans.tickers import pair_serving_table, ticker_serving_table
-from tickflow.schemas import BOOK_ROWS, CANDLE_ROWS, CHANGE_MESSAGES
+from tickflow.schemas import BOOK_ROWS, CANDLE_ROWS, CHANGE_MESSAGES, TICKER_ROWS
 from tickflow.session import new_work_dir
 from tickflow.sinks.keyed import KeyedTable
 from tickflow.sources import read_table
@@ -238,6 +238,28 @@ def serving_streams_together(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+# ------------------------------------------------------------ change capture
+
+def start_capture(rows: DataFrame, table: str, schemas: DataFrame, out: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Capture rows appended to a raw table as framed ``op='c'`` change messages,
+    written one folder per topic."""
+    messages = framed_changes({table: rows}, schemas, op="c")
+    return start_append(messages, out, checkpoint, trigger, f"capture_{table}", partition_by=("topic",))
+
+
+def cdc_capture(spark: SparkSession, base: str) -> DataFrame:
+    """Capture every raw ticker row, in log order, as a stream of framed change
+    messages on the ticker topic, and return the published messages."""
+    work = new_work_dir(spark, "capture")
+    stage_replay_log(read_table(spark, base, "ticker_rows"), f"{work}/ticker-log", "seq", BATCH_ROWS)
+    rows = replay_stream(spark, f"{work}/ticker-log", TICKER_ROWS).drop("batch")
+    await_all([start_capture(rows, "tickers", read_table(spark, base, "schema_versions"),
+                             f"{work}/out", f"{work}/checkpoint", DRAIN_TRIGGER)])
+    return spark.read.schema("seq bigint, op string, value binary, topic string").parquet(
+        f"{work}/out").select("topic", "seq", "op", "value")
+
+
 # ------------------------------------------------------------ restarts
 
 def run_with_restarts(start: Callable[[dict], StreamingQuery], stop_after: list[int], batches: int,

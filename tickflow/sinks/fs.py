@@ -31,6 +31,20 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(n for n in names if n.endswith(suffix))
 
 
+def list_files_recursive(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """All files below ``path`` ending in ``suffix``, from one recursive listing."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        name = it.next().getPath().toString()
+        if name.endswith(suffix):
+            out.append(name)
+    return sorted(out)
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set the modification time of a file this package wrote."""
     fs, jpath = _fs_and_path(spark, path)

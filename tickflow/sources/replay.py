@@ -14,6 +14,10 @@ that closes the windows the last watermark has passed.  Spark would close
 them with a batch that reads no data, but after a restart it runs such a
 batch only when new data arrives; the empty file makes the closing batch
 happen whether or not the query was restarted, with the same result.
+
+Each batch is one file and one modification-time update from the driver, so
+a replay of a large history should use a batch size to match (millions of
+rows per batch rather than thousands).
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.operators.ordering import ordered_rank
-from tickflow.sinks.fs import list_files, set_modification_time
+from tickflow.sinks.fs import list_files, list_files_recursive, set_modification_time
 
 # Modification time of the first replay file; later files are one second apart.
 REPLAY_EPOCH_MS = 1_000_000_000_000
@@ -42,15 +46,18 @@ def stage_replay_log(df: DataFrame, path: str, order: str | Sequence[str],
     batched = ranked.withColumn("batch", F.floor(F.col("_rank") / rows_per_batch).cast("int")).drop("_rank")
     (batched.repartition("batch").sortWithinPartitions(*([order] if isinstance(order, str) else order))
      .write.partitionBy("batch").parquet(path))
-    batches = 0
-    for k in range(0, 1 << 31):
-        files = list_files(spark, f"{path}/batch={k}", ".parquet")
-        if not files:
-            break
+    per_batch: dict[int, list[str]] = {}
+    for name in list_files_recursive(spark, path, ".parquet"):
+        folder = name.rsplit("/", 2)[-2]
+        if folder.startswith("batch="):
+            per_batch.setdefault(int(folder[len("batch="):]), []).append(name)
+    batches = len(per_batch)
+    if sorted(per_batch) != list(range(batches)):
+        raise RuntimeError("replay batches are not numbered 0..n-1")
+    for k, files in per_batch.items():
         if len(files) != 1:
             raise RuntimeError(f"replay batch {k} was written as {len(files)} files")
         set_modification_time(spark, files[0], REPLAY_EPOCH_MS + 1000 * k)
-        batches += 1
     closing = f"{path}/batch={batches}"
     spark.createDataFrame([], df.schema).coalesce(1).write.parquet(closing)
     files = list_files(spark, closing, ".parquet")
