@@ -112,3 +112,10 @@ def test_stddev_is_exact_and_order_free(spark):
         var = ctx.divide(sum(ctx.multiply(x - mean, x - mean) for x in xs), len(xs) - 1)
         want = float(var.sqrt(ctx))
         assert abs(got[symbol] - want) <= 4e-16 * want
+
+
+def test_latest_by_key_limits_before_the_shuffle(spark, small):
+    plan = jobs.latest_by_key(spark, small)._jdf.queryExecution().executedPlan().toString()
+    lines = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln or "Exchange" in ln]
+    kinds = ["Partial" if "Partial" in ln else "Final" if "Final" in ln else "Exchange" for ln in lines]
+    assert kinds == ["Final", "Exchange", "Partial"]

@@ -154,3 +154,9 @@ def test_export_decodes_back_to_rows(spark, small):
         for field, v in env["after"].items():
             if field in source[r["seq"]]:
                 assert v == source[r["seq"]][field]
+
+
+def test_latest_state_decodes_each_message_once(spark, small):
+    plan = jobs.ticker_latest_apply_deletes(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -275,23 +275,29 @@ def latest_changes(decoded: DataFrame, fields: Sequence[str], key: str = "symbol
     ``deletes="ignore"`` lets only after images change state (deletes have
     none).  ``deletes="apply"`` also takes deletes, keyed by their before
     image, and drops keys whose newest change is a delete.  Keys must be valid
-    symbols to be served.
+    symbols to be served.  Upserts and deletes come from one pass over the
+    decoded changes, so each message is decoded once.
     """
     if deletes not in ("ignore", "apply"):
         raise ValueError("deletes must be 'ignore' or 'apply'")
-    lsn = F.col("source").getItem("lsn").cast("bigint").alias("seq")
-    op = F.col("op")
-    upserts = decoded.filter(F.col("after").isNotNull() & (
-        op.isin("r", "c", "u") if deletes == "apply" else F.lit(True))).select(
-        *[F.col("after").getItem(f).alias(f) for f in fields], lsn, F.lit(False).alias("_deleted")
-    )
-    changes = upserts
+    op, after, before = F.col("op"), F.col("after"), F.col("before")
     if deletes == "apply":
-        removed = decoded.filter(op == "d").select(
-            *[(F.col("before").getItem(f) if f == key else F.lit(None).cast("string")).alias(f) for f in fields],
-            lsn, F.lit(True).alias("_deleted"),
-        )
-        changes = upserts.unionByName(removed)
+        is_upsert = after.isNotNull() & op.isin("r", "c", "u")
+        is_delete = op == "d"
+    else:
+        is_upsert = after.isNotNull()
+        is_delete = F.lit(False)
+    values = []
+    for f in fields:
+        if f == key:
+            values.append(F.when(is_upsert, after.getItem(f)).otherwise(before.getItem(f)).alias(f))
+        else:
+            values.append(F.when(is_upsert, after.getItem(f)).alias(f))
+    changes = decoded.filter(is_upsert | is_delete).select(
+        *values,
+        F.col("source").getItem("lsn").cast("bigint").alias("seq"),
+        (~is_upsert).alias("_deleted"),
+    )
     current = latest_by_key(changes, [key], "seq")
     return current.filter(~F.col("_deleted") & is_valid_symbol(key)).drop("_deleted")
 
