@@ -80,3 +80,15 @@ def test_keyed_upsert_hand_case(spark, tmp_path, deletes, want):
     got = {(r["symbol"], r["last_price"]) for r in table.read().collect()}
     assert got == want
     assert all(r["price_change"] is None and r["volume"] is None for r in table.read().collect())
+
+
+def test_compaction_keeps_state_and_order(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), TICKER_SERVING, ["symbol"], order=["seq"])
+    table.upsert(_changes(spark, KEYED_CASE[:3]), 0)
+    table.upsert(_changes(spark, KEYED_CASE[3:]), 1)
+    compact = table.compact_into(str(tmp_path / "c"))
+    assert sorted(compact.read().collect()) == sorted(table.read().collect())
+    assert compact.history().count() == table.read().count()
+    # an older change arriving later still loses to the compacted newer one
+    compact.upsert(_changes(spark, [(3, "u", "AAA", "9", False)]), 1)
+    assert {r["symbol"]: r["last_price"] for r in compact.read().collect()}["AAA"] == "12"

@@ -107,3 +107,17 @@ class KeyedTable:
         """The current state: newest change per key, deletes applied."""
         current = latest_by_key(self.history(), self.keys, [*self.order, VERSION])
         return current.filter(~F.coalesce(F.col(DELETED), F.lit(False))).select(*self.columns)
+
+    def compact_into(self, path: str) -> "KeyedTable":
+        """Write the current state as the only version of a new table at ``path``.
+
+        Readers of a long-running table resolve every stored change per key;
+        the compacted table holds one row per live key (deleted keys dropped)
+        with its ordering columns, so later upserts into it still order
+        correctly.  The old table is left as it is.
+        """
+        current = latest_by_key(self.history(), self.keys, [*self.order, VERSION])
+        live = current.filter(~F.coalesce(F.col(DELETED), F.lit(False))).drop(VERSION)
+        target = KeyedTable(self.spark, path, self.schema, self.keys, self.order)
+        target.upsert(live, 0, reduce=False)
+        return target
