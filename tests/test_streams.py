@@ -101,3 +101,22 @@ def test_capture_stream_decodes_back_to_rows(spark, small):
         assert env["source"]["lsn"] == r["seq"] and env["source"]["snapshot"] == "false"
         assert env["after"]["symbol"] == rows[r["seq"]]["symbol"]
         assert env["after"]["price"] == rows[r["seq"]]["price"]
+
+
+def test_application_stops_when_any_stream_stops(spark, small):
+    import threading
+
+    from tickflow.operators.cdc import load_registry
+    from tickflow.session import new_work_dir
+    from tickflow.streaming.runner import await_any
+
+    work = new_work_dir(spark, "app")
+    registry = load_registry(spark.read.parquet(f"{small}/schema_versions.parquet"))
+    queries, tables = jobs.start_serving_streams(
+        spark, jobs.candle_replay(spark, small, work), jobs.book_replay(spark, small, work),
+        jobs.message_replay(spark, small, work), registry, work, {"processingTime": "1 second"},
+    )
+    assert all(q.isActive for q in queries.values())
+    threading.Timer(5.0, queries["tickers"].stop).start()
+    await_any(spark, list(queries.values()), timeout_s=300)
+    assert not any(q.isActive for q in queries.values())

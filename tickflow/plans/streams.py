@@ -272,7 +272,9 @@ def run_with_restarts(start: Callable[[dict], StreamingQuery], stop_after: list[
     uninterrupted run even when a stopped run got past the last data batch.
     """
     for batch_id in [k for k in stop_after if k <= batches - 1]:
-        q = start({"processingTime": "1 second"})
+        # a trigger slower than a batch leaves an idle gap after each batch,
+        # so the stop usually lands between batches rather than inside one
+        q = start({"processingTime": "3 seconds"})
         deadline = time.time() + timeout_s
         try:
             while q.isActive and time.time() < deadline:
