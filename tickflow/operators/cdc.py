@@ -192,17 +192,12 @@ def framing_rejects(messages: DataFrame) -> DataFrame:
 
 
 def frame_quarantine(messages: DataFrame, schemas: DataFrame | dict[int, str]) -> DataFrame:
-    """Messages that cannot be decoded, with the first reason that applies."""
-    value = F.col("value")
-    framing = messages.filter(value.isNotNull()).select(
-        "topic", "partition", "offset",
-        F.when(F.length(value) < 5, F.lit("short"))
-        .when(F.substring(value, 1, 1) != F.lit(bytearray(b"\x00")), F.lit("magic")).alias("reason"),
-    ).filter(F.col("reason").isNotNull())
+    """Messages that cannot be decoded, with the first reason that applies:
+    ``short``, ``magic``, ``unknown_schema`` or ``undecodable``."""
     decoding = decode_frames(messages, schemas).filter(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason"
     )
-    return framing.unionByName(decoding)
+    return framing_rejects(messages).unionByName(decoding)
 
 
 def decode_latest_schema(messages: DataFrame, schemas: DataFrame, topic: str) -> DataFrame:
