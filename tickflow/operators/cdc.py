@@ -29,6 +29,7 @@ from tickflow.functions.avro import (
     frame,
 )
 from tickflow.operators.latest import latest_by_key
+from tickflow.session import ship_package
 
 # Registries hold one row per schema version; more than this is not a registry.
 MAX_REGISTRY_ROWS = 100_000
@@ -159,6 +160,7 @@ def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
     ``schemas`` is the registry table or an already loaded registry.
     """
     registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
+    ship_package(messages.sparkSession)
     frames = frame_unwrap(messages).filter("valid")
     sid = id_override if id_override is not None else F.col("schema_id")
     return frames.select("topic", "partition", "offset", sid.cast("int").alias("schema_id"), "payload") \
@@ -363,6 +365,7 @@ def encode_envelopes(envelopes: DataFrame, schemas: DataFrame | dict[int, str])
     seq, op, value``.
     """
     registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
+    ship_package(envelopes.sparkSession)
     cols = ["topic", "partition", "offset", "seq", "schema_id",
             "before", "after", "source", "op", "ts_ms", "transaction"]
     present = set(envelopes.columns)

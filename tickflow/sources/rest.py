@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.payloads import request_fanout
+from tickflow.session import ship_package
 
 # A transport answers (run_id, endpoint, symbol, params) with (status, body, error).
 Transport = Callable[[int, str, "str | None", dict], "tuple[int, str | None, str | None]"]
@@ -124,6 +125,7 @@ def fetch(requests: DataFrame, make_transport: Callable[[], Transport], tasks: i
     ``"record"`` keeps failed responses so that the load can reject their run.
     """
     pause = 0.0 if not rate_per_second else tasks / rate_per_second
+    ship_package(requests.sparkSession)
     spread = requests.repartition(tasks, "run_id", "symbol")
     return spread.mapInPandas(_fetch_partitions(make_transport, pause, on_error), PAYLOAD_DDL)
 
