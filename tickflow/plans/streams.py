@@ -141,11 +141,17 @@ def start_pair_serving(messages: DataFrame, registry: dict[int, str], table: Key
 
 
 def candle_serving_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Stream raw candles into the candle serving table and return its final state."""
+    """Stream raw candles into the candle serving table and return its final state.
+
+    The per-batch report of the run (input rows, rows dropped as late, window
+    state rows) is written next to the table, under ``progress``.
+    """
+    _keep_progress(spark)
     work = new_work_dir(spark, "candle-serving-stream")
     table = candle_serving_table(spark, f"{work}/serving")
-    await_all([start_candle_serving(candle_replay(spark, base, work), table, f"{work}/checkpoint",
-                                    DRAIN_TRIGGER)])
+    query = start_candle_serving(candle_replay(spark, base, work), table, f"{work}/checkpoint", DRAIN_TRIGGER)
+    await_all([query])
+    progress_table(spark, query).write.parquet(f"{work}/progress")
     return table.read()
 
 
