@@ -119,3 +119,24 @@ def test_latest_by_key_limits_before_the_shuffle(spark, small):
     lines = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln or "Exchange" in ln]
     kinds = ["Partial" if "Partial" in ln else "Final" if "Final" in ln else "Exchange" for ln in lines]
     assert kinds == ["Final", "Exchange", "Partial"]
+
+
+def test_float_measures_follow_32_bit_rounding(spark):
+    rows = [candle("AAA", 0, "67123.45678901", "67123.0", "67123.45678901", "1"),
+            candle("AAA", 1000, "67124", "67122.5", "67123.45678901", "2")]
+    row = ops.candle_stats(spark.createDataFrame(rows, CANDLE_ROWS), dtype="float").first()
+    assert row["avg_minute_price"] == 67123.453125
+    assert row["price_stddev"] == 0.0
+    assert row["max_spread"] == 1.5 and row["total_volume_min"] == 3.0
+
+
+def test_backfill_and_stream_versions_do_not_collide(spark, small, tmp_path):
+    from tickflow.sinks.keyed import KeyedTable
+    from tickflow.schemas import CANDLE_SERVING, CANDLE_SERVING_KEYS
+
+    table = KeyedTable(spark, str(tmp_path / "t"), CANDLE_SERVING, CANDLE_SERVING_KEYS)
+    candles = spark.read.parquet(f"{small}/candle_rows.parquet")
+    jobs.backfill_candles(spark, candles, table)
+    stats = ops.candle_stats(candles)
+    table.upsert(stats.limit(0), 0)  # a stream's first, empty batch
+    assert table.read().count() == stats.count()

@@ -76,8 +76,18 @@ def raw_append(spark: SparkSession, base: str) -> DataFrame:
     return read_raw(spark, path, [f.name for f in CANDLE_ROWS.fields])
 
 
-def backfill_candles(spark: SparkSession, candles: DataFrame, table: KeyedTable, version: int = 0) -> None:
-    """Upsert the batch statistics of ``candles`` into the candle serving table."""
+# Version of backfill writes: below every micro-batch id, so a stream writing
+# the same table never overwrites a backfill, and its windows win over it.
+BACKFILL_VERSION = -1
+
+
+def backfill_candles(spark: SparkSession, candles: DataFrame, table: KeyedTable,
+                     version: int = BACKFILL_VERSION) -> None:
+    """Upsert the batch statistics of ``candles`` into the candle serving table.
+
+    Running it again replaces the same version.  Pass a version above the
+    stream's batch ids to make a later backfill win over streamed windows.
+    """
     table.upsert(ops.candle_stats(candles), version)
 
 
