@@ -160,3 +160,16 @@ def test_latest_state_decodes_each_message_once(spark, small):
     plan = jobs.ticker_latest_apply_deletes(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_latest_schema_decode_agrees_for_latest_writers(spark, odd):
+    pinned = {(r["partition"], r["offset"]): r for r in jobs.decode_latest_schema(spark, odd).collect()}
+    own = {(r["partition"], r["offset"]): r for r in jobs.cdc_decode(spark, odd).collect()
+           if r["topic"] == jobs.TICKER_TOPIC}
+    latest = {r["schema_id"] for r in pinned.values()}
+    assert len(latest) == 1
+    older = [r for r in pinned.values() if r["own_schema_id"] != r["schema_id"]]
+    assert older, "the ticker topic holds messages of an older schema"
+    for key, r in pinned.items():
+        if r["own_schema_id"] == r["schema_id"] and key in own:
+            assert r["reason"] is None and r["after"] == own[key]["after"]

@@ -37,13 +37,13 @@ MAX_REGISTRY_ROWS = 100_000
 TEXT_MAP = pa.map_(pa.string(), pa.string())
 
 DECODED_DDL = (
-    "topic string, partition int, offset bigint, schema_id int, reason string, op string, "
+    "topic string, partition int, offset bigint, schema_id int, own_schema_id int, reason string, op string, "
     "ts_ms bigint, before map<string,string>, after map<string,string>, "
     "source map<string,string>, transaction map<string,string>"
 )
 _DECODED_ARROW = pa.schema([
     ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
-    ("schema_id", pa.int32()), ("reason", pa.string()), ("op", pa.string()),
+    ("schema_id", pa.int32()), ("own_schema_id", pa.int32()), ("reason", pa.string()), ("op", pa.string()),
     ("ts_ms", pa.int64()), ("before", TEXT_MAP), ("after", TEXT_MAP),
     ("source", TEXT_MAP), ("transaction", TEXT_MAP),
 ])
@@ -129,6 +129,7 @@ def _decoder(registry: dict[int, str]):
                 out["partition"].append(cols["partition"][i])
                 out["offset"].append(cols["offset"][i])
                 out["schema_id"].append(sid)
+                out["own_schema_id"].append(cols["own_schema_id"][i])
                 env, reason = None, None
                 if sid not in registry:
                     reason = "unknown_schema"
@@ -156,15 +157,18 @@ def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
 
     ``reason`` is ``unknown_schema`` when the id is not in the registry and
     ``undecodable`` when the body does not decode completely.  With
-    ``id_override`` the body is decoded with that id instead of its own.
-    ``schemas`` is the registry table or an already loaded registry.
+    ``id_override`` the body is decoded with that id instead of its own;
+    ``own_schema_id`` always keeps the frame's own id.  ``schemas`` is the
+    registry table or an already loaded registry.
     """
     registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
     ship_package(messages.sparkSession)
     frames = frame_unwrap(messages).filter("valid")
     sid = id_override if id_override is not None else F.col("schema_id")
-    return frames.select("topic", "partition", "offset", sid.cast("int").alias("schema_id"), "payload") \
-        .mapInArrow(_decoder(registry), DECODED_DDL)
+    return frames.select(
+        "topic", "partition", "offset", sid.cast("int").alias("schema_id"),
+        F.col("schema_id").alias("own_schema_id"), "payload",
+    ).mapInArrow(_decoder(registry), DECODED_DDL)
 
 
 def cdc_decode(messages: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -210,10 +214,8 @@ def decode_latest_schema(messages: DataFrame, schemas: DataFrame, topic: str) ->
     wrongly, which ``own_schema_id`` and ``reason`` make visible.
     """
     latest = latest_ids(schemas).get(f"{topic}-value")
-    of_topic = messages.filter(F.col("topic") == topic)
-    decoded = decode_frames(of_topic, schemas, id_override=F.lit(latest))
-    own = frame_unwrap(of_topic).select("topic", "partition", "offset", F.col("schema_id").alias("own_schema_id"))
-    return decoded.join(own, ["topic", "partition", "offset"]).select(
+    decoded = decode_frames(messages.filter(F.col("topic") == topic), schemas, id_override=F.lit(latest))
+    return decoded.select(
         "topic", "partition", "offset", "own_schema_id", "schema_id", "reason", "op",
         F.col("source").getItem("lsn").cast("bigint").alias("lsn"), "after",
     )
