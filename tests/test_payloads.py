@@ -82,3 +82,11 @@ def test_levels_to_text_round_trip(spark, odd):
 
     sides = jobs.levels_to_text(spark, odd)
     assert sides.filter(parse_levels("text").isNull()).count() == 0
+
+
+def test_route_skips_empty_bodies_with_spaces(spark):
+    rows = [(1, "order_book", "AAA", 200, "{ }"), (1, "candlestick", "AAA", 200, " [ ] "),
+            (1, "order_book", "BBB", 200, '{"lastUpdateId": 1}'), (1, "candlestick", "BBB", 500, "[[1]]"),
+            (1, "candlestick", "CCC", 200, None)]
+    got = [(r["symbol"], r["endpoint"]) for r in ops.payload_route(payloads(spark, rows)).collect()]
+    assert got == [("BBB", "order_book")]

@@ -65,8 +65,9 @@ def snapshot_scan(payloads: DataFrame) -> DataFrame:
 
 def payload_route(payloads: DataFrame) -> DataFrame:
     """Usable responses: status 200 with a body that is not null, ``{}`` or ``[]``."""
-    trimmed = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
-    usable = (F.col("http_status") == 200) & F.col("body").isNotNull() & ~trimmed.isin("{}", "[]")
+    # an empty object or list, spaces allowed; fails fast on bodies with content
+    empty = F.col("body").rlike(r"^\s*(\{\s*\}|\[\s*\])\s*$")
+    usable = (F.col("http_status") == 200) & F.col("body").isNotNull() & ~empty
     return payloads.filter(usable).dropDuplicates().select(
         "run_id", "endpoint", "symbol", "body", "fetched_at"
     )

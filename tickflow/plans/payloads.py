@@ -88,7 +88,7 @@ SELECT DISTINCT run_id, endpoint, http_status, body, error, fetched_at FROM (
 PAYLOAD_ROUTE_SQL = """
 SELECT run_id, endpoint, symbol, body, fetched_at FROM (SELECT DISTINCT * FROM api_payloads) AS t
 WHERE http_status = 200 AND body IS NOT NULL
-  AND regexp_replace(body, '^\\s+|\\s+$', '', 'g') NOT IN ('{}', '[]')
+  AND NOT regexp_full_match(body, '\\s*(\\{\\s*\\}|\\[\\s*\\])\\s*')
 """
 
 TICKERS_NORMALIZE_SQL = f"""
