@@ -8,6 +8,7 @@ unit tests and single-machine runs.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -82,9 +83,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the application.
 
     Jobs that run Python in tasks (Avro bodies, HTTP) reference this package
-    from the workers.  The package's source files are zipped on the driver and
-    added with ``addPyFile``, which Spark distributes to every executor; this
-    happens once per application.
+    from the workers.  The package's source files are zipped in memory,
+    written to a new folder under :func:`shared_root` and added with
+    ``addPyFile``, which Spark distributes to every executor; this happens
+    once per application.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -92,12 +94,20 @@ def ship_package(spark: SparkSession) -> None:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="tickflow-pyfiles-"), "tickflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
+    target = f"{new_work_dir(spark, 'pyfiles')}/tickflow.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    stream = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED_TO.add(app)
