@@ -90,3 +90,18 @@ def test_route_skips_empty_bodies_with_spaces(spark):
             (1, "candlestick", "CCC", 200, None)]
     got = [(r["symbol"], r["endpoint"]) for r in ops.payload_route(payloads(spark, rows)).collect()]
     assert got == [("BBB", "order_book")]
+
+
+def test_json_archive_round_trip_and_pruning(spark, odd, tmp_path):
+    from helpers import rows_of
+    from tickflow.sources.archive import read_archive, write_archive
+
+    table = spark.read.parquet(f"{odd}/api_payloads.parquet")
+    path = str(tmp_path / "archive")
+    write_archive(table, path)
+    back = read_archive(spark, path)
+    assert rows_of(back) == rows_of(table)
+    plan = back.filter("endpoint = 'ticker'").select("run_id", "body")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters" in plan and "endpoint" in plan
+    assert rows_of(jobs.ops.snapshot_scan(back)) == rows_of(jobs.ops.snapshot_scan(table))
