@@ -88,7 +88,8 @@ def backfill_candles(spark: SparkSession, candles: DataFrame, table: KeyedTable,
     Running it again replaces the same version.  Pass a version above the
     stream's batch ids to make a later backfill win over streamed windows.
     """
-    table.upsert(ops.candle_stats(candles), version)
+    # the statistics already hold one row per (symbol, window_start)
+    table.upsert(ops.candle_stats(candles), version, reduce=False)
 
 
 def candle_serving_table(spark: SparkSession, path: str) -> KeyedTable:
