@@ -51,3 +51,29 @@ def test_runs_load_whole_or_not_at_all(spark, tmp_path):
     # loading again replaces the run
     loads.load_runs(spark, payloads, target)
     assert spark.read.parquet(f"{target}/candlestick_data").count() == 3
+
+
+def test_load_publish_decode_serve_agree(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tickflow.operators import cdc
+    from tickflow.operators.latest import latest_by_key
+    from tickflow.plans.changes import framed_changes
+    from tickflow.schemas import TICKER_ROWS
+
+    target = str(tmp_path / "raw")
+    loads.load_runs(spark, spark.read.parquet(f"{odd}/api_payloads.parquet"), target)
+    tickers = spark.read.schema(TICKER_ROWS).parquet(f"{target}/tickers")
+    schemas = spark.read.parquet(f"{odd}/schema_versions.parquet")
+    messages = framed_changes({"tickers": tickers}, schemas, op="c").select(
+        F.lit(None).cast("binary").alias("key"), "value", "topic",
+        F.lit(0).alias("partition"), F.col("seq").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    decoded = cdc.decode_frames(messages, schemas)
+    assert decoded.filter("reason IS NOT NULL").count() == 0
+    served = {r["symbol"]: r["price"] for r in
+              cdc.latest_changes(decoded, ["symbol", "price"]).collect()}
+    direct = latest_by_key(tickers.filter("symbol IS NOT NULL AND trim(symbol) <> ''"), ["symbol"], "seq")
+    assert served == {r["symbol"]: r["price"] for r in direct.collect()}
+    assert len(served) > 0
