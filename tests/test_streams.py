@@ -62,10 +62,10 @@ def test_restart_equals_uninterrupted(spark, small):
 def test_change_streams_equal_batch_state(spark, small):
     from tickflow.plans import changes
 
-    batch = changes._latest(spark, small, changes.PAIR_TOPIC, changes.PAIR_FIELDS, "ignore").select(
+    batch = changes.latest_state(spark, small, changes.PAIR_TOPIC, changes.PAIR_FIELDS, "ignore").select(
         "symbol", "baseAsset", "quoteAsset", "status")
     assert rows_of(jobs.pair_serving_stream(spark, small)) == rows_of(batch)
-    tick = changes._latest(spark, small, changes.TICKER_TOPIC, ["symbol", "price"], "ignore")
+    tick = changes.latest_state(spark, small, changes.TICKER_TOPIC, ["symbol", "price"], "ignore")
     got = {r["symbol"]: r["last_price"] for r in jobs.ticker_serving_stream(spark, small).collect()}
     assert got == {r["symbol"]: r["price"] for r in tick.collect()}
 

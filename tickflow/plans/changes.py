@@ -62,14 +62,15 @@ def cdc_after_image(spark: SparkSession, base: str) -> DataFrame:
     return ops.after_image(decoded.filter(F.col("reason").isNull()), TICKER_FIELDS)
 
 
-def _latest(spark: SparkSession, base: str, topic: str, fields: list[str], deletes: str) -> DataFrame:
+def latest_state(spark: SparkSession, base: str, topic: str, fields: list[str], deletes: str) -> DataFrame:
+    """Newest decoded row image per symbol on ``topic`` (see ``cdc.latest_changes``)."""
     decoded = ops.decode_frames(_messages(spark, base, topic), _schemas(spark, base))
     return ops.latest_changes(decoded.filter(F.col("reason").isNull()), fields, "symbol", deletes)
 
 
 def ticker_latest_apply_deletes(spark: SparkSession, base: str) -> DataFrame:
     """Latest ticker per symbol from the change log, deleted symbols removed."""
-    latest = _latest(spark, base, TICKER_TOPIC, ["symbol", "price"], "apply")
+    latest = latest_state(spark, base, TICKER_TOPIC, ["symbol", "price"], "apply")
     return latest.select(
         "symbol",
         F.lit(None).cast("string").alias("price_change"),
@@ -81,7 +82,7 @@ def ticker_latest_apply_deletes(spark: SparkSession, base: str) -> DataFrame:
 
 def pair_latest_apply_deletes(spark: SparkSession, base: str) -> DataFrame:
     """Latest trading-pair state per symbol from the change log, deleted symbols removed."""
-    latest = _latest(spark, base, PAIR_TOPIC, PAIR_FIELDS, "apply")
+    latest = latest_state(spark, base, PAIR_TOPIC, PAIR_FIELDS, "apply")
     return latest.select(
         "symbol", F.col("baseAsset").alias("base_asset"), F.col("quoteAsset").alias("quote_asset"), "status"
     )
