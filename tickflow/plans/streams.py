@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,13 +230,17 @@ def run_serving_streams(spark: SparkSession, candles: DataFrame, books: DataFram
 
 def serving_streams_together(spark: SparkSession, base: str) -> DataFrame:
     """Drain all four serving streams together; one row per serving table with
-    the number of rows it serves afterwards."""
+    the number of rows it serves afterwards.
+
+    The three replay logs are staged concurrently (Spark runs jobs submitted
+    from several threads side by side).
+    """
     work = new_work_dir(spark, "serving-streams")
     registry = cdc.load_registry(read_table(spark, base, "schema_versions"))
-    tables = run_serving_streams(
-        spark, candle_replay(spark, base, work), book_replay(spark, base, work),
-        message_replay(spark, base, work), registry, work, DRAIN_TRIGGER, until="all",
-    )
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        staged = [pool.submit(f, spark, base, work) for f in (candle_replay, book_replay, message_replay)]
+        candles, books, messages = (s.result() for s in staged)
+    tables = run_serving_streams(spark, candles, books, messages, registry, work, DRAIN_TRIGGER, until="all")
     counts = [t.read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
               for name, t in tables.items()]
     out = counts[0]
