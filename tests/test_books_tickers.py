@@ -14,6 +14,7 @@ from tickflow.sinks.keyed import KeyedTable
 
 
 def test_top_of_book_hand_cases(spark):
+    # book rows made up for the test, including malformed side text
     rows = [
         (1, "{{0.00000100,4.50000000},{2.0,3}}", '[["1.10", "2"]]', "AAA", 1, 10),
         (2, "{}", "{{1,", "AAA", 1, 11),
@@ -28,6 +29,7 @@ def test_top_of_book_hand_cases(spark):
 
 
 def test_quarantine_keeps_bad_text(spark):
+    # deliberately truncated side text, made up for the test
     rows = [(1, "{{1,2}", "{}", "AAA", 1, 10), (2, '[["1"]', "[]", "BBB", 1, 11)]
     got = sorted(tuple(r) for r in book_ops.book_quarantine(spark.createDataFrame(rows, BOOK_ROWS)).collect())
     assert got == [(1, 10, "AAA", "bids", "{{1,2}"), (1, 11, "BBB", "bids", '[["1"]')]

@@ -15,6 +15,7 @@ T0 = 1704067200000  # 2024-01-01 00:00 UTC
 
 
 def candle(symbol, offset, high, low, close, volume, seq=1):
+    """A raw candle row made up for the test."""
     row = {f.name: None for f in CANDLE_ROWS.fields}
     row.update(symbol=symbol, open_time=T0 + offset, close_time=T0 + offset + 59999,
                high=high, low=low, close=close, volume=volume, run_id=1, seq=seq)

@@ -30,6 +30,7 @@ def test_fixed_avro_bytes(hexbytes, value):
 
 
 def test_leftover_and_truncated_bytes_fail():
+    # deliberately corrupted bodies, made up for the test
     codec = Codec(RECORD)
     with pytest.raises(AvroDecodeError):
         codec.decode(bytes.fromhex("000000"))
@@ -47,6 +48,7 @@ def test_unsupported_schemas_are_rejected():
 
 
 def test_frame_unwrap_hand_cases(spark):
+    # frames made up for the test, including truncated and wrong-magic ones
     rows = [(None, bytes.fromhex("00000001 0702".replace(" ", "")), "t", 0, 0, None, 0),
             (None, bytes.fromhex("0000"), "t", 0, 1, None, 0),
             (None, bytes.fromhex("0100000001"), "t", 0, 2, None, 0),

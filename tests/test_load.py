@@ -15,6 +15,7 @@ def test_report_against_reference_sql(spark, odd):
 
 
 def _run(run_id, status_book=200, candle_values=12):
+    """One poll run's responses, made up for the test (optionally failing or malformed)."""
     t = dt.datetime(2026, 1, 1)
     candle = [1704067200000 + i for i in range(candle_values)]
     candle = [candle[0]] + [str(v) for v in candle[1:]]

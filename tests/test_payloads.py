@@ -16,6 +16,7 @@ T = dt.datetime(2026, 1, 1)
 
 
 def payloads(spark, rows):
+    """API responses made up for the test, as archive rows."""
     full = [(r[0], r[1], r[2], r[3], r[4], None, T + dt.timedelta(seconds=i)) for i, r in enumerate(rows)]
     return spark.createDataFrame(full, API_PAYLOADS)
 
