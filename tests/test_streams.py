@@ -57,6 +57,7 @@ def test_candle_streams_against_reference_sql(spark, small, name, sql):
 def test_restart_equals_uninterrupted(spark, small):
     assert rows_of(jobs.candle_stream_restart(spark, small)) == rows_of(jobs.candle_serving_stream(spark, small))
     assert rows_of(jobs.ticker_stream_restart(spark, small)) == rows_of(jobs.ticker_serving_stream(spark, small))
+    assert rows_of(jobs.book_stream_restart(spark, small)) == rows_of(jobs.book_serving_stream(spark, small))
 
 
 def test_change_streams_equal_batch_state(spark, small):

@@ -325,6 +325,17 @@ def ticker_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     return table.read()
 
 
+def book_stream_restart(spark: SparkSession, base: str) -> DataFrame:
+    """The book serving stream stopped after batch 0 and resumed from its
+    checkpoint; the final table equals an uninterrupted run."""
+    work = new_work_dir(spark, "book-stream-restart")
+    table = book_serving_table(spark, f"{work}/serving")
+    batches = stage_replay_log(read_table(spark, base, "book_rows"), f"{work}/book-log", "seq", BATCH_ROWS)
+    books = replay_stream(spark, f"{work}/book-log", BOOK_ROWS)
+    run_with_restarts(lambda trig: start_book_serving(books, table, f"{work}/checkpoint", trig), [0], batches)
+    return table.read()
+
+
 # ------------------------------------------------------------ stream reports
 
 def stream_candle_stats(spark: SparkSession, base: str) -> DataFrame:
