@@ -181,7 +181,8 @@ def _flt(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, {_NUM}) THEN TRY_CAST(trim({c}) AS FLOAT) END"
 
 
-def _stats_sql(source: str, size_ms: int) -> str:
+def stats_sql(source: str, size_ms: int) -> str:
+    """DuckDB SQL of the decimal statistics over ``source`` with windows of ``size_ms``."""
     return f"""
 WITH kept AS (
   SELECT symbol, open_time - (((open_time % {size_ms}) + {size_ms}) % {size_ms}) AS w,
@@ -202,9 +203,9 @@ FROM (SELECT *, CAST(price * 100000000 AS HUGEINT) AS u FROM kept) AS k GROUP BY
 """
 
 
-CANDLE_STATS_SQL = _stats_sql("candle_rows", 60_000)
-CANDLE_STATS_HOURLY_SQL = _stats_sql("candle_rows", 3_600_000)
-CANDLE_STATS_DEDUP_SQL = _stats_sql(
+CANDLE_STATS_SQL = stats_sql("candle_rows", 60_000)
+CANDLE_STATS_HOURLY_SQL = stats_sql("candle_rows", 3_600_000)
+CANDLE_STATS_DEDUP_SQL = stats_sql(
     "(SELECT * FROM candle_rows QUALIFY row_number() OVER "
     "(PARTITION BY symbol, open_time ORDER BY seq DESC) = 1)",
     60_000,

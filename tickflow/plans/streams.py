@@ -437,10 +437,10 @@ SELECT CAST(batch AS BIGINT) AS batch, run_id, seq, symbol, open_time FROM flagg
 
 
 def _closed_windows_sql(with_end: bool) -> str:
-    from tickflow.operators.candles import _stats_sql
+    from tickflow.operators.candles import stats_sql
 
     end = ", window_start + INTERVAL 1 MINUTE AS window_end" if with_end else ""
-    stats = _stats_sql("(SELECT * FROM flagged WHERE NOT late)", 60_000)
+    stats = stats_sql("(SELECT * FROM flagged WHERE NOT late)", 60_000)
     return f"""
 WITH {_FLAGGED}
 SELECT symbol, window_start{end}, avg_minute_price, total_volume_min, price_stddev, max_spread
