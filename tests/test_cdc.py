@@ -175,3 +175,25 @@ def test_latest_schema_decode_agrees_for_latest_writers(spark, odd):
     for key, r in pinned.items():
         if r["own_schema_id"] == r["schema_id"] and key in own:
             assert r["reason"] is None and r["after"] == own[key]["after"]
+
+
+def test_pair_latest_with_deletes_matches_brute_force(spark, odd):
+    brute = _python_decode(odd)
+    latest = {}
+    for (topic, _, _), env in brute.items():
+        if not isinstance(env, dict) or topic != jobs.PAIR_TOPIC:
+            continue
+        seq = env["source"]["lsn"]
+        if env["op"] in ("r", "c", "u") and env["after"] is not None:
+            a = env["after"]
+            sym, val = a["symbol"], (False, (a["baseAsset"], a["quoteAsset"], a["status"]))
+        elif env["op"] == "d":
+            sym, val = (env["before"] or {}).get("symbol"), (True, None)
+        else:
+            continue
+        if sym not in latest or latest[sym][0] < seq:
+            latest[sym] = (seq, val)
+    want = {s: v[1][1] for s, v in latest.items() if not v[1][0] and s is not None and s.strip(" ") != ""}
+    got = {r["symbol"]: (r["base_asset"], r["quote_asset"], r["status"])
+           for r in jobs.pair_latest_apply_deletes(spark, odd).collect()}
+    assert got == want and got
