@@ -197,3 +197,25 @@ def test_pair_latest_with_deletes_matches_brute_force(spark, odd):
     got = {r["symbol"]: (r["base_asset"], r["quote_asset"], r["status"])
            for r in jobs.pair_latest_apply_deletes(spark, odd).collect()}
     assert got == want and got
+
+
+def test_after_images_match_brute_force(spark, odd):
+    from collections import Counter
+
+    brute = _python_decode(odd)
+    want = Counter()
+    for (topic, _, _), env in brute.items():
+        if isinstance(env, dict) and topic == jobs.TICKER_TOPIC and env["after"] is not None:
+            a = env["after"]
+            want[(a["symbol"], a["price"], a.get("volume"), env["source"]["lsn"], env["op"])] += 1
+    got = Counter(tuple(r) for r in jobs.cdc_after_image(spark, odd).collect())
+    assert got == want and got
+
+
+def test_snapshot_envelopes_carry_every_ticker_row(spark, odd):
+    from collections import Counter
+
+    got = Counter(tuple(r) for r in jobs.cdc_snapshot(spark, odd).collect())
+    rows = spark.read.parquet(f"{odd}/ticker_rows.parquet").collect()
+    want = Counter(("r", True, r["symbol"], r["price"], "public", "tickers", r["seq"]) for r in rows)
+    assert got == want
