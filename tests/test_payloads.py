@@ -106,3 +106,28 @@ def test_json_archive_round_trip_and_pruning(spark, odd, tmp_path):
         .executedPlan().toString()
     assert "PartitionFilters" in plan and "endpoint" in plan
     assert rows_of(jobs.ops.snapshot_scan(back)) == rows_of(jobs.ops.snapshot_scan(table))
+
+
+def test_pairs_match_python_json(spark, odd):
+    import duckdb
+
+    bodies = duckdb.connect().execute(
+        f"SELECT DISTINCT run_id, body FROM '{odd}/api_payloads.parquet' "
+        "WHERE endpoint = 'trading_pairs' AND http_status = 200").fetchall()
+    want, want_all = {}, {}
+    for run_id, body in bodies:
+        for pos, e in enumerate(json.loads(body).get("symbols", []) if body else []):
+            want[(run_id, pos)] = (e.get("symbol"), e.get("status"), e.get("baseAsset"), e.get("quoteAsset"),
+                                   *[e.get(k) for k in ops.PAIR_ROW_NESTED_ORDER])
+            want_all[(run_id, pos)] = e
+    got = {}
+    for r in jobs.pairs_normalize(spark, odd).collect():
+        nested = [None if r[k] is None else json.loads(r[k]) for k in ops.PAIR_ROW_NESTED_ORDER]
+        got[(r["run_id"], r["position"])] = (r["symbol"], r["status"], r["baseAsset"], r["quoteAsset"], *nested)
+    assert got == want and got
+    for r in jobs.pairs_normalize_all_fields(spark, odd).collect():
+        e = want_all[(r["run_id"], r["position"])]
+        assert set(r["fields"]) == set(e)
+        for k, v in e.items():
+            text = r["fields"][k]
+            assert (text is None) if v is None else (text == v if isinstance(v, str) else json.loads(text) == v)
