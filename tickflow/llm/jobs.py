@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import packing, token_counts, token_files
+from tickflow.llm import contamination, packing, repetition, token_counts, token_files, toxicity
 from tickflow.llm.tokens import tokenizer_path
 from tickflow.session import new_work_dir
 
@@ -34,3 +34,45 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     return token_counts.with_token_counts(docs, tokenizer_path("byte_bpe_50k.json")).select(
         "doc_id", "counts.n_bytes", "counts.n_tokens", (F.col("counts.n_tokens") > 512).alias("over_limit"))
+
+
+def repetition_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures of every document's repetition, and whether it passes the quality rules."""
+    docs = repetition.with_repetition(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    found = F.col("repetition")
+    failed = repetition.base_failed(found)
+    return docs.select(
+        "doc_id", *(found[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        failed.alias("base_failed"), (~failed & repetition.acceptable(found)).alias("kept"),
+        found["n_covered_words"].alias("n_covered_words"), found["longest_repeat"].alias("longest_repeat"))
+
+
+def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document benchmark passages cover, and which items they come from."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = F.col("hits")
+    return contamination.with_benchmark_hits(docs, _table(spark, base_dir, "benchmark")).select(
+        "doc_id", found["n_words"].alias("n_words"), F.size(found["places"]).cast("long").alias("n_hit"),
+        F.size(found["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(found["items"], ","), 256).alias("items_sha256"),
+        contamination.contaminated(found).alias("contaminated"))
+
+
+#: Categories that the toxicity chain predicts, in its order.
+TOXICITY_CHAIN = ("low_quality", "toxic")
+
+
+def toxicity_chain(spark: SparkSession, docs: DataFrame, base_dir: str) -> list[toxicity.LinearModel]:
+    """The toxicity chain fitted on the labelled rows among ``docs``."""
+    labels = _table(spark, base_dir, "labels").select(
+        "doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+    return toxicity.train_chain(docs, labels, TOXICITY_CHAIN)
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of each category of the toxicity chain, and the verdict."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = F.col("toxicity")
+    return toxicity.with_toxicity(docs, toxicity_chain(spark, docs, base_dir), TOXICITY_CHAIN).select(
+        "doc_id", *(found[c].alias(f"p_{c}") for c in TOXICITY_CHAIN),
+        toxicity.is_toxic(found).alias("toxic"))
