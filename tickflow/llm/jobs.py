@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import contamination, packing, repetition, token_counts, token_files, toxicity
+from tickflow.llm import contamination, near_duplicates, packing, repetition, token_counts, token_files, toxicity
 from tickflow.llm.tokens import tokenizer_path
 from tickflow.session import new_work_dir
 
@@ -76,3 +76,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.with_toxicity(docs, toxicity_chain(spark, docs, base_dir), TOXICITY_CHAIN).select(
         "doc_id", *(found[c].alias(f"p_{c}") for c in TOXICITY_CHAIN),
         toxicity.is_toxic(found).alias("toxic"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents whose sets of three-word shingles overlap by at least 90 percent."""
+    return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), near_duplicates.Rule(3, 90))
