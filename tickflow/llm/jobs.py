@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import contamination, near_duplicates, packing, repetition, token_counts, token_files, toxicity
+from tickflow.llm import (captures, contamination, near_duplicates, packing, repetition, reputation, sharding, token_counts,
+                          token_files, toxicity)
 from tickflow.llm.tokens import tokenizer_path
 from tickflow.session import new_work_dir
 
@@ -81,3 +82,27 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles overlap by at least 90 percent."""
     return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), near_duplicates.Rule(3, 90))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents into 16 shards of near-equal bytes and similar metadata."""
+    return sharding.shard_documents(_table(spark, base_dir, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge every page's url by rules and host reputation.
+
+    A page is bad if the label with its id says low quality or toxic.
+    """
+    bad = _table(spark, base_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    pages = _table(spark, base_dir, "pages").select("page_id", "url").join(bad, "page_id", "left")
+    return reputation.judge_urls(pages, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"]).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back through the capture index and measure them."""
+    return captures.archive_digest(_table(spark, base_dir, "pages"))

@@ -18,19 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickflow.llm.numbering import number_within
 from tickflow.llm.texts import text_slices, unused_name
 from tickflow.llm.token_files import checksums
 from tickflow.llm.tokens import encode_texts
 from tickflow.session import new_work_dir, ship_package
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Pieces of one length that are numbered together in one task.
-NUMBERED_TOGETHER = 50_000
-
 
 class Plan(NamedTuple):
     """Places of pieces, sorted by (length, first number among the pieces of that length).
@@ -103,25 +101,13 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     ``pieces`` should be a stored table, as it is read twice and rows must not
     change in between.  Lengths have to lie between 1 and ``capacity``.
     """
-    spark = pieces.sparkSession
-    ship_package(spark)
+    ship_package(pieces.sparkSession)
     counts = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}
     if any(n is None or not 0 < n <= capacity for n in counts):
         raise ValueError(f"lengths have to lie between 1 and {capacity}")
     plan = plan_sequences(counts, capacity)
-    # pieces of a frequent length are numbered in several groups
-    groups = spark.createDataFrame(
-        [(n, -(-c // NUMBERED_TOGETHER)) for n, c in counts.items()], f"`{length}` long, groups long")
-    group, number, before = (unused_name(pieces, c) for c in ("group", "number", "before"))
-    others = [c for c in pieces.columns if c != length]
-    dealt = (pieces.join(F.broadcast(groups), length)
-             .withColumn(group, F.pmod(F.xxhash64(*pieces.columns), "groups")).drop("groups"))
-    starts = (dealt.groupBy(length, group).count()
-              .withColumn(before, F.sum("count").over(Window.partitionBy(length).orderBy(group)) - F.col("count"))
-              .drop("count"))
-    numbered = (dealt.withColumn(number, F.row_number().over(Window.partitionBy(length, group).orderBy(*others)))
-                .join(starts, [length, group])
-                .withColumn(number, F.col(number) + F.col(before) - 1).drop(group, before))
+    number = unused_name(pieces, "number")
+    numbered = number_within(pieces, length, number)
     kept = [c for c in numbered.columns if c != number and c not in ("sequence_id", "offset")]
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
