@@ -37,13 +37,15 @@ from tickflow.llm.texts import SPACED_LOWER, split_words, text_slices, unused_na
 from tickflow.session import new_work_dir, ship_package
 
 #: Hash buckets in which shingles are counted to order them; the order changes the cost only.
-BUCKET_BITS = 20
+BUCKET_BITS = 19
 #: Shingles of at most so many documents are counted by pairs.
 FEW = 8
 #: Matches that a prefix may ask for, and the cost of a comparison in postings.
 MOST_MATCHES, COMPARISON = 4, 20.0
 #: Shingles compared in one task.
 BLOCK_SHINGLES = 1_000_000
+#: Up to so many candidates (about 100 bytes each) are sent to the documents; beyond it both sides are shuffled.
+SENT_CANDIDATES = 300_000
 
 
 class Rule(NamedTuple):
@@ -225,7 +227,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
     groups = connected_components(
         pairs.union(postings.where(F.col("n") > FEW).select("doc", "least").distinct()))
 
-    links = _links(docs, groups, heads.select("doc", "matches"), rows, shared, rule)
+    links = _links(docs, groups, heads.select("doc", "matches"), rows, shared, rule, root)
     links.write.parquet(f"{root}/links")
     found = connected_components(spark.read.schema("a long, b long").parquet(f"{root}/links"))
     named = (same.join(found, same["first"] == found["node"], "left")
@@ -242,7 +244,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
         pa.array(bounds, pa.int32()), pa.array(np.concatenate(arrays) if arrays else np.zeros(0, np.int64)))
 
 
-def _links(docs: DataFrame, groups: DataFrame, matches: DataFrame, rows: DataFrame, shared, rule: Rule) -> DataFrame:
+def _links(docs: DataFrame, groups: DataFrame, matches: DataFrame, rows: DataFrame, shared, rule: Rule,
+           root: str) -> DataFrame:
     """Compare the documents of each candidate group; returns links (a, b).
 
     Small groups are compared many at a time.  A group with more than
@@ -263,6 +266,10 @@ def _links(docs: DataFrame, groups: DataFrame, matches: DataFrame, rows: DataFra
                      .otherwise(F.pmod(F.xxhash64("component"), F.lit(together))).alias("low"),
                      F.greatest("block", "other").alias("high"))
              .groupBy("doc_id", "matches", "block").agg(F.collect_set(F.struct("part", "low", "high")).alias("tasks")))
+    tasks.write.parquet(f"{root}/tasks")
+    tasks = docs.sparkSession.read.schema(tasks.schema).parquet(f"{root}/tasks")
+    if tasks.count() <= SENT_CANDIDATES:
+        tasks = F.broadcast(tasks)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
