@@ -8,8 +8,9 @@ longer prefix and has to match in as many more shingles before it is compared.
 1. Documents with the same set of shingles are joined by a hash of the set; one stands
    for all of them from then on.
 2. Prefixes are exchanged by shingle.  For shingles of few documents, pairs are counted
-   and need as many matches as their prefixes promise.  For shingles of many documents
-   all are put into one candidate group by linear links, never as pairs.
+   and need as many matches as their prefixes promise.  The documents of more common
+   shingles are matched inside a task, which returns a tree of links instead of pairs.
+   Those of a shingle beyond even that form one candidate group by linear links.
 3. Candidate groups are compared inside tasks with the same multi-match test and an exact
    check of the whole sets.  Pairs that are connected already are skipped, so a group of n
    documents yields at most n - 1 links.  Large groups are split into blocks.
@@ -37,11 +38,13 @@ from tickflow.llm.texts import SPACED_LOWER, split_words, text_slices, unused_na
 from tickflow.session import new_work_dir, ship_package
 
 #: Hash buckets in which shingles are counted to order them; the order changes the cost only.
-BUCKET_BITS = 19
-#: Shingles of at most so many documents are counted by pairs.
-FEW = 8
+BUCKET_BITS = 22
+#: Shingles of at most FEW documents are counted by pairs, those of at most MANY inside a task.
+FEW, MANY = 16, 4000
 #: Matches that a prefix may ask for, and the cost of a comparison in postings.
 MOST_MATCHES, COMPARISON = 4, 20.0
+#: Other documents that even a rare shingle is expected to meet.
+LEAST_MET = 0.15
 #: Shingles compared in one task.
 BLOCK_SHINGLES = 1_000_000
 #: Up to so many candidates (about 100 bytes each) are sent to the documents; beyond it both sides are shuffled.
@@ -105,15 +108,17 @@ def choose_matches(keys: np.ndarray, percent: int, expected: np.ndarray) -> int:
     return int(np.argmin([x + met[x - 1] * (1 + COMPARISON / (m + 1)) for m, x in enumerate(lengths)])) + 1
 
 
-def link_documents(keys: list[np.ndarray], matches: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def link_documents(keys: list[np.ndarray], matches: np.ndarray, side: np.ndarray,
+                   percent: int | None) -> list[tuple[int, int]]:
     """Links that connect the documents as all similar pairs would.
 
-    With two sides, only pairs across them are compared.
+    With two sides, only pairs across them are compared.  Without ``percent``, ``keys``
+    are prefixes alone, and documents with enough matches are linked unchecked.
     """
-    rule, n = Rule(percent=percent), np.array([len(k) for k in keys])
+    rule, n = Rule(percent=percent or 0), np.array([len(k) for k in keys])
     bounds, number = np.concatenate([[0], np.cumsum(n)]), np.arange(len(keys))
     codes = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    cut = np.array([prefix_length(int(x), percent, int(m)) for x, m in zip(n, matches)])
+    cut = np.array([prefix_length(int(x), percent, int(m)) for x, m in zip(n, matches)]) if percent else n
     places = np.repeat(bounds[:-1] - (np.cumsum(cut) - cut), cut) + np.arange(cut.sum())
     owners, codes_there = np.repeat(number, cut), codes[places]
     order = np.argsort(codes_there, kind="stable")
@@ -131,6 +136,10 @@ def link_documents(keys: list[np.ndarray], matches: np.ndarray, side: np.ndarray
             maybe = maybe[side[maybe] != side[i]]
         if not len(maybe):
             continue
+        if percent is None:
+            links += [(int(i), j) for j in maybe[np.unique(group[maybe], return_index=True)[1]].tolist()]
+            group[np.isin(group, group[maybe])] = group[i]
+            continue
         mine[own] = True
         starts = np.cumsum(n[maybe]) - n[maybe]
         places = np.repeat(bounds[maybe] - starts, n[maybe]) + np.arange(n[maybe].sum())
@@ -161,7 +170,7 @@ def _shingle_classes(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     total = np.frombuffer(total.first()[0], np.int64)
     classes = np.minimum(3 * np.log2(total + 1), 127).astype(np.uint8)
     usual = total.mean() + 3 * math.sqrt(total.mean()) + 1
-    return classes, np.maximum(2 ** (np.arange(128) / 3) - usual, 0)
+    return classes, np.maximum(2 ** (np.arange(128) / 3) - usual, LEAST_MET)
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,8 +233,10 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
              .groupBy("a.doc", F.col("b.doc").alias("other")).agg(
                  F.count("*").alias("n"), F.min(F.least("a.matches", "b.matches")).alias("matches"))
              .where("n >= matches").select("doc", "other"))
+    many = (postings.where(f"n > {FEW} AND n <= {MANY}").select("key", "doc").join(heads, "doc")
+            .groupBy("key").applyInArrow(_matched, "a long, b long").distinct())
     groups = connected_components(
-        pairs.union(postings.where(F.col("n") > FEW).select("doc", "least").distinct()))
+        pairs.union(many).union(postings.where(F.col("n") > MANY).select("doc", "least").distinct()))
 
     links = _links(docs, groups, heads.select("doc", "matches"), rows, shared, rule, root)
     links.write.parquet(f"{root}/links")
@@ -238,6 +249,19 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
                     .alias("component_id")))
 
 
+def _matched(table: pa.Table) -> pa.Table:
+    """Links between the documents of one shingle whose prefixes match often enough."""
+    return _linked(table["doc"].to_numpy(), table, np.zeros(len(table), int), None)
+
+
+def _linked(ids: np.ndarray, table: pa.Table, side: np.ndarray, percent: int | None) -> pa.Table:
+    lists = table["keys"].combine_chunks()
+    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    found = link_documents([values[a:b] for a, b in zip(ends, ends[1:])], table["matches"].to_numpy(), side, percent)
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     bounds = np.concatenate([[0], np.cumsum([len(a) for a in arrays], dtype=np.int64)])
     return pa.ListArray.from_arrays(
@@ -280,14 +304,8 @@ def _links(docs: DataFrame, groups: DataFrame, matches: DataFrame, rows: DataFra
                     ["doc_id", "matches", "block", "tasks", "keys"])
 
     def link(table: pa.Table) -> pa.Table:
-        found, ids = [], table["doc_id"].to_numpy()
-        if len(ids) > 1:
-            lists = table["keys"].combine_chunks()
-            values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            found = link_documents([values[a:b] for a, b in zip(ends, ends[1:])], table["matches"].to_numpy(),
-                                   table["block"].to_numpy() * (table["part"][0].as_py() >= 0), rule.percent)
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+        side = table["block"].to_numpy() * (table["part"][0].as_py() >= 0)
+        return _linked(table["doc_id"].to_numpy(), table, side, rule.percent)
 
     schema = "doc_id long, matches int, block long, tasks array<struct<part: long, low: long, high: long>>, keys array<long>"
     return (docs.join(tasks, "doc_id").select("doc_id", "text", "matches", "block", "tasks").mapInArrow(keys, schema)
