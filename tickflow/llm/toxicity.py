@@ -92,7 +92,7 @@ def fit_model(examples: Examples, chained: np.ndarray, y: np.ndarray, train: np.
     share = y[train].mean()
     apart = np.abs(among - share * with_it) / np.sqrt(share * with_it + 1)
     chosen = np.argsort(-apart, kind="stable")[:features]
-    place = np.full(n, -1)
+    place = np.full(n, -1, np.int16)
     place[chosen] = np.arange(features)
     column = place[examples.feature]
     x = np.zeros((examples.size, features), np.float64)
@@ -150,14 +150,17 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], m
         docs.select(doc_id, text).join(F.broadcast(sample), doc_id), lambda texts: [text_features(texts)],
         T.StructType([T.StructField("list", T.ArrayType(T.StructType([
             T.StructField("f", T.IntegerType()), T.StructField("v", T.FloatType())])))]), "features", text)
-    got = rows.select("draw", *categories, "features.list").toArrow().combine_chunks().sort_by("draw")
+    got = rows.select("draw", *categories, "features.list").toArrow()
     if not len(got):
         raise ValueError("no labelled documents to learn from")
-    lists = got["list"].combine_chunks()
-    entries = lists.flatten()
-    examples = Examples(np.repeat(np.arange(len(got)), lists.value_lengths().to_numpy()),
-                        entries.field("f").to_numpy(), entries.field("v").to_numpy(), len(got))
-    return fit_chain(examples, np.column_stack([got[c].to_numpy() for c in categories]).astype(bool))
+    place = np.argsort(np.argsort(got["draw"].to_numpy(), kind="stable"), kind="stable").astype(np.int32)
+    lists = got["list"].chunks
+    row = np.repeat(place, np.concatenate([c.value_lengths().to_numpy() for c in lists]))
+    feature, value = (np.concatenate([c.flatten().field(i).to_numpy() for c in lists]) for i in (0, 1))
+    common = np.bincount(feature, minlength=1 << FEATURE_BITS)[feature] > 2  # rarer ones tell nothing apart
+    y = np.empty((len(got), len(categories)), bool)
+    y[place] = np.column_stack([got[c].to_numpy() for c in categories])
+    return fit_chain(Examples(row[common], feature[common], value[common], len(got)), y)
 
 
 def with_toxicity(docs: DataFrame, chain: list[LinearModel], categories: Sequence[str],
