@@ -33,7 +33,7 @@ def kd_shards(rows: DataFrame, size: str, dimensions: dict[str, Column], row_id:
     """
     spans = [f(c.cast("double")) for c in dimensions.values() for f in (F.min, F.max)]
     total, *ends = rows.agg(F.sum(size), *spans).first()
-    leaves = shards or max(1, round((total or 0) / target))
+    leaves = (shards or max(1, round(total / target))) if total else 1
     tie = F.shiftrightunsigned(F.xxhash64(row_id), 64 - PLACE_BITS)
     places = []
     for column, low, high in zip(dimensions.values(), ends[::2], ends[1::2]):
