@@ -86,7 +86,7 @@ def test_raw_append_replaces_runs(spark, small, tmp_path):
     raw_append(first, path)
     raw_append(second, path)
     raw_append(first, path)
-    back = read_raw(spark, path, [f.name for f in CANDLE_ROWS.fields])
+    back = read_raw(spark, path, CANDLE_ROWS)
     assert back.count() == first.count() + second.count()
     assert rows_of(back) == rows_of(first.union(second))
 

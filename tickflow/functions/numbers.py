@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction, exponent and surrounding spaces.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Exact type of parsed measures: every raw value fits 20 integer and 8 fraction digits.
 MEASURE_DECIMAL = "decimal(28,8)"

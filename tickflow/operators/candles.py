@@ -64,8 +64,8 @@ def stats_aggregates(dtype: str = "decimal") -> list[Column]:
     For exact measures the deviation is built from exact integer sums of the
     prices in units of 1e-8 and of their squares, so it does not depend on
     the order in which partial aggregates are merged.  A double-precision
-    running deviation is kept only as the fallback for sums too large for 38
-    digits.
+    running deviation serves only prices so large that the sum of their squares
+    has over 38 digits.
     """
     if dtype == "decimal":
         units = _price_units()
@@ -103,14 +103,16 @@ def finish_stats(dtype: str = "decimal") -> list[Column]:
         spread = (F.col("_max_high") - F.col("_min_low")).cast("double")
         volume = F.col("_sum_volume").cast("double")
         n = F.col("_n_price")
-        # n * sum(u^2) - sum(u)^2 = n (n - 1) var(u), exactly, in integers
-        spread_sq = F.try_subtract(
-            F.try_multiply(n.cast("decimal(38,0)"), F.col("_sum_squares")),
-            F.try_multiply(F.col("_sum_units"), F.col("_sum_units")),
-        )
+        # with s = sum(u) = q n + r: (n - 1) var(u) = sum(u^2) - q (s + r) - r^2 / n, all but the
+        # last term in exact integers that stay as small as the sum of squares
+        s, whole = F.col("_sum_units"), n.cast("decimal(20,0)")
+        r = s % whole
+        q = F.try_divide(F.try_subtract(s, r), whole).try_cast("decimal(38,0)")
+        exact_part = F.try_subtract(F.col("_sum_squares"), F.try_multiply(q, F.try_add(s, r))).cast("double")
+        rest = r.cast("double") * r.cast("double") / n
         exact = F.when(
             (n >= 2) & (F.col("_n_squares") == n),
-            F.sqrt(spread_sq.cast("double") / (n * (n - 1)).cast("double")) / F.lit(float(PRICE_UNITS)),
+            F.sqrt(F.greatest(exact_part - rest, F.lit(0.0)) / (n - 1)) / F.lit(float(PRICE_UNITS)),
         )
         stddev = F.coalesce(exact, F.col("_stddev"), F.lit(0.0))
     else:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickflow.functions import is_valid_symbol
 from tickflow.functions.avro import (
     AvroDecodeError,
+    AvroSchemaError,
     Codec,
     check_envelope,
     envelope_to_text,
@@ -31,9 +32,6 @@ from tickflow.functions.avro import (
 from tickflow.operators.latest import latest_by_key
 from tickflow.session import ship_package
 
-# Registries hold one row per schema version; more than this is not a registry.
-MAX_REGISTRY_ROWS = 100_000
-
 TEXT_MAP = pa.map_(pa.string(), pa.string())
 
 DECODED_DDL = (
@@ -58,27 +56,20 @@ _ENCODED_ARROW = pa.schema([
 # ---------------------------------------------------------------- registry
 
 def load_registry(schemas: DataFrame) -> dict[int, str]:
-    """Schema id to schema text, checked to be change envelopes.
+    """Schema id to schema text.
 
-    The registry is small and fixed-size metadata (one row per schema
-    version), so it is brought to the driver once and shipped to the tasks
-    with the decoder; a table larger than :data:`MAX_REGISTRY_ROWS` is refused.
+    The registry is metadata (one row per schema version) that does not grow
+    with the messages, so it is brought to the driver once and shipped to the
+    tasks with the decoder.  Schemas that are not change envelopes, such as
+    those of message keys, stay known; messages written with one of them
+    cannot be decoded.
     """
-    rows = schemas.select("schema_id", "schema").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("schema registry too large to ship with the decoder")
-    registry = {int(r["schema_id"]): r["schema"] for r in rows}
-    for text in registry.values():
-        check_envelope(Codec(text))
-    return registry
+    return {int(r["schema_id"]): r["schema"] for r in schemas.select("schema_id", "schema").collect()}
 
 
 def latest_ids(schemas: DataFrame) -> dict[str, int]:
     """Subject to the schema id of its highest version."""
-    rows = (schemas.groupBy("subject").agg(F.max_by("schema_id", "version").alias("schema_id"))
-            .limit(MAX_REGISTRY_ROWS + 1).collect())
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("schema registry too large")
+    rows = schemas.groupBy("subject").agg(F.max_by("schema_id", "version").alias("schema_id")).collect()
     return {r["subject"]: int(r["schema_id"]) for r in rows}
 
 
@@ -116,6 +107,16 @@ def _pairs(m):
     return None if m is None else list(m)
 
 
+def _envelope_codec(text: str) -> Codec | None:
+    """The codec of a change envelope's schema; None for any other schema."""
+    try:
+        codec = Codec(text)
+        check_envelope(codec)
+        return codec
+    except (AvroSchemaError, ValueError):
+        return None
+
+
 def _decoder(registry: dict[int, str]):
     def run(batches):
         codecs: dict[int, Codec] = {}
@@ -134,11 +135,12 @@ def _decoder(registry: dict[int, str]):
                 if sid not in registry:
                     reason = "unknown_schema"
                 else:
-                    codec = codecs.get(sid)
-                    if codec is None:
-                        codec = codecs[sid] = Codec(registry[sid])
+                    if sid not in codecs:
+                        codecs[sid] = _envelope_codec(registry[sid])
                     try:
-                        env = envelope_to_text(codec.decode(payload))
+                        if codecs[sid] is None:
+                            raise AvroDecodeError("not the schema of a change envelope")
+                        env = envelope_to_text(codecs[sid].decode(payload))
                     except (AvroDecodeError, IndexError):
                         reason = "undecodable"
                 out["reason"].append(reason)
@@ -223,18 +225,13 @@ def decode_latest_schema(messages: DataFrame, schemas: DataFrame, topic: str) ->
 
 # ---------------------------------------------------------------- lookups
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def schema_resolve(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """Registry subject and version of each valid frame's id, and the latest id
     of the subject its topic writes to."""
-    versions = size_checked_broadcast(schemas.select("schema_id", "subject", "version").dropDuplicates(["schema_id"]))
-    latest = size_checked_broadcast(schemas.groupBy("subject").agg(
+    versions = schemas.select("schema_id", "subject", "version").dropDuplicates(["schema_id"])
+    latest = schemas.groupBy("subject").agg(
         F.max_by("schema_id", "version").alias("latest_schema_id")
-    ).withColumnRenamed("subject", "_latest_subject"))
+    ).withColumnRenamed("subject", "_latest_subject")
     frames = frame_unwrap(messages).filter("valid").select("topic", "partition", "offset", "schema_id")
     joined = frames.join(versions, "schema_id", "left").join(
         latest, subject_of("topic") == F.col("_latest_subject"), "left"

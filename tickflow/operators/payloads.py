@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,15 @@ def responses(payloads: DataFrame, endpoints: Sequence[str], ok_only: bool = Tru
     return payloads.filter(cond).dropDuplicates()
 
 
+# A bare number in JSON text, with what stands before it; strings are passed over.
+_BARE_NUMBER = r'\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def quoted_numbers(body: Column) -> Column:
+    """JSON text with its bare numbers as strings, so that parsing keeps their digits."""
+    return F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+
+
 def _is_json_array(body: Column) -> Column:
     return body.rlike(r"^\s*\[")
 
@@ -215,8 +224,8 @@ def nested_to_json(df: DataFrame, columns: Sequence[str] = PAIR_NESTED_FIELDS) -
 def _book_bodies(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
     return responses(payloads, ["order_book"]).filter(_is_json_object(body)).select(
-        "run_id", "symbol", "endpoint", "fetched_at", F.json_object_keys(body).alias("_keys"),
-        F.from_json(body, BOOK_BODY).alias("b"),
+        *(c for c in payloads.columns if c not in ("http_status", "body", "error")), F.json_object_keys(body).alias("_keys"),
+        F.from_json(quoted_numbers(body), BOOK_BODY).alias("b"),
     )
 
 
@@ -252,7 +261,7 @@ def candles_normalize(payloads: DataFrame, extra: Sequence[str] = ()) -> DataFra
     exactly as written.  An entry without exactly 12 values fails the job.
     """
     body = F.col("body")
-    parsed = F.when(_is_json_array(body), F.from_json(body, CANDLE_BODY))
+    parsed = F.when(_is_json_array(body), F.from_json(quoted_numbers(body), CANDLE_BODY))
     rows = responses(payloads, ["candlestick"]).select(
         "run_id", "symbol", *extra, F.posexplode(parsed).alias("position", "e")
     )
@@ -286,7 +295,7 @@ def union_batches(frames: Sequence[DataFrame], schema: T.StructType = CANDLE_ROW
         ])
 
     if not frames:
-        raise ValueError("union_batches needs at least one frame to take a session from")
+        return SparkSession.active().createDataFrame([], schema)
     out = shape(frames[0])
     for df in frames[1:]:
         out = out.unionByName(shape(df))

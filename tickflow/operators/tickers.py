@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions import is_valid_symbol
+from tickflow.operators.latest import latest_by_key
 
 
 def valid_symbol(df: DataFrame) -> DataFrame:
@@ -60,3 +61,18 @@ SELECT symbol, CAST(NULL AS VARCHAR) AS price_change, CAST(NULL AS VARCHAR) AS p
 FROM ticker_rows WHERE symbol IS NOT NULL AND trim(symbol) <> ''
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY seq DESC) = 1
 """
+
+
+def pair_history(pairs: DataFrame) -> DataFrame:
+    """Versions of every trading pair: runs in a row that list it with the same assets and status."""
+    state = F.struct("baseAsset", "quoteAsset", "status")
+    listed = latest_by_key(pairs.filter(is_valid_symbol("symbol")), ["symbol", "run_id"], "seq").select(
+        "symbol", "run_id", "baseAsset", "quoteAsset", "status", state.alias("state"))
+    runs = Window.partitionBy("symbol").orderBy("run_id")
+    changed = ~F.lag("state").over(runs).eqNullSafe(F.col("state"))
+    versions = listed.withColumn("changed", changed.cast("bigint")).withColumn("version", F.sum("changed").over(runs))
+    rows = versions.groupBy("symbol", "version").agg(
+        F.first("baseAsset").alias("base_asset"), F.first("quoteAsset").alias("quote_asset"), F.first("status").alias("status"),
+        F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"), F.count("*").alias("runs"))
+    last = F.max("version").over(Window.partitionBy("symbol"))
+    return rows.withColumn("is_current", F.col("version") == last)

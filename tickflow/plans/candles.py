@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions import event_time as to_event_time
+from tickflow.operators import bars
 from tickflow.operators import candles as ops
 from tickflow.operators.latest import latest_by_key as newest
 from tickflow.schemas import CANDLE_ROWS, CANDLE_SERVING, CANDLE_SERVING_KEYS
@@ -73,7 +74,7 @@ def raw_append(spark: SparkSession, base: str) -> DataFrame:
     distinct_rows = _candles(spark, base).dropDuplicates(["run_id", "seq"])
     write_runs(distinct_rows, path)
     write_runs(distinct_rows, path)
-    return read_raw(spark, path, [f.name for f in CANDLE_ROWS.fields])
+    return read_raw(spark, path, CANDLE_ROWS)
 
 
 # Version of backfill writes: below every micro-batch id, so a stream writing
@@ -133,3 +134,18 @@ RUN_LOAD_REPORT_SQL = " UNION ALL ".join(
     for t in RAW_TABLE_NAMES
 )
 RAW_APPEND_SQL = "SELECT DISTINCT * FROM candle_rows"
+
+
+def candle_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute, hourly and daily bars of the raw candles."""
+    return bars.candle_bars(read_table(spark, base, "candle_rows"))
+
+
+def candle_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Missing stretches of each symbol's stored candle history, to be fetched again."""
+    return bars.candle_gaps(read_table(spark, base, "candle_rows"))
+
+
+def ticker_day_change(spark: SparkSession, base: str) -> DataFrame:
+    """Each symbol's price change and volume over its latest 24 hours."""
+    return bars.day_change(read_table(spark, base, "candle_rows"))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.avro import Codec, row_fields
 from tickflow.operators import cdc as ops
+from tickflow.schemas import SEQ_RUN_FACTOR
 from tickflow.session import new_work_dir
 from tickflow.sources import read_table
 
 PREFIX = "mktfeed"
 TICKER_TOPIC = f"{PREFIX}.public.tickers"
 PAIR_TOPIC = f"{PREFIX}.public.trading_pairs"
+CANDLE_TOPIC = f"{PREFIX}.public.candlestick_data"
+BOOK_TOPIC = f"{PREFIX}.public.order_books"
 TICKER_FIELDS = ["symbol", "price", "volume"]
 PAIR_FIELDS = ["symbol", "baseAsset", "quoteAsset", "status"]
 
@@ -147,7 +150,53 @@ def change_capture_export(spark: SparkSession, base: str) -> DataFrame:
     messages = export_snapshot(spark, tables, _schemas(spark, base))
     path = new_work_dir(spark, "change-export")
     messages.write.partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("topic", "seq", "op", "value")
+    return spark.read.schema("seq bigint, op string, value binary, topic string").parquet(path).select(
+        "topic", "seq", "op", "value")
+
+
+def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str) -> DataFrame:
+    """Compare the raw rows of the runs in a change log with the log's row images.
+
+    One row per ``run_id`` and ``seq`` that either side has: whether the raw table holds
+    it, how many messages carry it, and whether any of them differs from the raw row.
+    """
+    fields = [c for c in raw.columns if c not in ("run_id", "seq")]
+    sent = (ops.after_image(decoded.filter(F.col("topic") == topic), fields)
+            .select("seq", F.struct(*fields).alias("image")))
+    runs = sent.select(F.expr(f"seq div {SEQ_RUN_FACTOR}").alias("run_id")).distinct()
+    kept = raw.join(runs, "run_id", "left_semi").select(
+        F.col("seq").alias("raw_seq"), F.struct(*(F.col(c).cast("string").alias(c) for c in fields)).alias("row")).distinct()
+    both = sent.join(kept, F.col("seq") == F.col("raw_seq"), "full")
+    seq = F.coalesce("seq", "raw_seq")
+    return both.groupBy(seq.alias("seq")).agg(
+        F.count("raw_seq").alias("stored"), F.count("seq").alias("messages"),
+        F.bool_or(F.col("seq").isNotNull() & F.col("raw_seq").isNotNull() & ~F.col("image").eqNullSafe(F.col("row")))
+        .alias("differs")).select(F.expr(f"seq div {SEQ_RUN_FACTOR}").alias("run_id"), "seq",
+                                  (F.col("stored") > 0).alias("stored"), "messages", "differs")
+
+
+def capture_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per load run, the raw candle and book rows that the change log lacks or holds differently.
+
+    The missing rows are written as tables of their own, ready to be published again.
+    """
+    work = new_work_dir(spark, "capture-audit")
+    decoded = ops.decode_frames(read_table(spark, base, "market_messages"), _schemas(spark, base))
+    decoded.filter("reason IS NULL").select("topic", "after", "source", "op").write.parquet(f"{work}/decoded")
+    decoded = spark.read.parquet(f"{work}/decoded")
+    out = None
+    for table, source, topic in (("candlestick_data", "candle_rows", CANDLE_TOPIC), ("order_books", "book_rows", BOOK_TOPIC)):
+        raw = read_table(spark, base, source)
+        audit_rows(decoded, raw, topic).write.parquet(f"{work}/{table}")
+        rows = spark.read.parquet(f"{work}/{table}")
+        lost = rows.filter("stored AND messages = 0")
+        raw.distinct().join(lost, ["run_id", "seq"], "left_semi").write.parquet(f"{work}/missing/{table}")
+        report = rows.groupBy("run_id").agg(
+            F.count_if("stored").alias("raw_rows"), F.count_if(F.expr("stored AND messages = 0")).alias("missing"),
+            F.count_if("differs").alias("differing"), F.count_if(F.expr("stored AND messages > 1")).alias("repeated"),
+            F.count_if(~F.col("stored")).alias("extra")).select(F.lit(table).alias("table_name"), "*")
+        out = report if out is None else out.unionByName(report)
+    return out
 
 
 FRAME_UNWRAP_SQL = """

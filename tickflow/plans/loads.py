@@ -4,21 +4,23 @@ A run loads only as a whole: every one of its responses must have succeeded
 (HTTP 2xx) and every candle entry must have its twelve values; otherwise the
 run writes nothing.  Each raw row gets a repeatable ``seq``: ``run_id * 10**7``
 plus the row's position among that table's rows of the run, ordered by the
-response's fetch time and then by position in the body.  Tables are written
-with dynamic partition overwrite on ``run_id``, so loading a run again
+response's fetch time and then by position in the body.  Loading a run again
 replaces it instead of doubling it.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.operators import payloads as ops
 from tickflow.schemas import BOOK_ROWS, CANDLE_FIELDS, CANDLE_ROWS, PAIR_ROWS, SEQ_RUN_FACTOR, TICKER_ROWS
-from tickflow.session import new_work_dir, shared_root
-from tickflow.sinks.raw import raw_append
+from tickflow.session import new_work_dir
+from tickflow.sinks.fs import path_exists
+from tickflow.sinks.raw import FILES_PER_RUN
 from tickflow.sources import read_table
 
 # Raw table written for each payload table name, with its row schema.
@@ -29,8 +31,10 @@ LOAD_TABLES = {
     "candlestick_data": CANDLE_ROWS,
 }
 
-# Columns identifying the response a row came from, kept apart from row columns.
-_RESPONSE_KEY = {"fetched_at": "_fetched_at", "endpoint": "_endpoint", "symbol": "_response_symbol"}
+
+def accepted(payloads: DataFrame) -> DataFrame:
+    """Responses with any success status, which from here on count as status 200."""
+    return payloads.filter(F.col("http_status").between(200, 299)).withColumn("http_status", F.lit(200))
 
 
 def loadable_runs(payloads: DataFrame) -> DataFrame:
@@ -38,33 +42,25 @@ def loadable_runs(payloads: DataFrame) -> DataFrame:
     distinct = payloads.select("run_id", "http_status").dropDuplicates()
     ok = distinct.groupBy("run_id").agg(F.bool_and(F.col("http_status").between(200, 299)).alias("ok"))
     body = F.col("body")
-    entries = ops.responses(payloads, ["candlestick"]).select(
+    entries = ops.responses(accepted(payloads), ["candlestick"]).select(
         "run_id", F.explode(F.when(body.rlike(r"^\s*\["), F.from_json(body, ops.CANDLE_BODY))).alias("e")
     )
     bad = entries.filter(F.coalesce(F.size("e"), F.lit(-1)) != len(CANDLE_FIELDS)).select("run_id").distinct()
     return ok.filter("ok").select("run_id").join(bad, "run_id", "left_anti")
 
 
-def _keyed(responses: DataFrame) -> DataFrame:
-    """Responses with their key copied under names that row columns never use."""
-    return responses.withColumns({alias: F.col(c) for c, alias in _RESPONSE_KEY.items()})
-
+def with_offsets(responses: DataFrame) -> DataFrame:
+    """Add ``offset``: the rows that the run's earlier responses of the same endpoint give.
 
-def _with_seq(rows: DataFrame, position: str) -> DataFrame:
-    """Add ``seq`` from each response's offset within its run plus the row position.
-
-    Offsets are running sums of row counts over the run's responses, so the
-    window sorts responses, not rows.
+    Entries are counted in the bodies' text, so the window sorts responses, not rows.
     """
-    key = list(_RESPONSE_KEY.values())
-    counts = rows.groupBy("run_id", *key).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("run_id").orderBy(
-        F.col("_fetched_at").asc(), F.col("_endpoint").asc(), F.col("_response_symbol").asc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    cond = [rows["run_id"] == offsets["run_id"]] + [rows[c].eqNullSafe(offsets[c]) for c in key]
-    joined = rows.join(offsets, cond).select(rows["*"], offsets["_offset"])
-    return joined.withColumn("seq", F.col("run_id") * SEQ_RUN_FACTOR + F.col("_offset") + F.col(position))
+    body, endpoint = F.col("body"), F.col("endpoint")
+    rows = (F.when(endpoint == "trading_pairs", F.json_array_length(F.get_json_object(body, "$.symbols")))
+            .when(endpoint == "order_book", (F.size(F.json_object_keys(body)) > 0).cast("int"))
+            .otherwise(F.json_array_length(body)))
+    before = Window.partitionBy("run_id", "endpoint").orderBy(
+        F.col("fetched_at").asc(), F.col("symbol").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    return responses.withColumn("offset", F.coalesce(F.sum(F.coalesce(rows, F.lit(0))).over(before), F.lit(0)))
 
 
 def _shape(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -75,20 +71,16 @@ def _shape(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
-def _ticker_rows(payloads: DataFrame) -> DataFrame:
+def _ticker_rows(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     parsed = F.when(body.rlike(r"^\s*\["), F.from_json(body, ops.TICKER_BODY))
-    return _keyed(ops.responses(payloads, ["ticker"])).select(
-        "run_id", *_RESPONSE_KEY.values(), F.posexplode(parsed).alias("position", "e")
-    ).select("run_id", *_RESPONSE_KEY.values(), "position",
-             F.col("e.symbol").alias("symbol"), F.col("e.price").alias("price"))
+    return responses.filter(F.col("endpoint") == "ticker").select(
+        "run_id", "offset", F.posexplode(parsed).alias("position", "e")).select("run_id", "offset", "position", "e.*")
 
 
-def _pair_rows(payloads: DataFrame) -> DataFrame:
-    elements = _keyed(ops.responses(payloads, ["trading_pairs"])).select(
-        "run_id", *_RESPONSE_KEY.values(),
-        F.posexplode(F.from_json("body", ops.PAIRS_BODY).getField("symbols")).alias("position", "e"),
-    )
+def _pair_rows(responses: DataFrame) -> DataFrame:
+    elements = responses.filter(F.col("endpoint") == "trading_pairs").select(
+        "run_id", "offset", F.posexplode(F.from_json("body", ops.PAIRS_BODY).getField("symbols")).alias("position", "e"))
     e = F.col("e")
     values = []
     for f in PAIR_ROWS.fields:
@@ -102,47 +94,47 @@ def _pair_rows(payloads: DataFrame) -> DataFrame:
             values.append(F.when(present, F.variant_get(v, "$", "string")).alias(f.name))
         else:
             values.append(F.try_variant_get(v, "$", f.dataType.simpleString()).alias(f.name))
-    return elements.select("run_id", *_RESPONSE_KEY.values(), "position", *values)
-
+    return elements.select("run_id", "offset", "position", *values)
 
-def _per_symbol_rows(normalized: DataFrame) -> DataFrame:
-    return normalized.withColumns({
-        "_fetched_at": F.col("fetched_at"), "_endpoint": F.col("endpoint"), "_response_symbol": F.col("symbol"),
-    })
 
-
-def normalized_tables(payloads: DataFrame, runs: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Rows of the four raw tables for the loadable ``runs`` (default: all), with ``seq``."""
-    keep = payloads.join(runs if runs is not None else loadable_runs(payloads), "run_id", "left_semi")
-    books = _per_symbol_rows(ops.books_normalize(keep, extra=["fetched_at", "endpoint"])).withColumn(
-        "_position", F.lit(0)
-    )
-    candles = _per_symbol_rows(ops.candles_normalize(keep, extra=["fetched_at", "endpoint"]))
-    return {
-        "tickers": _shape(_with_seq(_ticker_rows(keep), "position"), TICKER_ROWS),
-        "trading_pairs": _shape(_with_seq(_pair_rows(keep), "position"), PAIR_ROWS),
-        "order_books": _shape(_with_seq(books, "_position"), BOOK_ROWS),
-        "candlestick_data": _shape(_with_seq(candles, "position"), CANDLE_ROWS),
+def normalized_tables(responses: DataFrame) -> dict[str, DataFrame]:
+    """Rows of the four raw tables, with ``seq``, from distinct responses with their ``offset``."""
+    tables = {
+        "tickers": _ticker_rows(responses),
+        "trading_pairs": _pair_rows(responses),
+        "order_books": ops.books_normalize(responses, extra=["offset"]).withColumn("position", F.lit(0)),
+        "candlestick_data": ops.candles_normalize(responses, extra=["offset"]),
     }
+    seq = F.col("run_id") * SEQ_RUN_FACTOR + F.col("offset") + F.col("position")
+    return {name: _shape(rows.withColumn("seq", seq), LOAD_TABLES[name]) for name, rows in tables.items()}
 
 
 def load_runs(spark: SparkSession, payloads: DataFrame, target: str) -> DataFrame:
     """Load every loadable run into the raw tables under ``target``.
 
-    Tables are folders ``<target>/<table_name>`` partitioned by ``run_id``.
-    Returns one row per loaded run and table with the rows written, zeros
-    included, counted from the written tables.
+    The rows of a load stay out of sight until its last step lists its runs in the
+    table ``loads``; :func:`read_loaded` shows the latest listed load of each run.  A load
+    that breaks off therefore shows nothing, and loading a run again replaces all its
+    rows, also where it now has fewer or none.
+
+    Returns one row per loaded run and table with the rows written, zeros included.
     """
-    shared_root(spark)
-    # one row per run; checkpointed so the candle-entry check (which parses
-    # every candle body) runs once for the four tables and the report
-    runs = loadable_runs(payloads).checkpoint()
-    for name, rows in normalized_tables(payloads, runs).items():
-        raw_append(rows, f"{target}/{name}")
+    work = new_work_dir(spark, "load")
+    loadable_runs(payloads).write.parquet(f"{work}/runs")
+    runs = spark.read.schema("run_id bigint").parquet(f"{work}/runs")
+    kept = accepted(payloads).join(runs, "run_id", "left_semi").dropDuplicates()
+    with_offsets(kept).write.parquet(f"{work}/responses")
+    responses = spark.read.parquet(f"{work}/responses")
+    load = time.time_ns()
+    for name, rows in normalized_tables(responses).items():
+        salt = F.pmod(F.xxhash64("seq"), F.lit(FILES_PER_RUN))
+        (rows.repartition("run_id", salt).withColumn("load", F.lit(load)).write.mode("append")
+         .partitionBy("load", "run_id").parquet(f"{target}/{name}"))
+    runs.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(f"{target}/loads")
     counts = None
-    for name, schema in LOAD_TABLES.items():
-        written = spark.read.schema(schema).parquet(f"{target}/{name}").join(runs, "run_id", "left_semi")
-        c = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
+    for name in LOAD_TABLES:
+        c = read_loaded(spark, target, name).join(runs, "run_id", "left_semi").groupBy("run_id").agg(
+            F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     grid = runs.select("run_id", F.explode(F.array(*[F.lit(n) for n in LOAD_TABLES])).alias("table_name"))
     return grid.join(counts, ["run_id", "table_name"], "left").select(
@@ -150,6 +142,17 @@ def load_runs(spark: SparkSession, payloads: DataFrame, target: str) -> DataFram
     )
 
 
+def read_loaded(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Rows of raw table ``name`` under ``target`` from the latest finished load of each run."""
+    schema = LOAD_TABLES[name]
+    loads = spark.read.schema("run_id bigint, load bigint").parquet(f"{target}/loads")
+    latest = loads.groupBy("run_id").agg(F.max("load").alias("load"))
+    stored = T.StructType([*schema.fields, T.StructField("load", T.LongType())])
+    if not path_exists(spark, f"{target}/{name}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(stored).parquet(f"{target}/{name}").join(latest, ["run_id", "load"], "left_semi").select(*schema.names)
+
+
 def daily_batch_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the archived runs into fresh raw tables and report rows per run and table."""
     return load_runs(spark, read_table(spark, base, "api_payloads"), new_work_dir(spark, "raw-load"))
@@ -160,12 +163,12 @@ WITH d AS (SELECT DISTINCT * FROM api_payloads),
 bad_candles AS (
   SELECT DISTINCT run_id FROM (
     SELECT run_id, unnest(json_extract(body, '$[*]')) AS v
-    FROM d WHERE endpoint = 'candlestick' AND http_status = 200 AND json_type(body) = 'ARRAY') AS e
+    FROM d WHERE endpoint = 'candlestick' AND http_status BETWEEN 200 AND 299 AND json_type(body) = 'ARRAY') AS e
   WHERE json_type(v) <> 'ARRAY' OR json_array_length(v) <> 12),
 runs AS (
   SELECT run_id FROM d GROUP BY run_id HAVING bool_and(http_status BETWEEN 200 AND 299)
   EXCEPT SELECT run_id FROM bad_candles),
-ok AS (SELECT * FROM d WHERE http_status = 200 AND run_id IN (SELECT run_id FROM runs)),
+ok AS (SELECT * FROM d WHERE run_id IN (SELECT run_id FROM runs)),
 n AS (
   SELECT run_id, 'tickers' AS table_name,
          CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) ELSE 0 END AS k

@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions import is_valid_symbol, window_start_ms
@@ -27,7 +28,7 @@ from tickflow.operators.candles import stats_sql
 from tickflow.operators.ordering import running_max
 from tickflow.plans.books import book_changes, book_serving_table
 from tickflow.plans.candles import candle_serving_table
-from tickflow.plans.changes import PAIR_TOPIC, TICKER_TOPIC, framed_changes
+from tickflow.plans.changes import BOOK_TOPIC, CANDLE_TOPIC, PAIR_TOPIC, TICKER_TOPIC, framed_changes
 from tickflow.plans.tickers import pair_serving_table, ticker_serving_table
 from tickflow.schemas import BOOK_ROWS, CANDLE_ROWS, CHANGE_MESSAGES, TICKER_ROWS
 from tickflow.session import new_work_dir
@@ -35,7 +36,7 @@ from tickflow.sinks.keyed import KeyedTable
 from tickflow.sources import read_table
 from tickflow.sources.replay import replay_stream, stage_replay_log
 from tickflow.streaming.candles import candle_window_stats
-from tickflow.streaming.runner import await_all, await_any, progress_table
+from tickflow.streaming.runner import await_all, await_any, drain
 from tickflow.streaming.sinks import (
     DRAIN_TRIGGER,
     start_append,
@@ -52,10 +53,6 @@ WATERMARK_DELAY = "2 minutes"
 MESSAGE_ORDER = ["timestamp", "topic", "partition", "offset"]
 
 
-def _keep_progress(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
-
-
 # ------------------------------------------------------------ replay sources
 
 def candle_replay(spark: SparkSession, base: str, work: str) -> DataFrame:
@@ -70,10 +67,12 @@ def book_replay(spark: SparkSession, base: str, work: str) -> DataFrame:
     return replay_stream(spark, f"{work}/book-log", BOOK_ROWS)
 
 
-def message_replay(spark: SparkSession, base: str, work: str) -> DataFrame:
-    """Stage the change log in arrival order and stream it 5,000 messages per batch."""
-    stage_replay_log(read_table(spark, base, "change_messages"), f"{work}/message-log",
-                     MESSAGE_ORDER, BATCH_ROWS)
+def message_replay(spark: SparkSession, base: str, work: str, *topics: str) -> DataFrame:
+    """Stage the change log's messages of ``topics`` (default: all) in arrival order and
+    stream them 5,000 messages per batch."""
+    messages = read_table(spark, base, "change_messages")
+    stage_replay_log(messages.filter(F.col("topic").isin(*topics)) if topics else messages,
+                     f"{work}/message-log", MESSAGE_ORDER, BATCH_ROWS)
     return replay_stream(spark, f"{work}/message-log", CHANGE_MESSAGES)
 
 
@@ -148,12 +147,11 @@ def candle_serving_stream(spark: SparkSession, base: str) -> DataFrame:
     The per-batch report of the run (input rows, rows dropped as late, window
     state rows) is written next to the table, under ``progress``.
     """
-    _keep_progress(spark)
     work = new_work_dir(spark, "candle-serving-stream")
     table = candle_serving_table(spark, f"{work}/serving")
-    query = start_candle_serving(candle_replay(spark, base, work), table, f"{work}/checkpoint", DRAIN_TRIGGER)
-    await_all([query])
-    progress_table(spark, query).write.parquet(f"{work}/progress")
+    candles = candle_replay(spark, base, work)
+    drain(spark, lambda: start_candle_serving(candles, table, f"{work}/checkpoint", DRAIN_TRIGGER)
+          ).write.parquet(f"{work}/progress")
     return table.read()
 
 
@@ -171,7 +169,7 @@ def ticker_serving_stream(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "ticker-serving-stream")
     registry = cdc.load_registry(read_table(spark, base, "schema_versions"))
     table = ticker_serving_table(spark, f"{work}/serving")
-    await_all([start_ticker_serving(message_replay(spark, base, work), registry, table,
+    await_all([start_ticker_serving(message_replay(spark, base, work, TICKER_TOPIC), registry, table,
                                     f"{work}/quarantine", f"{work}/checkpoint", DRAIN_TRIGGER)])
     return table.read()
 
@@ -181,11 +179,70 @@ def pair_serving_stream(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "pair-serving-stream")
     registry = cdc.load_registry(read_table(spark, base, "schema_versions"))
     table = pair_serving_table(spark, f"{work}/serving")
-    await_all([start_pair_serving(message_replay(spark, base, work), registry, table,
+    await_all([start_pair_serving(message_replay(spark, base, work, PAIR_TOPIC), registry, table,
                                   f"{work}/quarantine", f"{work}/checkpoint", DRAIN_TRIGGER)])
     return table.read()
 
 
+# ------------------------------------------------------------ market data from the change log
+
+def market_replay(spark: SparkSession, base: str, work: str, topic: str) -> DataFrame:
+    """Stage one topic of the market-data change log by log position and stream it
+    5,000 messages per batch."""
+    messages = read_table(spark, base, "market_messages").filter(F.col("topic") == topic)
+    stage_replay_log(messages, f"{work}/market-log", ["offset", "partition"], BATCH_ROWS)
+    return replay_stream(spark, f"{work}/market-log", CHANGE_MESSAGES).drop("batch")
+
+
+def changed_rows(messages: DataFrame, registry: dict[int, str], schema: T.StructType) -> DataFrame:
+    """New rows of a raw table from its framed change messages, in the types of ``schema``.
+
+    ``seq`` is the change's log position.  Deletes, tombstones and messages that cannot
+    be decoded give no row; see :func:`start_quarantine` for the latter.
+    """
+    decoded = cdc.decode_frames(messages, registry).filter(F.col("reason").isNull())
+    fields = [f for f in schema.fields if f.name not in ("run_id", "seq")]
+    return cdc.after_image(decoded, [f.name for f in fields]).select(
+        *(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields), "seq")
+
+
+def start_quarantine(messages: DataFrame, registry: dict[int, str], path: str, checkpoint: str,
+                     trigger: dict | None = None, name: str = "quarantine") -> StreamingQuery:
+    """Write the messages that cannot be decoded, with the reason, to ``path``."""
+    return start_append(cdc.frame_quarantine(messages, registry), path, checkpoint, trigger, name)
+
+
+def candle_change_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Decode candle changes as a stream and upsert the statistics of each window once it closes.
+
+    Messages that cannot be decoded are set aside, and the rows dropped as late are
+    reported per batch, both next to the serving table.
+    """
+    work = new_work_dir(spark, "candle-changes")
+    registry = cdc.load_registry(read_table(spark, base, "schema_versions"))
+    messages = market_replay(spark, base, work, CANDLE_TOPIC)
+    table = candle_serving_table(spark, f"{work}/serving")
+    candles = changed_rows(messages, registry, CANDLE_ROWS).filter(F.col("open_time").isNotNull())
+    aside = start_quarantine(messages, registry, f"{work}/quarantine", f"{work}/checkpoints/quarantine", DRAIN_TRIGGER)
+    drain(spark, lambda: start_candle_serving(candles, table, f"{work}/checkpoints/candles", DRAIN_TRIGGER)
+          ).write.parquet(f"{work}/progress")
+    await_all([aside])
+    return table.read()
+
+
+def book_change_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Decode order-book changes as a stream and upsert each snapshot's top of book."""
+    work = new_work_dir(spark, "book-changes")
+    registry = cdc.load_registry(read_table(spark, base, "schema_versions"))
+    messages = market_replay(spark, base, work, BOOK_TOPIC)
+    table = book_serving_table(spark, f"{work}/serving")
+    books = changed_rows(messages, registry, BOOK_ROWS)
+    await_all([
+        start_quarantine(messages, registry, f"{work}/quarantine", f"{work}/checkpoints/quarantine", DRAIN_TRIGGER),
+        start_book_serving(books, table, f"{work}/checkpoints/books", DRAIN_TRIGGER)])
+    return table.read()
+
+
 # ------------------------------------------------------------ the application
 
 def start_serving_streams(spark: SparkSession, candles: DataFrame, books: DataFrame, messages: DataFrame,
@@ -223,7 +280,7 @@ def run_serving_streams(spark: SparkSession, candles: DataFrame, books: DataFram
     """
     queries, tables = start_serving_streams(spark, candles, books, messages, registry, root, trigger)
     if until == "any":
-        await_any(spark, list(queries.values()))
+        await_any(list(queries.values()))
     else:
         await_all(list(queries.values()))
     return tables
@@ -275,7 +332,7 @@ def cdc_capture(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ restarts
 
 def run_with_restarts(start: Callable[[dict], StreamingQuery], stop_after: list[int], batches: int,
-                      timeout_s: float = 600) -> None:
+                      timeout_s: float | None = None) -> None:
     """Run a query, stopping it after each batch id in ``stop_after`` and
     restarting it on the same checkpoint; the last run drains the rest.
 
@@ -287,9 +344,11 @@ def run_with_restarts(start: Callable[[dict], StreamingQuery], stop_after: list[
         # a trigger slower than a batch leaves an idle gap after each batch,
         # so the stop usually lands between batches rather than inside one
         q = start({"processingTime": "3 seconds"})
-        deadline = time.time() + timeout_s
         try:
-            while q.isActive and time.time() < deadline:
+            deadline = None if timeout_s is None else time.time() + timeout_s
+            while q.isActive:
+                if deadline is not None and time.time() > deadline:
+                    raise TimeoutError(f"stream {q.name or q.id} did not reach batch {batch_id} in {timeout_s}s")
                 last = q.lastProgress
                 if last is not None and last["batchId"] >= batch_id and last["numInputRows"] > 0:
                     break
@@ -318,8 +377,8 @@ def ticker_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "ticker-stream-restart")
     registry = cdc.load_registry(read_table(spark, base, "schema_versions"))
     table = ticker_serving_table(spark, f"{work}/serving")
-    batches = stage_replay_log(read_table(spark, base, "change_messages"), f"{work}/message-log",
-                               MESSAGE_ORDER, BATCH_ROWS)
+    changes = read_table(spark, base, "change_messages").filter(F.col("topic") == TICKER_TOPIC)
+    batches = stage_replay_log(changes, f"{work}/message-log", MESSAGE_ORDER, BATCH_ROWS)
     messages = replay_stream(spark, f"{work}/message-log", CHANGE_MESSAGES)
     run_with_restarts(lambda trig: start_ticker_serving(
         messages, registry, table, f"{work}/quarantine", f"{work}/checkpoint", trig), [0], batches)
@@ -375,43 +434,37 @@ def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
     per batch in its progress; the dropped rows themselves are listed from the
     log with the same watermark rule.
     """
-    _keep_progress(spark)
     work = new_work_dir(spark, "late-data")
     table = candle_serving_table(spark, f"{work}/serving")
     candles = candle_replay(spark, base, work)
-    query = start_candle_serving(candles, table, f"{work}/checkpoint", DRAIN_TRIGGER)
-    await_all([query])
-    progress_table(spark, query).write.parquet(f"{work}/progress")
+    drain(spark, lambda: start_candle_serving(candles, table, f"{work}/checkpoint", DRAIN_TRIGGER)
+          ).write.parquet(f"{work}/progress")
     log = spark.read.parquet(f"{work}/candle-log")
     return late_rows(log)
 
 
 def late_data_progress(spark: SparkSession, base: str) -> DataFrame:
     """Per-batch input rows and rows dropped by the watermark of the candle stream."""
-    _keep_progress(spark)
     work = new_work_dir(spark, "late-data-progress")
     table = candle_serving_table(spark, f"{work}/serving")
-    query = start_candle_serving(candle_replay(spark, base, work), table, f"{work}/checkpoint", DRAIN_TRIGGER)
-    await_all([query])
-    return progress_table(spark, query)
+    candles = candle_replay(spark, base, work)
+    return drain(spark, lambda: start_candle_serving(candles, table, f"{work}/checkpoint", DRAIN_TRIGGER))
 
 
 def topic_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every message of the trading-pair topic, read as a stream from the earliest offsets."""
     work = new_work_dir(spark, "topic-scan")
-    stream = message_replay(spark, base, work).filter(F.col("topic") == PAIR_TOPIC).drop("batch")
+    stream = message_replay(spark, base, work, PAIR_TOPIC).drop("batch")
     await_all([start_append(stream, f"{work}/out", f"{work}/checkpoint", DRAIN_TRIGGER, "topic_scan")])
     return spark.read.schema(CHANGE_MESSAGES).parquet(f"{work}/out")
 
 
 def stream_paced(spark: SparkSession, base: str) -> DataFrame:
     """Drain the whole change log in micro-batches of at most 5,000 messages."""
-    _keep_progress(spark)
     work = new_work_dir(spark, "paced")
     stream = message_replay(spark, base, work).select("topic", "partition", "offset")
-    query = start_append(stream, f"{work}/out", f"{work}/checkpoint", DRAIN_TRIGGER, "paced")
-    await_all([query])
-    biggest = max((p["numInputRows"] for p in query.recentProgress), default=0)
+    batches = drain(spark, lambda: start_append(stream, f"{work}/out", f"{work}/checkpoint", DRAIN_TRIGGER, "paced"))
+    biggest = batches.agg(F.max("input_rows")).first()[0] or 0
     if biggest > BATCH_ROWS:
         raise RuntimeError(f"a micro-batch held {biggest} messages, over the cap of {BATCH_ROWS}")
     return spark.read.schema("topic string, partition int, offset bigint").parquet(f"{work}/out")

@@ -46,6 +46,12 @@ def list_files_recursive(spark: SparkSession, path: str, suffix: str = "") -> li
 
 
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
-    """Set the modification time of a file this package wrote."""
+    """Set the modification time of a file this package wrote.
+
+    Some stores ignore such requests; that is an error here, as the order in
+    which a stream reads files depends on their times.
+    """
     fs, jpath = _fs_and_path(spark, path)
     fs.setTimes(jpath, int(millis), -1)
+    if fs.getFileStatus(jpath).getModificationTime() != int(millis):
+        raise OSError(f"the store of {path} does not keep modification times, which replay logs need")

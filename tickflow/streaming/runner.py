@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import threading
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-# Upper bound on one bounded run (a drain or a replay) before it is abandoned.
-DEFAULT_TIMEOUT_S = 1800
 
+def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Wait for every query to finish, without a limit unless ``timeout_s`` sets one.
 
-def await_all(queries: list[StreamingQuery], timeout_s: float = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for every query to finish; stop the rest and re-raise on failure."""
+    If one fails, the rest are stopped and its error is raised.
+    """
     try:
         for q in queries:
-            if not q.awaitTermination(timeout_s):
+            if timeout_s is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(timeout_s):
                 raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s}s")
             if q.exception() is not None:
                 raise q.exception()
@@ -23,34 +29,68 @@ def await_all(queries: list[StreamingQuery], timeout_s: float = DEFAULT_TIMEOUT_
                 q.stop()
 
 
-def await_any(spark: SparkSession, queries: list[StreamingQuery],
-              timeout_s: float | None = None) -> None:
-    """Block until any query ends, then stop all others (one application, one fate).
+def await_any(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Block until one of ``queries`` ends, then stop the others (one application, one fate).
 
-    A failure of the query that ended is re-raised.
+    Other queries of the session, running or ended, make no difference.  A
+    failure of the query that ended is raised.
     """
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     try:
-        if timeout_s is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(int(timeout_s * 1000))
+        while all(q.isActive for q in queries) and (deadline is None or time.monotonic() < deadline):
+            queries[0].awaitTermination(0.5)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
 
 
-def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per-micro-batch progress: batch id, input rows and rows dropped as late."""
-    rows = []
-    for p in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        state = sum(op.get("numRowsTotal", 0) for op in p.get("stateOperators", []))
-        rows.append((int(p["batchId"]), int(p["numInputRows"]), int(dropped), int(state)))
+class ProgressLog(StreamingQueryListener):
+    """Collects one small record for every micro-batch of the session's streams.
+
+    Spark itself keeps only the latest progress reports of a query.
+    """
+
+    def __init__(self):
+        self.rows: dict[str, list[tuple]] = {}
+        self.ended: dict[str, threading.Event] = {}
+
+    def _end(self, query_id) -> threading.Event:
+        return self.ended.setdefault(str(query_id), threading.Event())
+
+    def onQueryStarted(self, event) -> None:
+        self._end(event.id).clear()
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self.rows.setdefault(str(p.id), []).append((
+            p.batchId, p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators),
+            sum(s.numRowsTotal for s in p.stateOperators)))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._end(event.id).set()
+
+
+def drain(spark: SparkSession, start: Callable[[], StreamingQuery]) -> DataFrame:
+    """Run the query that ``start`` starts to its end and report every micro-batch.
+
+    Columns: batch id, input rows, rows dropped as late and rows held as state.
+    """
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        query = start()
+        await_all([query])
+        if not log._end(query.id).wait(60):
+            raise TimeoutError("the stream's last progress report did not arrive")
+    finally:
+        spark.streams.removeListener(log)
     return spark.createDataFrame(
-        rows, "batch long, input_rows long, rows_dropped_by_watermark long, state_rows long"
-    )
+        log.rows.get(str(query.id), []),
+        "batch long, input_rows long, rows_dropped_by_watermark long, state_rows long")
