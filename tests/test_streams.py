@@ -9,7 +9,7 @@ from tickflow.plans import streams as jobs
 from tickflow.schemas import CANDLE_ROWS
 from tickflow.sources.replay import replay_stream, stage_replay_log
 from tickflow.streaming.candles import candle_window_stats
-from tickflow.streaming.runner import await_all, progress_table
+from tickflow.streaming.runner import drain
 from tickflow.streaming.sinks import DRAIN_TRIGGER
 
 
@@ -30,16 +30,14 @@ def test_late_data_hand_case(spark, tmp_path):
     log = str(tmp_path / "log")
     assert stage_replay_log(df, log, "seq", rows_per_batch=2) == 4
     stats = candle_window_stats(replay_stream(spark, log, CANDLE_ROWS), "60 seconds", "120 seconds")
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000")
-    q = (stats.writeStream.format("memory").queryName("late_case").outputMode("append")
+    report = drain(spark, lambda: stats.writeStream.format("memory").queryName("late_case").outputMode("append")
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(**DRAIN_TRIGGER).start())
-    await_all([q], 300)
     got = sorted((r["window_start"].minute, r["avg_minute_price"]) for r in spark.table("late_case").collect())
     assert got == [(0, 1.5), (10, 1.5)]
     windows = {r["window_start"].minute: r for r in spark.sql(
         "SELECT window_start, count(*) AS n FROM late_case GROUP BY 1").collect()}
     assert set(windows) == {0, 10}
-    drops = {r["batch"]: r["rows_dropped_by_watermark"] for r in progress_table(spark, q).collect()}
+    drops = {r["batch"]: r["rows_dropped_by_watermark"] for r in report.collect()}
     assert drops[2] == 1 and sum(drops.values()) == 1
     late = jobs.late_rows(spark.read.parquet(log), "60 seconds", "120 seconds").collect()
     assert [(r["batch"], r["open_time"]) for r in late] == [(2, 30000)]
@@ -81,8 +79,23 @@ def test_paced_and_topic_scan_read_everything_once(spark, small):
 
 def test_serving_streams_together(spark, small):
     counts = {r["table_name"]: r["rows"] for r in jobs.serving_streams_together(spark, small).collect()}
-    assert set(counts) == {"candlestick", "order_books", "tickers", "trading_pairs"}
-    assert all(v > 0 for v in counts.values())
+    alone = {"candlestick": jobs.candle_serving_stream, "order_books": jobs.book_serving_stream,
+             "tickers": jobs.ticker_serving_stream, "trading_pairs": jobs.pair_serving_stream}
+    assert counts == {name: job(spark, small).count() for name, job in alone.items()}
+
+
+def test_change_log_gives_the_tables_of_the_raw_rows(spark, small):
+    from tickflow.operators.latest import latest_by_key
+    from tickflow.plans.books import book_changes
+
+    raw = latest_by_key(book_changes(spark.read.parquet(f"{small}/book_rows.parquet")), ["symbol", "lastupdateid"], "seq")
+    streamed, raw = rows_of(jobs.book_change_stream(spark, small).filter("symbol != 'TESTUSDV'")), rows_of(raw.drop("seq"))
+    assert not streamed - raw and len(streamed) > 0.9 * len(raw)  # a few frames of the log are damaged
+    # windows that both runs close without late rows agree with the statistics of the raw rows
+    from tickflow.plans.candles import candle_stats
+
+    streamed, raw = rows_of(jobs.candle_change_stream(spark, small)), rows_of(candle_stats(spark, small))
+    assert len(streamed) > 0 and sum((streamed & raw).values()) > 0.5 * sum(streamed.values())
 
 
 def test_capture_stream_decodes_back_to_rows(spark, small):
@@ -118,6 +131,16 @@ def test_application_stops_when_any_stream_stops(spark, small):
         jobs.message_replay(spark, small, work), registry, work, {"processingTime": "1 second"},
     )
     assert all(q.isActive for q in queries.values())
-    threading.Timer(5.0, queries["tickers"].stop).start()
-    await_any(spark, list(queries.values()), timeout_s=300)
+    # a stream outside the application that has ended already makes no difference
+    other = spark.readStream.format("rate").load().writeStream.format("noop").start()
+    other.stop()
+    stopped = []
+
+    def stop() -> None:
+        stopped.append(all(q.isActive for q in queries.values()))
+        queries["tickers"].stop()
+
+    threading.Timer(5.0, stop).start()
+    await_any(list(queries.values()), timeout_s=300)
+    assert stopped == [True]
     assert not any(q.isActive for q in queries.values())
