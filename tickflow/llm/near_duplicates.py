@@ -38,7 +38,7 @@ from tickflow.llm.texts import SPACED_LOWER, split_words, text_slices, unused_na
 from tickflow.session import new_work_dir, ship_package
 
 #: Hash buckets in which shingles are counted to order them; the order changes the cost only.
-BUCKET_BITS = 22
+BUCKET_BITS = 21
 #: Shingles of at most FEW documents are counted by pairs, those of at most MANY inside a task.
 FEW, MANY = 16, 4000
 #: Matches that a prefix may ask for, and the cost of a comparison in postings.
@@ -186,8 +186,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 sets = list(shingle_sets(rows.column("text"), rule.words))
-                total += np.bincount(np.concatenate(sets) >> np.uint64(64 - BUCKET_BITS),
-                                     minlength=len(total)).astype(np.uint32)
+                buckets, counts = np.unique(np.concatenate(sets) >> np.uint64(64 - BUCKET_BITS), return_counts=True)
+                total[buckets] += counts.astype(np.uint32)
                 marks = np.array([(s.sum(), (s * (s >> np.uint64(32) | np.uint64(1))).sum()) for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
