@@ -20,7 +20,7 @@ from tickflow.operators import payloads as ops
 from tickflow.schemas import BOOK_ROWS, CANDLE_FIELDS, CANDLE_ROWS, PAIR_ROWS, SEQ_RUN_FACTOR, TICKER_ROWS
 from tickflow.session import new_work_dir
 from tickflow.sinks.fs import path_exists
-from tickflow.sinks.raw import FILES_PER_RUN
+from tickflow.sinks.raw import FILES_PER_RUN, store_append, store_read
 from tickflow.sources import read_table
 
 # Raw table written for each payload table name, with its row schema.
@@ -158,6 +158,32 @@ def daily_batch_load(spark: SparkSession, base: str) -> DataFrame:
     return load_runs(spark, read_table(spark, base, "api_payloads"), new_work_dir(spark, "raw-load"))
 
 
+# Raw table read for each table of a store, and the column that stands for its contents.
+STORE_TABLES = {
+    "tickers": ("ticker_rows", "price"),
+    "trading_pairs": ("pair_rows", "filters"),
+    "order_books": ("book_rows", "bids"),
+    "candlestick_data": ("candle_rows", "close"),
+}
+
+
+def raw_store_append(spark: SparkSession, base: str, format: str = "parquet", options: dict[str, str] | None = None,
+                     table_option: str = "path") -> DataFrame:
+    """Append the four raw tables to a store and read them back.
+
+    ``format`` and ``options`` choose the store (see :func:`tickflow.sinks.raw.store_append`);
+    without options the tables go to a new folder of files.
+    """
+    options = options or {"path": new_work_dir(spark, "raw-store")}
+    out = None
+    for name, (source, content) in STORE_TABLES.items():
+        store_append(read_table(spark, base, source), name, format, options, table_option)
+        rows = store_read(spark, name, LOAD_TABLES[name], format, options, table_option).select(
+            F.lit(name).alias("table_name"), "run_id", "seq", "symbol", F.col(content).alias("content"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 DAILY_BATCH_LOAD_SQL = """
 WITH d AS (SELECT DISTINCT * FROM api_payloads),
 bad_candles AS (

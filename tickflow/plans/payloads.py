@@ -164,8 +164,8 @@ def rest_fetch(spark: SparkSession, base: str) -> DataFrame:
     """Poll again every run of the response archive, answering from the archive.
 
     The poller is the one used live (market lists, then a book and a candle
-    request per listed symbol, spread over tasks); only the transport differs,
-    and no rate limit applies to an archive.  Failed requests are kept.
+    request per listed symbol); only the transport and the rate differ.  A run
+    stops at its first failed request, which is kept.
     """
     from tickflow.session import new_work_dir
     from tickflow.sources.rest import ArchiveTransport, poll
@@ -173,4 +173,4 @@ def rest_fetch(spark: SparkSession, base: str) -> DataFrame:
 
     runs = _payloads(spark, base).select("run_id").distinct()
     return poll(runs, ArchiveTransport(table_path(base, "api_payloads")), new_work_dir(spark, "poll"),
-                tasks=8, rate_per_second=None, on_error="record")
+                tasks=8, rate_per_second=2000, on_error="record")

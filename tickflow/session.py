@@ -58,12 +58,14 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide working folder: ``spark.checkpoint.dir`` of the session.
 
-    When the session names none (a local run), a new local folder is created
-    and registered as the checkpoint directory, so later calls agree.
+    A folder set with ``setCheckpointDir`` comes first.  When the session names
+    none, a local run gets a new local folder, registered as the checkpoint
+    directory so that later calls agree; on a cluster that is an error, as
+    executors could not reach such a folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     if not root:
         root = tempfile.mkdtemp(prefix="tickflow-")
         spark.sparkContext.setCheckpointDir(root)

@@ -69,8 +69,8 @@ def http_transport(base_url: str, paths: dict[str, str], headers: dict[str, str]
 class ArchiveTransport:
     """Answers requests from an archive of earlier responses (a Parquet folder).
 
-    Each task reads only the archived responses of the runs it is asked
-    about, once per run.  A request the archive never saw answers 404.
+    Each task reads only the archived responses of the run it is asked about
+    and forgets them when the next run begins.  A request the archive never saw answers 404.
     """
 
     def __init__(self, path: str):
@@ -84,6 +84,7 @@ class ArchiveTransport:
 
         def get(run_id, endpoint, symbol, params):
             if run_id not in cache:
+                cache.clear()
                 table = dataset.to_table(
                     columns=["endpoint", "symbol", "http_status", "body", "error", "fetched_at"],
                     filter=ds.field("run_id") == run_id,
@@ -98,10 +99,12 @@ class ArchiveTransport:
 
 def _fetch_partitions(make_transport: Callable[[], Transport], pause_s: float, on_error: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        get = make_transport()
+        get, failed = make_transport(), set()
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
+                if r.run_id in failed:
+                    continue
                 params = {"symbol": r.symbol} if r.symbol is not None else {}
                 if r.interval is not None:
                     params["interval"] = r.interval
@@ -109,6 +112,8 @@ def _fetch_partitions(make_transport: Callable[[], Transport], pause_s: float, o
                 fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 if not 200 <= status <= 299 and on_error == "raise":
                     raise FetchError(f"run {r.run_id}: {r.endpoint} {r.symbol!r} failed: {status} {error}")
+                if not 200 <= status <= 299:
+                    failed.add(r.run_id)
                 out.append((r.run_id, r.endpoint, r.symbol, status, body, error, fetched))
                 if pause_s:
                     time.sleep(pause_s)
@@ -122,11 +127,14 @@ def fetch(requests: DataFrame, make_transport: Callable[[], Transport], tasks: i
     """Send ``requests`` (``run_id, endpoint, symbol, interval``) and return the responses.
 
     ``on_error="raise"`` fails the job on the first failed request;
-    ``"record"`` keeps failed responses so that the load can reject their run.
+    ``"record"`` keeps a run's first failed response, so that the load can reject
+    the run, and sends none of its later requests.  A run's requests are sent by
+    one task, in the order of ``position`` if they have one.
     """
     pause = 0.0 if not rate_per_second else tasks / rate_per_second
     ship_package(requests.sparkSession)
-    spread = requests.repartition(tasks, "run_id", "symbol")
+    order = ["run_id", *(["position", F.desc("endpoint")] if "position" in requests.columns else [F.asc("endpoint")])]
+    spread = requests.repartition(tasks, "run_id").sortWithinPartitions(*order)
     return spread.mapInPandas(_fetch_partitions(make_transport, pause, on_error), PAYLOAD_DDL)
 
 
@@ -155,6 +163,6 @@ def poll(runs: DataFrame, make_transport: Callable[[], Transport], work: str, in
     ok_runs = market.groupBy("run_id").agg(
         F.bool_and(F.col("http_status").between(200, 299)).alias("ok")).filter("ok").select("run_id")
     per_symbol = request_fanout(market.join(ok_runs, "run_id", "left_semi"), interval).select(
-        "run_id", "endpoint", "symbol", "interval")
+        "run_id", "position", "endpoint", "symbol", "interval")
     fetch(per_symbol, make_transport, tasks, rate_per_second, on_error).write.parquet(f"{work}/per_symbol")
     return market.unionByName(spark.read.schema(PAYLOAD_DDL).parquet(f"{work}/per_symbol"))
