@@ -10,11 +10,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tickflow.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from tickflow.session import local_session
+
     session = local_session(cores=4, shuffle_partitions=4, app="tickflow-tests")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
