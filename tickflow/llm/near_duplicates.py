@@ -164,12 +164,17 @@ def _shingle_classes(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 total += np.frombuffer(counts.as_py(), np.uint32 if len(counts.as_py()) == 4 << BUCKET_BITS else np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in add(batches):  # one byte for each bucket is all that the driver needs
+            total = np.frombuffer(batch.column(0)[0].as_py(), np.int64)
+            classes = np.minimum(3 * np.log2(total + 1), 127).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"classes": [classes.tobytes()], "mean": [float(total.mean())]})
+
     counts = summary.where("counts is not null").select("counts")
     tasks = max(1, math.isqrt(counts.count()))
-    total = counts.repartition(tasks).mapInArrow(add, "counts binary").repartition(1).mapInArrow(add, "counts binary")
-    total = np.frombuffer(total.first()[0], np.int64)
-    classes = np.minimum(3 * np.log2(total + 1), 127).astype(np.uint8)
-    usual = total.mean() + 3 * math.sqrt(total.mean()) + 1
+    classes, mean = (counts.repartition(tasks).mapInArrow(add, "counts binary")
+                     .repartition(1).mapInArrow(classify, "classes binary, mean double").first())
+    classes, usual = np.frombuffer(classes, np.uint8), mean + 3 * math.sqrt(mean) + 1
     return classes, np.maximum(2 ** (np.arange(128) / 3) - usual, LEAST_MET)
 
 
