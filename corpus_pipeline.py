@@ -34,7 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 2,048 tokens; one row for each piece with its place."""
+    """Pack what is left into sequences of 2,048 tokens; one row for each piece with its ids and place."""
     return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=0)
 
 

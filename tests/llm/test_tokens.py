@@ -61,10 +61,15 @@ def test_token_files_read_back(spark, tmp_path):
 def test_packing_places_every_piece_once(spark):
     docs = clashing(documents(spark, [rows()[4]] * 3), "length", "offset")  # repeated rows are packed too
     packed = packing.pack_documents(docs, WORDS, end_id=0, capacity=512).toPandas()
-    texts = [r[1] for r in rows()] + [rows()[4][1]] * 3
-    want = sorted((p // 512, p, len(part := [*ids, 0][p:p + 512]), crc(part))
-                  for ids in plain_ids(WORDS, texts) for p in range(0, len(ids) + 1, 512))
-    assert sorted(packed[["piece", "start", "length", "ids_crc32"]].itertuples(index=False, name=None)) == want
+    texts = [(r[0], r[1]) for r in [*rows(), *[rows()[4]] * 3]]
+    want = sorted((i, p // 512, p, len(part := [*ids, 0][p:p + 512]), part)
+                  for (i, _), ids in zip(texts, plain_ids(WORDS, [t for _, t in texts])) for p in range(0, len(ids) + 1, 512))
+    got = packed[["doc_id", "piece", "start", "length", "ids"]].itertuples(index=False, name=None)
+    assert sorted((*place, ids.tolist()) for *place, ids in got) == want
+    # the pieces of a sequence follow each other in the table
+    follows = packed.sequence_id.eq(packed.sequence_id.shift())
+    assert (~follows).sum() == packed.sequence_id.nunique()
+    assert (packed.offset == (packed.offset + packed.length).shift(fill_value=0).where(follows, 0)).all()
     for _, one in packed.sort_values("offset").groupby("sequence_id"):
         assert list(one.offset) == list(one.length.cumsum() - one.length) and one.length.sum() <= 512
     assert packed.sequence_id.nunique() == -(-packed.length.sum() // 512)

@@ -16,9 +16,11 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens: one row for each piece, with its place."""
-    return packing.pack_documents(
+    """Pack all documents into sequences of 2,048 tokens and check the ids of each piece at its place."""
+    packed = packing.pack_documents(
         _table(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=0, capacity=2048)
+    return token_files.id_checksums(packed).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def token_file_digest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ whatever the size of the corpus.  Each step takes the longest piece left, finds
 by subset sums held in the bits of an integer which of the remaining lengths fill
 its sequence best, and repeats that combination until one of its lengths runs out.
 The pieces are then numbered within their length on the cluster and take their
-places from the plan.
+places from the plan, without their ids, which follow once the places are known.
 
 A null text counts as empty: it holds the end id alone.
 """
@@ -18,17 +18,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.llm.numbering import number_within
 from tickflow.llm.texts import text_slices, unused_name
-from tickflow.llm.token_files import checksums
 from tickflow.llm.tokens import encode_texts
 from tickflow.session import new_work_dir, ship_package
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "part int, row long, doc_id long, piece int, start long, length long, ids binary"
+PACKED = "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long"
 
 class Plan(NamedTuple):
     """Places of pieces, sorted by (length, first number among the pieces of that length).
@@ -121,15 +122,32 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     return numbered.mapInArrow(put, T.StructType([*numbered.select(*kept).schema.fields, *places]))
 
 
-def cut_documents(docs: DataFrame, path: str, end_id: int, capacity: int, with_ids: bool = False,
+def squeeze(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each run ``ids[starts[i]:starts[i + 1]]`` compressed, its bytes of equal rank side by side."""
+    codec, data, ends = pa.Codec("zstd", 1), ids.view(np.uint8).reshape(-1, 4), starts.tolist()
+    return pa.array([codec.compress(data[a:b].T.tobytes(), asbytes=True) for a, b in zip(ends, ends[1:])], pa.binary())
+
+
+def restore(squeezed: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """The lists of ids that :func:`squeeze` was given; ``lengths`` counts the ids of each."""
+    codec, bounds = pa.Codec("zstd"), np.concatenate([[0], np.cumsum(lengths)])
+    data = np.empty((bounds[-1], 4), np.uint8)
+    for one, a, b in zip(squeezed, bounds.tolist(), bounds[1:].tolist()):
+        data[a:b] = np.frombuffer(codec.decompress(one.as_buffer(), 4 * (b - a)), np.uint8).reshape(4, -1).T
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(data.reshape(-1).view(np.int32)))
+
+
+def cut_documents(docs: DataFrame, path: str, end_id: int, capacity: int,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize documents and cut those longer than ``capacity`` into pieces: see ``PIECES``.
 
-    ``with_ids`` adds the pieces' token ids.
+    ``part`` and ``row`` number the tasks and the pieces of each; together they name a piece.
+    The ids are compressed by :func:`squeeze`, as they are moved twice.
     """
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 ids, bounds = encode_texts(rows.column("text"), path, end_id)
@@ -137,23 +155,39 @@ def cut_documents(docs: DataFrame, path: str, end_id: int, capacity: int, with_i
                 row = np.repeat(np.arange(len(rows)), n)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
                 starts = np.append(bounds[row] + piece * capacity, bounds[-1])
-                columns = [rows.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
-                           pa.array(piece * capacity), pa.array(np.diff(starts)), pa.array(checksums(ids, starts))]
-                if with_ids:
-                    columns.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view(np.int32))))
                 yield pa.RecordBatch.from_arrays(
-                    columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:len(columns)])
+                    [pa.array(np.full(len(row), part, np.int32)), pa.array(before + np.arange(len(row))),
+                     rows.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
+                     pa.array(piece * capacity), pa.array(np.diff(starts)),
+                     squeeze(ids, starts)],
+                    ["part", "row", "doc_id", "piece", "start", "length", "ids"])
+                before += len(row)
 
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .mapInArrow(cut, PIECES + ", ids array<int>" * with_ids))
+            .mapInArrow(cut, PIECES))
+
 
+def pack_documents(docs: DataFrame, path: str, end_id: int, capacity: int = 2048) -> DataFrame:
+    """Tokenize ``docs``, cut and pack them; returns the pieces with their token ids and places.
 
-def pack_documents(docs: DataFrame, path: str, end_id: int, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
-    """Tokenize ``docs``, cut and pack them; returns the pieces with their places.
+    The pieces of a sequence lie side by side in the order of their offsets, so their ids
+    read one after the other are the sequence.
 
     The pieces are written once to the cluster's shared folder, so documents are
     tokenized once and lost executors cost no more than their own tasks.
     """
     root = new_work_dir(docs.sparkSession, "pieces")
-    cut_documents(docs, path, end_id, capacity, with_ids).write.parquet(root)
-    return pack(docs.sparkSession.read.parquet(root), capacity)
+    cut_documents(docs, path, end_id, capacity).write.parquet(root)
+    pieces = docs.sparkSession.read.schema(PIECES).parquet(root)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 1000):
+                rows = batch.slice(first, 1000)
+                ids = restore(rows.column("ids"), rows.column("length").to_numpy())
+                yield pa.RecordBatch.from_arrays(
+                    [ids if c == "ids" else rows.column(c) for c in rows.schema.names], rows.schema.names)
+
+    return (pack(pieces.drop("ids"), capacity).join(pieces.select("part", "row", "ids"), ["part", "row"])
+            .select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+            .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(unpack, PACKED))
