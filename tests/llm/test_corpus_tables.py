@@ -59,6 +59,18 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_candidates_are_not_broadcast(spark, monkeypatch):
+    made, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: made.append(links(*given)) or made[-1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        near_duplicates.near_duplicates(documents(spark))
+        assert "Broadcast" not in made[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     more = [(100 + i, prose(i, 50 + i % 9), "de" if i % 3 else "fr", "hot" if i % 2 else f"s{i % 5}", 0) for i in range(600)]
     docs = clashing(spark.createDataFrame(more, documents(spark).schema), "shard", "slot", "size")

@@ -47,8 +47,6 @@ MOST_MATCHES, COMPARISON = 4, 20.0
 LEAST_MET = 0.15
 #: Shingles compared in one task.
 BLOCK_SHINGLES = 1_000_000
-#: Up to so many candidates (about 100 bytes each) are sent to the documents; beyond it both sides are shuffled.
-SENT_CANDIDATES = 300_000
 
 
 class Rule(NamedTuple):
@@ -243,7 +241,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
     groups = connected_components(
         pairs.union(many).union(postings.where(F.col("n") > MANY).select("doc", "least").distinct()))
 
-    links = _links(docs, groups, heads.select("doc", "matches"), rows, shared, rule, root)
+    links = _links(docs, groups, heads.select("doc", "matches"), rows, shared, rule)
     links.write.parquet(f"{root}/links")
     found = connected_components(spark.read.schema("a long, b long").parquet(f"{root}/links"))
     named = (same.join(found, same["first"] == found["node"], "left")
@@ -273,12 +271,12 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
         pa.array(bounds, pa.int32()), pa.array(np.concatenate(arrays) if arrays else np.zeros(0, np.int64)))
 
 
-def _links(docs: DataFrame, groups: DataFrame, matches: DataFrame, rows: DataFrame, shared, rule: Rule,
-           root: str) -> DataFrame:
+def _links(docs: DataFrame, groups: DataFrame, matches: DataFrame, rows: DataFrame, shared, rule: Rule) -> DataFrame:
     """Compare the documents of each candidate group; returns links (a, b).
 
     Small groups are compared many at a time.  A group with more than
     ``BLOCK_SHINGLES`` is dealt into blocks, and each pair of blocks is a task of its own.
+    Candidates meet their texts by a shuffle, one row each, and are dealt to tasks after it.
     """
     members = groups.withColumnRenamed("node", "doc_id").join(
         rows.select("doc_id", "n_shingles").distinct(), "doc_id")
@@ -286,36 +284,29 @@ def _links(docs: DataFrame, groups: DataFrame, matches: DataFrame, rows: DataFra
     together = max(1, int((sizes.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES) * 2)
     sizes = sizes.select("component", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), "blocks")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    tasks = (members.join(sizes, "component").join(matches.withColumnRenamed("doc", "doc_id").distinct(), "doc_id")
-             .select("doc_id", "matches", "component", "blocks", block.alias("block"), other.alias("other"))
-             .select("doc_id", "matches", "block",
-                     F.when(F.col("blocks") > 1, F.col("component")).otherwise(-1).alias("part"),
-                     F.when(F.col("blocks") > 1, F.least("block", "other"))
-                     .otherwise(F.pmod(F.xxhash64("component"), F.lit(together))).alias("low"),
-                     F.greatest("block", "other").alias("high"))
-             .groupBy("doc_id", "matches", "block").agg(F.collect_set(F.struct("part", "low", "high")).alias("tasks")))
-    tasks.write.parquet(f"{root}/tasks")
-    tasks = docs.sparkSession.read.schema(tasks.schema).parquet(f"{root}/tasks")
-    if tasks.count() <= SENT_CANDIDATES:
-        tasks = F.broadcast(tasks)
+    large = F.col("blocks") > 1
+    members = (members.join(sizes, "component").join(matches.withColumnRenamed("doc", "doc_id").distinct(), "doc_id")
+               .select("doc_id", "matches", block.alias("block"), "blocks",
+                       F.when(large, F.col("component")).otherwise(-1).alias("part"),
+                       F.when(~large, F.pmod(F.xxhash64("component"), F.lit(together))).alias("shared_task")).distinct())
+    names = ["doc_id", "matches", "block", "blocks", "part", "shared_task"]
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 sets = [order_keys(s, shared.value[0]) for s in shingle_sets(part.column("text"), rule.words)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("doc_id", "matches", "block", "tasks")), _lists(sets)],
-                    ["doc_id", "matches", "block", "tasks", "keys"])
+                    [*(part.column(c) for c in names), _lists(sets)], [*names, "keys"])
 
     def link(table: pa.Table) -> pa.Table:
         side = table["block"].to_numpy() * (table["part"][0].as_py() >= 0)
         return _linked(table["doc_id"].to_numpy(), table, side, rule.percent)
 
-    schema = "doc_id long, matches int, block long, tasks array<struct<part: long, low: long, high: long>>, keys array<long>"
-    return (docs.join(tasks, "doc_id").select("doc_id", "text", "matches", "block", "tasks").mapInArrow(keys, schema)
-            .select("doc_id", "matches", "block", F.explode("tasks").alias("task"), "keys")
-            .select("doc_id", "matches", "block", "task.*", "keys")
+    schema = "doc_id long, matches int, block long, blocks long, part long, shared_task long, keys array<long>"
+    return (docs.join(members.hint("merge"), "doc_id").select(*names, "text").mapInArrow(keys, schema)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("doc_id", "matches", "block", "part", F.coalesce("shared_task", F.least("block", "other")).alias("low"),
+                    F.greatest("block", "other").alias("high"), "keys")
             .groupBy("part", "low", "high").applyInArrow(link, "a long, b long"))
 
 
