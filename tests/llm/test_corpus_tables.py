@@ -82,6 +82,15 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sharding.shard_documents(documents(spark).limit(0), 4).count() == 0
 
 
+def test_shards_hold_the_whole_documents(spark, tmp_path):
+    docs = clashing(documents(spark, [rows()[4], (None, "no id", None, None, 5)]), "shard", "size")
+    held = sharding.write_shards(docs, f"{tmp_path}/shards", 4)
+    assert held.columns == [*docs.columns, "shard_"]
+    assert sorted(map(repr, held.drop("shard_").collect())) == sorted(map(repr, docs.collect()))
+    folders = {p.name for p in (tmp_path / "shards").glob("shard_=*")}
+    assert folders == {f"shard_={r[0]}" for r in held.select("shard_").distinct().collect()} and len(folders) > 1
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.Example.net/en/x?q#f", "https://b.net/y", "http://c.net", "no scheme", None, "http://fr.org/fr/", "http://x.co.uk/a"]
     pages = [(i, u, None) for i, u in enumerate(urls)]

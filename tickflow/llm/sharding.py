@@ -14,8 +14,10 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.llm.numbering import number_within
+from tickflow.llm.texts import unused_name
 from tickflow.session import new_work_dir
 
 #: A place on a dimension is a number of this many bits, followed by as many bits of hash.
@@ -24,9 +26,12 @@ PLACE_BITS = 16
 
 
 def kd_shards(rows: DataFrame, size: str, dimensions: dict[str, Column], row_id: str, target: int | None = None,
-              shards: int | None = None, into: str = "shard") -> DataFrame:
+              shards: int | None = None, into: str = "shard", whole: DataFrame | None = None) -> DataFrame:
     """Append a shard number to ``rows``, which should be a stored table.
 
+    If the rows carry more than the tree needs, ``whole`` can give them in full, with the
+    same columns besides; the numbers are then appended to it, and it is read only once.
+
     ``size`` names a column of positive weights and ``dimensions`` numeric coordinates.
     Splitting ends at ``shards`` leaves or, without it, at leaves of about ``target``
     bytes.  The driver holds one row for each leaf.
@@ -41,17 +46,18 @@ def kd_shards(rows: DataFrame, size: str, dimensions: dict[str, Column], row_id:
         place = F.coalesce(((column.cast("double") - F.lit(low)) * scale).cast("long"), F.lit(0).cast("long"))
         places.append(F.shiftleft(place, PLACE_BITS).bitwiseOR(tie))
     # a node is named by its first shard; `wide` is the dimension it is split along
-    tree = rows.withColumns({"_node": F.lit(0).cast("long"), "_places": F.array(*places), "_size": F.col(size)})
+    start = {"_node": F.lit(0).cast("long"), "_places": F.array(*places), "_size": F.col(size)}
+    tree, out = rows.withColumns(start), (rows if whole is None else whole).withColumns(start)
     nodes = {0: leaves}
     while any(n > 1 for n in nodes.values()):
         cuts = _split(tree.select("_node", "_places", "_size"), {k: n for k, n in nodes.items() if n > 1}, len(places))
         table = F.broadcast(_small_table(rows, cuts, "_node", "_wide", "_cut", "_right"))
-        tree = tree.join(table, "_node", "left").withColumn(
-            "_node", F.when(F.get("_places", F.col("_wide").cast("int")) > F.col("_cut"), F.col("_right")).otherwise(F.col("_node"))
-        ).drop("_wide", "_cut", "_right")
+        side = F.when(F.get("_places", F.col("_wide").cast("int")) > F.col("_cut"), F.col("_right")).otherwise(F.col("_node"))
+        tree, out = (t.join(table, "_node", "left").withColumn("_node", side).drop("_wide", "_cut", "_right")
+                     for t in (tree, out))
         nodes = {k: n for node, left in nodes.items() for k, n in (
             [(node, left // 2), (node + left // 2, left - left // 2)] if left > 1 else [(node, left)])}
-    return tree.withColumn(into, F.col("_node").cast("int")).drop("_node", "_places", "_size")
+    return out.withColumn(into, F.col("_node").cast("int")).drop("_node", "_places", "_size")
 
 
 def _small_table(like: DataFrame, rows: list[tuple], *names: str) -> DataFrame:
@@ -86,18 +92,33 @@ def _split(tree: DataFrame, nodes: dict[int, int], dimensions: int) -> list[tupl
     return [(k, wide, cut, k + nodes[k] // 2) for k, (wide, cut, _) in state.items()]
 
 
-def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
-    """Shard and slot of every document: doc_id, size, text_crc32, shard, slot.
+def write_shards(docs: DataFrame, path: str, shards: int) -> DataFrame:
+    """Write the whole rows of ``docs`` under ``path``, a folder for each shard, and return them as read back.
 
     Documents are split by length, language and source.  The latter two take places by
     their hash, which keeps equal values together.  A document's size is the bytes of its
-    text plus one.
+    text plus one.  The shard's number is the last column.
     """
-    root = new_work_dir(docs.sparkSession, "shards")
-    text = F.coalesce("text", F.lit(""))
-    docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-                F.xxhash64("lang").alias("lang"), F.xxhash64("source").alias("source")).write.parquet(f"{root}/rows")
-    rows = docs.sparkSession.read.parquet(f"{root}/rows")
+    spark, into = docs.sparkSession, unused_name(docs, "shard")
+    full = docs.select("doc_id", text_size().alias("size"), F.xxhash64("lang").alias("lang"),
+                       F.xxhash64("source").alias("source"), F.struct("*").alias("row"))
+    root = new_work_dir(spark, "shards")
+    full.drop("row").write.parquet(root)
     dimensions = {"length": F.log2("size"), "lang": F.col("lang"), "source": F.col("source")}
-    kd_shards(rows, "size", dimensions, "doc_id", shards=shards).drop("lang", "source").write.parquet(f"{root}/dealt")
-    return number_within(docs.sparkSession.read.parquet(f"{root}/dealt"), "shard", "slot")
+    dealt = kd_shards(spark.read.parquet(root), "size", dimensions, "doc_id", shards=shards, into=into, whole=full)
+    dealt.select("row.*", into).write.partitionBy(into).parquet(path)
+    return spark.read.schema(T.StructType([*docs.schema, T.StructField(into, T.IntegerType())])).parquet(path)
+
+
+def text_size() -> Column:
+    """The bytes of ``text`` plus one."""
+    return (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
+
+
+def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
+    """Write ``docs`` as shards and measure what they hold: doc_id, size, text_crc32, shard, slot."""
+    root = new_work_dir(docs.sparkSession, "sharded")
+    held = write_shards(docs, f"{root}/documents", shards)
+    held.select("doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                F.col(held.columns[-1]).alias("shard")).write.parquet(f"{root}/measured")
+    return number_within(docs.sparkSession.read.parquet(f"{root}/measured"), "shard", "slot")
