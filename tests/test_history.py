@@ -60,6 +60,17 @@ def test_capture_audit_finds_a_lost_and_a_changed_row(spark, small):
         (0, True, 1, False), (1, True, 1, True), (2, True, 2, False), (3, True, 0, False), (9, False, 1, False)]
 
 
+def test_capture_audit_reports_runs_without_any_message(spark, small):
+    schemas = spark.read.parquet(f"{small}/schema_versions.parquet")
+    rows = [dict(symbol="A", lastUpdateId=i, bids="{}", asks="{}", run_id=i, seq=i * changes.SEQ_RUN_FACTOR) for i in range(6, 10)]
+    candle = dict(symbol="A", open_time=0, run_id=7, seq=7 * changes.SEQ_RUN_FACTOR)
+    sent = {"order_books": _rows(spark, BOOK_ROWS, rows[2:3]), "candlestick_data": _rows(spark, CANDLE_ROWS, [candle])}
+    messages = changes.framed_changes(sent, schemas, op="c").selectExpr("topic", "0 AS partition", "seq AS offset", "value")
+    got = changes.audit_rows(cdc.decode_frames(messages, schemas), _rows(spark, BOOK_ROWS, rows), changes.BOOK_TOPIC)
+    # run 6 is older than the log, which starts with a candle of run 7
+    assert sorted((r["run_id"], r["stored"], r["messages"]) for r in got.collect()) == [(7, True, 0), (8, True, 1), (9, True, 0)]
+
+
 def test_text_is_read_exactly_as_written(spark):
     from tickflow.functions import parse_decimal, parse_levels
 

@@ -155,7 +155,10 @@ def change_capture_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str) -> DataFrame:
-    """Compare the raw rows of the runs in a change log with the log's row images.
+    """Compare raw rows with a change log's row images, from the oldest run in any of its topics on.
+
+    Earlier runs are older than the log.  Later ones count even if none of their messages
+    is left on ``topic``.  A log without a readable row image has no start to compare from.
 
     One row per ``run_id`` and ``seq`` that either side has: whether the raw table holds
     it, how many messages carry it, and whether any of them differs from the raw row.
@@ -163,8 +166,8 @@ def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str) -> DataFrame:
     fields = [c for c in raw.columns if c not in ("run_id", "seq")]
     sent = (ops.after_image(decoded.filter(F.col("topic") == topic), fields)
             .select("seq", F.struct(*fields).alias("image")))
-    runs = sent.select(F.expr(f"seq div {SEQ_RUN_FACTOR}").alias("run_id")).distinct()
-    kept = raw.join(runs, "run_id", "left_semi").select(
+    oldest = ops.after_image(decoded, []).agg(F.expr(f"min(seq) div {SEQ_RUN_FACTOR}")).first()[0]
+    kept = raw.filter(F.col("run_id") >= F.lit(oldest)).select(
         F.col("seq").alias("raw_seq"), F.struct(*(F.col(c).cast("string").alias(c) for c in fields)).alias("row")).distinct()
     both = sent.join(kept, F.col("seq") == F.col("raw_seq"), "full")
     seq = F.coalesce("seq", "raw_seq")
