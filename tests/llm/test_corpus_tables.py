@@ -91,6 +91,14 @@ def test_shards_hold_the_whole_documents(spark, tmp_path):
     assert folders == {f"shard_={r[0]}" for r in held.select("shard_").distinct().collect()} and len(folders) > 1
 
 
+def test_cuts_become_a_table_within_sql(spark, monkeypatch):
+    like = spark.range(1)
+    monkeypatch.delattr(type(spark), "createDataFrame")
+    rows = [(0, -1, 1 << 40, 1e22), (7, 2, 3, 0.1)]
+    table = sharding._small_table(like, rows, "_node", "wide", "start", "want")
+    assert [t for _, t in table.dtypes] == ["bigint"] * 3 + ["double"] and [tuple(r) for r in table.collect()] == rows
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.Example.net/en/x?q#f", "https://b.net/y", "http://c.net", "no scheme", None, "http://fr.org/fr/", "http://x.co.uk/a"]
     pages = [(i, u, None) for i, u in enumerate(urls)]

@@ -11,7 +11,6 @@ A null coordinate counts as the smallest.  An empty table gives no rows.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,7 +61,8 @@ def kd_shards(rows: DataFrame, size: str, dimensions: dict[str, Column], row_id:
 
 def _small_table(like: DataFrame, rows: list[tuple], *names: str) -> DataFrame:
     """A table of the driver's rows, one for each node of the tree."""
-    return like.sparkSession.createDataFrame(pa.table([list(c) for c in zip(*rows)], list(names)))
+    values = ", ".join(f"({', '.join(f'{v}L' if isinstance(v, int) else f'{v!r}D' for v in row)})" for row in rows)
+    return like.sparkSession.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(names)})")
 
 
 def _split(tree: DataFrame, nodes: dict[int, int], dimensions: int) -> list[tuple[int, int, int, int]]:
