@@ -117,6 +117,14 @@ def test_url_verdicts(spark):
     assert reputation.judge_urls(none, ["net/"], []).count() == 0
 
 
+def test_url_verdicts_with_further_suffixes(spark):
+    pages = [(i, f"http://p{i}.spam.com.sg/", True) for i in range(60)] + [(100 + i, f"http://p{i}.s{i}.com.sg/", False) for i in range(200)]
+    pages = spark.createDataFrame([*pages, (300, "http://new.spam.com.sg/", None)], "page_id long, url string, bad boolean")
+    for suffixes, verdict in ((reputation.LONG_SUFFIXES, "allow"), ([*reputation.LONG_SUFFIXES, "com.sg"], "block")):
+        judged = reputation.judge_urls(pages, [], [], long_suffixes=suffixes)
+        assert judged.where("page_id = 300").first()["verdict"] == verdict
+
+
 def test_archives_read_back(spark, monkeypatch):
     monkeypatch.setattr(captures, "BLOCK_LINES", 3)
     long = "<p>" + "ä" * 200

@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public suffixes of more than one label under which names are registered.
+#: Some public suffixes of two labels under which names are registered.  Under
+#: others, all names count as one domain unless a fuller list is given as ``long_suffixes``.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
                  "com.mx", "com.tr", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
 LEVELS = ("everything", "suffix", "domain", "host")
@@ -56,14 +57,14 @@ def host_levels(host: Column, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> d
             "domain": F.when(long, three).otherwise(two), "host": host}
 
 
-def host_reputation(pages: DataFrame, z: float = 1.64) -> DataFrame:
+def host_reputation(pages: DataFrame, z: float = 1.64, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """For every host of ``pages`` (host, bad): its labelled pages, posterior rate and low bound.
 
     ``bad`` is a boolean, or null for pages without a label.  Pages are counted by host
     before anything else, so a host's share of the pages doesn't matter.
     """
     counts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("y"))
-    hosts = counts.select(*(c.alias(k) for k, c in host_levels(F.col("host")).items()), "n", "y")
+    hosts = counts.select(*(c.alias(k) for k, c in host_levels(F.col("host"), long_suffixes).items()), "n", "y")
     n, y = hosts.agg(F.sum("n"), F.sum("y")).first()
     means = hosts.select("everything").distinct().withColumn("mean", F.lit((y + 1) / (n + 2) if n else 0.5))
     for above, level in zip(LEVELS, LEVELS[1:]):
@@ -82,14 +83,15 @@ def host_reputation(pages: DataFrame, z: float = 1.64) -> DataFrame:
                         .alias("low"))
 
 
-def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], limit: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], limit: float = 0.5,
+               long_suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """Append host, path, rule and verdict to ``pages``, which have a ``url`` and a nullable boolean ``bad``.
 
     Rules decide first; elsewhere a host is blocked if the low bound of its rate of bad
-    pages is above ``limit``.
+    pages is above ``limit``.  ``long_suffixes`` are the public suffixes of two labels.
     """
     pages = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    blocked = (host_reputation(pages).where(F.col("low") > limit)
+    blocked = (host_reputation(pages, long_suffixes=long_suffixes).where(F.col("low") > limit)
                .select(F.col("host").alias("bad_host")))
     rule = matching_rule(F.col("host"), F.col("path"), [*block, *allow])
     return (pages.withColumn("rule", rule).join(blocked, F.col("host") == F.col("bad_host"), "left")
