@@ -6,8 +6,9 @@ import hashlib
 import random
 
 from corpus import clashing, documents, prose, rows
+from pyspark.sql import functions as F
 
-from tickflow.llm import captures, near_duplicates, reputation, sharding
+from tickflow.llm import captures, confirm, near_duplicates, reputation, sharding
 from tickflow.llm.components import connected_components
 
 
@@ -39,7 +40,7 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     more = [(1000 + i, t.upper() if i % 7 == 0 else t, None, None, 0) for i, t in enumerate(texts)]
     docs = clashing(documents(spark, [*more, more[0], (None, texts[0], None, None, 0)]), "component_id", "matches")
     for words, percent, block in ((3, 90, 1_000_000), (5, 80, 1000)):  # in one block, and in many
-        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+        monkeypatch.setattr(confirm, "BLOCK_SHINGLES", block)
         sets = {}
         for i, text, *_ in [*rows(), *more]:
             w = (text or "").lower().encode().split()
@@ -55,20 +56,15 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
         assert len(got) == docs.count()
     kept = near_duplicates.drop_near_duplicates(docs, rule)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {i for i in ids if want[i] == i} | {None}
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i in ids if want[i] == i]
+    alone = documents(spark, [(None, prose(77, 30), None, None, 0)] * 3)  # copies without an id, like nothing else
+    assert near_duplicates.drop_near_duplicates(alone).where("doc_id is null").count() == 1
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
 def test_candidates_are_not_broadcast(spark, monkeypatch):
-    made, links = [], near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda *given: made.append(links(*given)) or made[-1])
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        near_duplicates.near_duplicates(documents(spark))
-        assert "Broadcast" not in made[0]._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    monkeypatch.setattr(F, "broadcast", None)
+    assert near_duplicates.near_duplicates(documents(spark)).count() == len(rows())
 
 
 def test_shards_are_even_and_slots_gapless(spark):

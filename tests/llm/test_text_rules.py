@@ -88,3 +88,11 @@ def test_toxicity_chain_on_held_out_texts(spark):
     assert len(wrong) <= 4  # 99 of 100 are right, most of them held out from training
     odd = toxicity.drop_toxic(documents(spark), chain, ("rude", "toxic"))
     assert {5, 6, 7} <= {r["doc_id"] for r in odd.collect()}  # texts without words stay
+
+
+def test_toxicity_without_labelled_documents(spark):
+    docs = documents(spark)
+    labels = docs.limit(0).selectExpr("doc_id", "true AS rude", "true AS toxic")
+    chain = toxicity.train_chain(docs, labels, ("rude", "toxic"))
+    assert toxicity.drop_toxic(docs, chain, ("rude", "toxic")).count() == docs.count()
+    assert toxicity.train_chain(docs.limit(0), labels, ("toxic",))[0].weights.max() == 0

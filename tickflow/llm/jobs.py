@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import (captures, contamination, near_duplicates, packing, repetition, reputation, sharding, token_counts,
-                          token_files, toxicity)
+from tickflow.llm import (captures, contamination, near_duplicates, packing, repetition, reputation, sharding,
+                          signature_join, token_counts, token_files, toxicity)
 from tickflow.llm.tokens import tokenizer_path
 from tickflow.session import new_work_dir
 
@@ -86,6 +86,12 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), near_duplicates.Rule(3, 90))
 
 
+def signature_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents whose sets of four-word shingles overlap by at least 80 percent, and the row that stays."""
+    found = signature_join.signature_duplicates(_table(spark, base_dir, "documents"), near_duplicates.Rule(4, 80))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal all documents into 16 shards of near-equal bytes and similar metadata."""
     return sharding.shard_documents(_table(spark, base_dir, "documents"), 16).select(

@@ -11,9 +11,8 @@ longer prefix and has to match in as many more shingles before it is compared.
    and need as many matches as their prefixes promise.  The documents of more common
    shingles are matched inside a task, which returns a tree of links instead of pairs.
    Those of a shingle beyond even that form one candidate group by linear links.
-3. Candidate groups are compared inside tasks with the same multi-match test and an exact
-   check of the whole sets.  Pairs that are connected already are skipped, so a group of n
-   documents yields at most n - 1 links.  Large groups are split into blocks.
+3. Candidate groups are compared with the same multi-match test and an exact check of the
+   whole sets: see :mod:`tickflow.llm.confirm`.
 
 Every link between different sets is kept as a path, so the components are exact.
 A document with fewer words than a shingle has one shingle of all its words; a null or
@@ -25,15 +24,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import connected_components
+from tickflow.llm.confirm import (Rule, confirmed_links, first_of_equals, linked_ids, lists_of, named_components,
+                                  prefix_length, set_marks)
 from tickflow.llm.texts import SPACED_LOWER, split_words, text_slices, unused_name
 from tickflow.session import new_work_dir, ship_package
 
@@ -45,19 +45,6 @@ FEW, MANY = 16, 4000
 MOST_MATCHES, COMPARISON = 4, 20.0
 #: Other documents that even a rare shingle is expected to meet.
 LEAST_MET = 0.15
-#: Shingles compared in one task.
-BLOCK_SHINGLES = 1_000_000
-
-
-class Rule(NamedTuple):
-    """Documents are similar if their sets of ``words``-word shingles overlap by ``percent`` of their union."""
-
-    words: int = 5
-    percent: int = 80
-
-    def similar(self, shared, a, b):
-        """Whether sets of sizes a and b with that many shared shingles are similar."""
-        return 100 * shared >= self.percent * (a + b - shared)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -89,11 +76,6 @@ def order_keys(sets: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.sort((kind << np.uint64(56) | sets & np.uint64((1 << 56) - 1)).view(np.int64))
 
 
-def prefix_length(n: int, percent: int, matches: int) -> int:
-    """Shingles among which a set of n shares ``matches`` with every similar set."""
-    return n + percent * -n // 100 + matches
-
-
 def choose_matches(keys: np.ndarray, percent: int, expected: np.ndarray) -> int:
     """The number of matches to ask for that makes the estimated cost of a document least.
 
@@ -106,50 +88,6 @@ def choose_matches(keys: np.ndarray, percent: int, expected: np.ndarray) -> int:
     return int(np.argmin([x + met[x - 1] * (1 + COMPARISON / (m + 1)) for m, x in enumerate(lengths)])) + 1
 
 
-def link_documents(keys: list[np.ndarray], matches: np.ndarray, side: np.ndarray,
-                   percent: int | None) -> list[tuple[int, int]]:
-    """Links that connect the documents as all similar pairs would.
-
-    With two sides, only pairs across them are compared.  Without ``percent``, ``keys``
-    are prefixes alone, and documents with enough matches are linked unchecked.
-    """
-    rule, n = Rule(percent=percent or 0), np.array([len(k) for k in keys])
-    bounds, number = np.concatenate([[0], np.cumsum(n)]), np.arange(len(keys))
-    codes = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    cut = np.array([prefix_length(int(x), percent, int(m)) for x, m in zip(n, matches)]) if percent else n
-    places = np.repeat(bounds[:-1] - (np.cumsum(cut) - cut), cut) + np.arange(cut.sum())
-    owners, codes_there = np.repeat(number, cut), codes[places]
-    order = np.argsort(codes_there, kind="stable")
-    owners, ends = owners[order], np.concatenate([[0], np.cumsum(np.bincount(codes_there, minlength=codes.max() + 1))])
-    group, mine, links, two = number.copy(), np.zeros(codes.max() + 1, bool), [], side.min() != side.max()
-    for i in number:
-        own = codes[bounds[i]:bounds[i + 1]]
-        met = [owners[ends[c]:ends[c + 1]] for c in own[:cut[i]].tolist() if ends[c + 1] - ends[c] > 1]
-        if not met:
-            continue
-        shared = np.bincount(np.concatenate(met), minlength=len(keys))
-        maybe = np.flatnonzero((shared >= np.minimum(matches, matches[i])) & (group != group[i]) & (number > i)
-                               & rule.similar(np.minimum(n, n[i]), n, n[i]))
-        if two:
-            maybe = maybe[side[maybe] != side[i]]
-        if not len(maybe):
-            continue
-        if percent is None:
-            links += [(int(i), j) for j in maybe[np.unique(group[maybe], return_index=True)[1]].tolist()]
-            group[np.isin(group, group[maybe])] = group[i]
-            continue
-        mine[own] = True
-        starts = np.cumsum(n[maybe]) - n[maybe]
-        places = np.repeat(bounds[maybe] - starts, n[maybe]) + np.arange(n[maybe].sum())
-        same = np.add.reduceat(mine[codes[places]], starts, dtype=np.int64)
-        mine[own] = False
-        for j in maybe[rule.similar(same, n[maybe], n[i])].tolist():
-            if group[j] != group[i]:
-                links.append((int(i), j))
-                group[group == group[j]] = group[i]
-    return links
-
-
 def _shingle_classes(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Frequency class of each hash bucket, and the documents that a shingle of each class meets.
 
@@ -191,10 +129,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
                 sets = list(shingle_sets(rows.column("text"), rule.words))
                 buckets, counts = np.unique(np.concatenate(sets) >> np.uint64(64 - BUCKET_BITS), return_counts=True)
                 total[buckets] += counts.astype(np.uint32)
-                marks = np.array([(s.sum(), (s * (s >> np.uint64(32) | np.uint64(1))).sum()) for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     *(pa.array(m.copy().view(np.int64)) for m in marks.T), pa.nulls(len(sets), pa.binary())], names)
+                    [rows.column("doc_id"), *set_marks(sets), pa.nulls(len(sets), pa.binary())], names)
         if total.any():
             yield pa.RecordBatch.from_arrays(
                 [*(pa.nulls(1, pa.int64()) for _ in range(4)), pa.array([total.tobytes()], pa.binary())], names)
@@ -205,7 +141,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
     classes, expected = _shingle_classes(summary)
     shared = spark.sparkContext.broadcast((classes, expected))
     rows = summary.where("counts is null").drop("counts")
-    same = rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
+    same = first_of_equals(rows)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, expected = shared.value
@@ -219,7 +155,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
                         matches.append(choose_matches(keys, rule.percent, expected))
                         heads.append(keys[:prefix_length(len(keys), rule.percent, matches[-1])])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(matches, pa.int32()), _lists(heads)], ["doc", "matches", "keys"])
+                    [pa.array(ids, pa.int64()), pa.array(matches, pa.int32()), lists_of(heads)], ["doc", "matches", "keys"])
 
     # postings of the documents that stand for their set, where a shingle has others
     docs.mapInArrow(prefixes, "doc long, matches int, keys array<long>").write.parquet(f"{root}/prefixes")
@@ -237,82 +173,39 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id"
                  F.count("*").alias("n"), F.min(F.least("a.matches", "b.matches")).alias("matches"))
              .where("n >= matches").select("doc", "other"))
     many = (postings.where(f"n > {FEW} AND n <= {MANY}").select("key", "doc").join(heads, "doc")
-            .groupBy("key").applyInArrow(_matched, "a long, b long").distinct())
+            .withColumnRenamed("doc", "doc_id").groupBy("key").applyInArrow(_matched, "a long, b long").distinct())
     groups = connected_components(
         pairs.union(many).union(postings.where(F.col("n") > MANY).select("doc", "least").distinct()))
 
-    links = _links(docs, groups, heads.select("doc", "matches"), rows, shared, rule)
-    links.write.parquet(f"{root}/links")
-    found = connected_components(spark.read.schema("a long, b long").parquet(f"{root}/links"))
-    named = (same.join(found, same["first"] == found["node"], "left")
-             .select("set_a", "set_b", F.coalesce("component", "first").alias("linked")))
-    return (rows.join(named, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("linked", "doc_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+    members = (groups.withColumnRenamed("node", "doc_id")
+               .join(rows.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
+               .join(heads.groupBy(F.col("doc").alias("doc_id")).agg(F.min("matches").alias("matches")), "doc_id"))
+    return named_components(rows, confirmed_links(
+        docs, members, rule, lambda texts: [order_keys(s, shared.value[0]) for s in shingle_sets(texts, rule.words)]))
 
 
 def _matched(table: pa.Table) -> pa.Table:
     """Links between the documents of one shingle whose prefixes match often enough."""
-    return _linked(table["doc"].to_numpy(), table, np.zeros(len(table), int), None)
-
-
-def _linked(ids: np.ndarray, table: pa.Table, side: np.ndarray, percent: int | None) -> pa.Table:
-    lists = table["keys"].combine_chunks()
-    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-    found = link_documents([values[a:b] for a, b in zip(ends, ends[1:])], table["matches"].to_numpy(), side, percent)
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+    return linked_ids(table, np.zeros(len(table), int), None)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    bounds = np.concatenate([[0], np.cumsum([len(a) for a in arrays], dtype=np.int64)])
-    return pa.ListArray.from_arrays(
-        pa.array(bounds, pa.int32()), pa.array(np.concatenate(arrays) if arrays else np.zeros(0, np.int64)))
-
-
-def _links(docs: DataFrame, groups: DataFrame, matches: DataFrame, rows: DataFrame, shared, rule: Rule) -> DataFrame:
-    """Compare the documents of each candidate group; returns links (a, b).
+def drop_near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``docs`` for each component: that with the smallest id.
 
-    Small groups are compared many at a time.  A group with more than
-    ``BLOCK_SHINGLES`` is dealt into blocks, and each pair of blocks is a task of its own.
-    Candidates meet their texts by a shuffle, one row each, and are dealt to tasks after it.
+    Rows without an id go by a hash of their text instead.  Of rows that share the
+    smallest id, one with the smallest hash of all its columns stays.
     """
-    members = groups.withColumnRenamed("node", "doc_id").join(
-        rows.select("doc_id", "n_shingles").distinct(), "doc_id")
-    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
-    together = max(1, int((sizes.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES) * 2)
-    sizes = sizes.select("component", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), "blocks")
-    large = F.col("blocks") > 1
-    members = (members.join(sizes, "component").join(matches.withColumnRenamed("doc", "doc_id").distinct(), "doc_id")
-               .select("doc_id", "matches", block.alias("block"), "blocks",
-                       F.when(large, F.col("component")).otherwise(-1).alias("part"),
-                       F.when(~large, F.pmod(F.xxhash64("component"), F.lit(together))).alias("shared_task")).distinct())
-    names = ["doc_id", "matches", "block", "blocks", "part", "shared_task"]
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                sets = [order_keys(s, shared.value[0]) for s in shingle_sets(part.column("text"), rule.words)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in names), _lists(sets)], [*names, "keys"])
-
-    def link(table: pa.Table) -> pa.Table:
-        side = table["block"].to_numpy() * (table["part"][0].as_py() >= 0)
-        return _linked(table["doc_id"].to_numpy(), table, side, rule.percent)
-
-    schema = "doc_id long, matches int, block long, blocks long, part long, shared_task long, keys array<long>"
-    return (docs.join(members.hint("merge"), "doc_id").select(*names, "text").mapInArrow(keys, schema)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("doc_id", "matches", "block", "part", F.coalesce("shared_task", F.least("block", "other")).alias("low"),
-                    F.greatest("block", "other").alias("high"), "keys")
-            .groupBy("part", "low", "high").applyInArrow(link, "a long, b long"))
-
-
-def drop_near_duplicates(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their component; rows without an id stay."""
-    gone = near_duplicates(docs, rule, doc_id, text).where("doc_id != component_id").select("doc_id").distinct()
-    name = unused_name(docs, "gone")
-    gone = gone.withColumnRenamed("doc_id", name)
-    return docs.join(gone, F.col(f"`{doc_id}`") == F.col(name), "left_anti")
+    name, turn = unused_name(docs, "known_as"), unused_name(docs, "turn")
+    kept = docs.columns
+    mark = F.shiftrightunsigned(F.xxhash64(f"`{text}`"), 2).bitwiseOR(F.lit(1 << 62))  # above all ids in use
+    known = F.coalesce(F.col(f"`{doc_id}`").cast("long"), mark)
+    named = docs.withColumn(name, known)
+    found = near_duplicates(named, rule, name, text)
+    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias(name)).distinct()
+    repeated = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias(name)).count().where("count > 1").drop("count")
+    named = named.join(gone, name, "left_anti")
+    if repeated.isEmpty():
+        return named.select(*(f"`{c}`" for c in kept))
+    first = Window.partitionBy(name).orderBy(F.xxhash64(*(f"`{c}`" for c in kept)))
+    one = named.join(repeated, name, "left_semi").withColumn(turn, F.row_number().over(first)).where(F.col(turn) == 1)
+    return named.join(repeated, name, "left_anti").union(one.drop(turn)).select(*(f"`{c}`" for c in kept))

@@ -22,6 +22,9 @@ from tickflow.llm.texts import SPACED, flat_bytes, segment_sums, split_words, un
 MEASURES = T.StructType([T.StructField(name, T.LongType()) for name in (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat")])
 
+#: Bytes of text sorted together; the suffixes and their ranks take some fifty times as much.
+SORTED_BYTES = 2 << 20
+
 _SYMBOL, _BLANK, _INNER = 1, 2, 4
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[list(b"#*$%&|<>")] = _SYMBOL
@@ -115,7 +118,7 @@ def measure_texts(texts: pa.Array, least: int) -> list[np.ndarray]:
 
 def with_repetition(docs: DataFrame, least: int = 10, into: str = "repetition", text: str = "text") -> DataFrame:
     """Append a struct of each text's ``MEASURES``; passages count as covering from ``least`` words."""
-    return with_text_result(docs, lambda texts: measure_texts(texts, least), MEASURES, into, text)
+    return with_text_result(docs, lambda texts: measure_texts(texts, least), MEASURES, into, text, SORTED_BYTES)
 
 
 def base_failed(measures: Column, least_words: int = 50, repeat_percent: int = 50) -> Column:

@@ -3,7 +3,8 @@
 Operators that read whole texts run as ``mapInArrow`` tasks: Spark deals out
 and streams the rows, and each task works on one slice of a few megabytes of
 text at a time with array operations, so a task's memory does not depend on the
-size of its partition.  Only a single longer text makes a larger slice.
+size of its partition.  Only a single longer text makes a larger slice.  Spark keeps
+its Python workers for later tasks, and with them what their largest slice took.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from tickflow.session import ship_package
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 # byte tables: white space between words becomes a space; A-Z are lowered on request
 _SPACES = bytes(range(0x09, 0x0E)) + b" "

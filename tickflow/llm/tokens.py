@@ -21,8 +21,10 @@ import regex
 
 from tickflow.llm.texts import flat_bytes
 
-#: Entries a table remembers; older ones are computed again, which changes no result.
-REMEMBERED = 600_000
+#: Bytes that a table of known pieces may take; older ones are computed again, which changes no result.
+REMEMBERED_BYTES = 48 << 20
+#: What an entry takes in a table besides the characters of its piece.
+ENTRY_BYTES = 170
 
 # kinds of bytes: white space, ASCII letters and digits, other ASCII characters
 _WHITE, _ALNUM, _MARK = 1, 2, 3
@@ -53,9 +55,9 @@ class Remembered:
     """Values computed for keys; those not asked for lately are forgotten."""
 
     def __init__(self, compute: Callable):
-        self.compute, self.fresh, self.old = compute, {}, {}
+        self.compute, self.fresh, self.old, self.size = compute, {}, {}, 0
 
-    def look_up(self, keys: list) -> list:
+    def look_up(self, keys: list[bytes]) -> list:
         """The value of each key."""
         values = list(map(self.fresh.get, keys))
         for i, value in enumerate(values):
@@ -63,8 +65,9 @@ class Remembered:
                 key = keys[i]
                 value = self.old.get(key)
                 values[i] = self.fresh[key] = self.compute(key) if value is None else value
-        if len(self.fresh) * 2 >= REMEMBERED:
-            self.old, self.fresh = self.fresh, {}
+                self.size += 3 * len(key) + ENTRY_BYTES
+                if self.size * 2 >= REMEMBERED_BYTES:
+                    self.old, self.fresh, self.size = self.fresh, {}, 0
         return values
 
 

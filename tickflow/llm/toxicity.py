@@ -6,15 +6,17 @@ categories are further inputs of the later models.  In training these inputs are
 out-of-fold predictions, so that a later model meets them as inexact as they will
 be on new documents.
 
-The models are fitted on a sample of at most ``max_rows`` labelled documents, which
-bounds what the driver receives; scoring runs over all documents on the cluster.
+The models are fitted on a sample of at most ``max_rows`` labelled documents.  Their
+features are counted on the cluster, and the driver receives only those that tell the
+classes apart; scoring runs over all documents on the cluster.  Without any labelled
+document nothing is known to be toxic, and all probabilities are next to 0.
 Null and empty texts have no words and score by the models' intercepts, except that
 :func:`is_toxic` never calls a text without words toxic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.llm.texts import ALNUM_LOWER, split_words, unused_name, with_text_result
+from tickflow.session import new_work_dir
 
 FEATURE_BITS = 18
+#: Features of each category that the driver may choose from.
+CANDIDATES = 1600
 #: Lengths in bytes of the word beginnings that count as features beside the word itself.
 BEGINNINGS = (5, 6, 7, 8)
 
@@ -82,16 +87,21 @@ def text_features(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(fields, ["f", "v"]))
 
 
+def telling(with_it: np.ndarray, among: np.ndarray, share: float) -> np.ndarray:
+    """How far features set a class apart that has a ``share`` of all texts.
+
+    ``with_it`` counts the texts with each feature, ``among`` those of the class.
+    """
+    return np.abs(among - share * with_it) / np.sqrt(share * with_it + 1)
+
+
 def fit_model(examples: Examples, chained: np.ndarray, y: np.ndarray, train: np.ndarray,
               features: int = 400, penalty: float = 0.3) -> LinearModel:
     """Fit a ridge logistic model on the rows ``train`` over the features that tell the classes apart best."""
     n = 1 << FEATURE_BITS
     use = train[examples.row]
-    positive = y[examples.row] & use
-    with_it, among = (np.bincount(examples.feature[m], minlength=n) for m in (use, positive))
-    share = y[train].mean()
-    apart = np.abs(among - share * with_it) / np.sqrt(share * with_it + 1)
-    chosen = np.argsort(-apart, kind="stable")[:features]
+    with_it, among = (np.bincount(examples.feature[m], minlength=n) for m in (use, y[examples.row] & use))
+    chosen = np.argsort(-telling(with_it, among, y[train].mean()), kind="stable")[:features]
     place = np.full(n, -1, np.int16)
     place[chosen] = np.arange(features)
     column = place[examples.feature]
@@ -150,17 +160,39 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], m
         docs.select(doc_id, text).join(F.broadcast(sample), doc_id), lambda texts: [text_features(texts)],
         T.StructType([T.StructField("list", T.ArrayType(T.StructType([
             T.StructField("f", T.IntegerType()), T.StructField("v", T.FloatType())])))]), "features", text)
-    got = rows.select("draw", *categories, "features.list").toArrow()
-    if not len(got):
-        raise ValueError("no labelled documents to learn from")
-    place = np.argsort(np.argsort(got["draw"].to_numpy(), kind="stable"), kind="stable").astype(np.int32)
+    path = new_work_dir(docs.sparkSession, "toxicity-sample")
+    rows = rows.select("draw", *categories, "features.list")
+    rows.write.parquet(path)
+    rows = docs.sparkSession.read.schema(rows.schema).parquet(path)
+    size, *positive = rows.agg(F.count("*"), *(F.count_if(F.col(c)) for c in categories)).first()
+    if not size:
+        never = np.zeros(1 << FEATURE_BITS, np.float32)
+        return [LinearModel(never, np.zeros(k), -np.inf) for k in range(len(categories))]
+    counts = (rows.select(*categories, F.explode("list.f").alias("f")).groupBy("f")
+              .agg(F.count("*").alias("n"), *(F.count_if(F.col(c)).alias(f"n{k}") for k, c in enumerate(categories)))
+              .where("n > 2").toArrow())  # rarer ones tell nothing apart
+    useful = np.zeros(1 << FEATURE_BITS, bool)
+    for k, n in enumerate(positive):
+        apart = telling(counts["n"].to_numpy(), counts[f"n{k}"].to_numpy(), n / size)
+        useful[counts["f"].to_numpy()[np.argsort(-apart, kind="stable")[:CANDIDATES]]] = True
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("list")
+            entries, row = lists.flatten(), np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+            kept = useful[entries.field("f").to_numpy()]
+            bounds = np.searchsorted(row[kept], np.arange(len(batch) + 1))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), entries.filter(pa.array(kept)))
+            yield batch.set_column(batch.schema.get_field_index("list"), "list", lists)
+
+    got = rows.mapInArrow(narrow, rows.schema).toArrow()
+    place = np.argsort(np.lexsort([got["draw"].to_numpy()])).astype(np.int32)
     lists = got["list"].chunks
     row = np.repeat(place, np.concatenate([c.value_lengths().to_numpy() for c in lists]))
     feature, value = (np.concatenate([c.flatten().field(i).to_numpy() for c in lists]) for i in (0, 1))
-    common = np.bincount(feature, minlength=1 << FEATURE_BITS)[feature] > 2  # rarer ones tell nothing apart
     y = np.empty((len(got), len(categories)), bool)
     y[place] = np.column_stack([got[c].to_numpy() for c in categories])
-    return fit_chain(Examples(row[common], feature[common], value[common], len(got)), y)
+    return fit_chain(Examples(row, feature, value, len(got)), y)
 
 
 def with_toxicity(docs: DataFrame, chain: list[LinearModel], categories: Sequence[str],
