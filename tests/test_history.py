@@ -6,8 +6,10 @@ import pytest
 from helpers import assert_same
 
 from tickflow.operators import bars, books, cdc, payloads, tickers
-from tickflow.plans import candles, changes
+from tickflow.plans import candles, changes, loads
 from tickflow.schemas import BOOK_ROWS, CANDLE_ROWS, PAIR_ROWS
+from tickflow.session import new_work_dir
+from tickflow.sinks.raw import store_append, store_read
 
 
 def _rows(spark, schema, rows):
@@ -60,7 +62,7 @@ def test_capture_audit_finds_a_lost_and_a_changed_row(spark, small):
         (0, True, 1, False), (1, True, 1, True), (2, True, 2, False), (3, True, 0, False), (9, False, 1, False)]
 
 
-def test_capture_audit_reports_runs_without_any_message(spark, small):
+def test_capture_audit_finds_but_does_not_report_runs_without_any_message(spark, small):
     schemas = spark.read.parquet(f"{small}/schema_versions.parquet")
     rows = [dict(symbol="A", lastUpdateId=i, bids="{}", asks="{}", run_id=i, seq=i * changes.SEQ_RUN_FACTOR) for i in range(6, 10)]
     candle = dict(symbol="A", open_time=0, run_id=7, seq=7 * changes.SEQ_RUN_FACTOR)
@@ -69,6 +71,21 @@ def test_capture_audit_reports_runs_without_any_message(spark, small):
     got = changes.audit_rows(cdc.decode_frames(messages, schemas), _rows(spark, BOOK_ROWS, rows), changes.BOOK_TOPIC)
     # run 6 is older than the log, which starts with a candle of run 7
     assert sorted((r["run_id"], r["stored"], r["messages"]) for r in got.collect()) == [(7, True, 0), (8, True, 1), (9, True, 0)]
+    assert [tuple(r) for r in changes.audit_report(got).collect()] == [(8, 1, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("format", ["csv", "json", "orc"])
+def test_stores_keep_text_exactly(spark, odd, format):
+    texts = [" lead", "trail ", "", None, "tab\t", 'say "hi"', "back\\slash", "two\nlines", "comma, and 'quote'", "0.10000000"]
+    schema = "symbol string, price string, run_id bigint, seq bigint"
+    rows = spark.createDataFrame([(t, t, 1, i) for i, t in enumerate(texts)], schema)
+    options = {"path": new_work_dir(spark, "store")}
+    for _ in range(2):
+        store_append(rows, "tickers", format, options)
+    got = [tuple(r) for r in store_read(spark, "tickers", rows.schema, format, options).collect()]
+    assert sorted(got, key=repr) == sorted([tuple(r) for r in rows.collect()] * 2, key=repr)
+    whole = {f: loads.raw_store_append(spark, odd, f) for f in ("parquet", format)}
+    assert whole["parquet"].exceptAll(whole[format]).count() == whole[format].exceptAll(whole["parquet"]).count() == 0
 
 
 def test_text_is_read_exactly_as_written(spark):

@@ -92,6 +92,27 @@ def stats_aggregates(dtype: str = "decimal") -> list[Column]:
     raise ValueError(f"unknown dtype {dtype!r}")
 
 
+# What the aggregates of exact measures return.
+PARTS_DDL = ("_sum_price decimal(38,8), _n_price long, _sum_units decimal(38,0), _sum_squares decimal(38,0), "
+             "_n_squares long, _sum_volume decimal(38,8), _stddev double, _max_high decimal(28,8), _min_low decimal(28,8)")
+
+
+def merge_parts() -> list[Column]:
+    """Combine rows of :func:`stats_aggregates` over separate rows of one window into one such row."""
+    n, mean = F.col("_n_price"), F.try_divide(F.col("_sum_price").cast("double"), F.col("_n_price"))
+    apart = F.sum(F.coalesce(F.col("_stddev") ** 2, F.lit(0.0)) * (n - 1) + n * mean ** 2)
+    total = F.sum("_n_price")
+    whole = F.try_divide(F.sum("_sum_price").cast("double"), total)
+    # a part with prices but no sum had too many digits, and so has the whole
+    exact = lambda name: F.when(F.count_if((n > 0) & F.col(name).isNull()) == 0, F.try_sum(name)).alias(name)
+    return [
+        F.sum("_sum_price").alias("_sum_price"), total.alias("_n_price"), exact("_sum_units"), exact("_sum_squares"),
+        F.sum("_n_squares").alias("_n_squares"), F.sum("_sum_volume").alias("_sum_volume"),
+        F.when(total > 1, F.sqrt(F.greatest(apart - total * whole ** 2, F.lit(0.0)) / (total - 1))).alias("_stddev"),
+        F.max("_max_high").alias("_max_high"), F.min("_min_low").alias("_min_low"),
+    ]
+
+
 def finish_stats(dtype: str = "decimal") -> list[Column]:
     """Final measure columns from the columns of :func:`stats_aggregates`.
 

@@ -178,10 +178,20 @@ def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str) -> DataFrame:
                                   (F.col("stored") > 0).alias("stored"), "messages", "differs")
 
 
+def audit_report(rows: DataFrame) -> DataFrame:
+    """Counts per run of the result of :func:`audit_rows`, for runs with a message on the topic."""
+    return rows.groupBy("run_id").agg(
+        F.count_if("stored").alias("raw_rows"), F.count_if(F.expr("stored AND messages = 0")).alias("missing"),
+        F.count_if("differs").alias("differing"), F.count_if(F.expr("stored AND messages > 1")).alias("repeated"),
+        F.count_if(~F.col("stored")).alias("extra"), F.sum("messages").alias("_messages"),
+    ).filter("_messages > 0").drop("_messages")
+
+
 def capture_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per load run, the raw candle and book rows that the change log lacks or holds differently.
 
-    The missing rows are written as tables of their own, ready to be published again.
+    The missing rows are written as tables of their own, ready to be published again.  These
+    tables also hold the runs of which the log has no message at all; the report doesn't list them.
     """
     work = new_work_dir(spark, "capture-audit")
     decoded = ops.decode_frames(read_table(spark, base, "market_messages"), _schemas(spark, base))
@@ -194,10 +204,7 @@ def capture_audit(spark: SparkSession, base: str) -> DataFrame:
         rows = spark.read.parquet(f"{work}/{table}")
         lost = rows.filter("stored AND messages = 0")
         raw.distinct().join(lost, ["run_id", "seq"], "left_semi").write.parquet(f"{work}/missing/{table}")
-        report = rows.groupBy("run_id").agg(
-            F.count_if("stored").alias("raw_rows"), F.count_if(F.expr("stored AND messages = 0")).alias("missing"),
-            F.count_if("differs").alias("differing"), F.count_if(F.expr("stored AND messages > 1")).alias("repeated"),
-            F.count_if(~F.col("stored")).alias("extra")).select(F.lit(table).alias("table_name"), "*")
+        report = audit_report(rows).select(F.lit(table).alias("table_name"), "*")
         out = report if out is None else out.unionByName(report)
     return out
 

@@ -22,6 +22,8 @@ from tickflow.session import new_work_dir
 from tickflow.sinks.fs import path_exists
 from tickflow.sinks.raw import FILES_PER_RUN, store_append, store_read
 from tickflow.sources import read_table
+from tickflow.sources.archive import read_archive, write_archive
+from tickflow.sources.rest import Archive, poll
 
 # Raw table written for each payload table name, with its row schema.
 LOAD_TABLES = {
@@ -49,18 +51,19 @@ def loadable_runs(payloads: DataFrame) -> DataFrame:
     return ok.filter("ok").select("run_id").join(bad, "run_id", "left_anti")
 
 
-def with_offsets(responses: DataFrame) -> DataFrame:
-    """Add ``offset``: the rows that the run's earlier responses of the same endpoint give.
+def row_offsets(responses: DataFrame) -> DataFrame:
+    """For each response its ``offset``: the rows that the run's earlier ones of the same endpoint give.
 
-    Entries are counted in the bodies' text, so the window sorts responses, not rows.
+    Entries are counted in the bodies' text, and only the counts are sorted, not the bodies.
     """
     body, endpoint = F.col("body"), F.col("endpoint")
     rows = (F.when(endpoint == "trading_pairs", F.json_array_length(F.get_json_object(body, "$.symbols")))
             .when(endpoint == "order_book", (F.size(F.json_object_keys(body)) > 0).cast("int"))
             .otherwise(F.json_array_length(body)))
     before = Window.partitionBy("run_id", "endpoint").orderBy(
-        F.col("fetched_at").asc(), F.col("symbol").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    return responses.withColumn("offset", F.coalesce(F.sum(F.coalesce(rows, F.lit(0))).over(before), F.lit(0)))
+        F.col("fetched_at").asc(), F.col("symbol").asc_nulls_first(), "response").rowsBetween(Window.unboundedPreceding, -1)
+    counted = responses.select("run_id", "endpoint", "fetched_at", "symbol", "response", F.coalesce(rows, F.lit(0)).alias("rows"))
+    return counted.select("run_id", "response", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
 
 
 def _shape(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -123,8 +126,10 @@ def load_runs(spark: SparkSession, payloads: DataFrame, target: str) -> DataFram
     loadable_runs(payloads).write.parquet(f"{work}/runs")
     runs = spark.read.schema("run_id bigint").parquet(f"{work}/runs")
     kept = accepted(payloads).join(runs, "run_id", "left_semi").dropDuplicates()
-    with_offsets(kept).write.parquet(f"{work}/responses")
+    kept.withColumn("response", F.xxhash64(*kept.columns)).write.parquet(f"{work}/responses")
     responses = spark.read.parquet(f"{work}/responses")
+    row_offsets(responses).write.parquet(f"{work}/offsets")
+    responses = responses.join(spark.read.parquet(f"{work}/offsets"), ["run_id", "response"]).drop("response")
     load = time.time_ns()
     for name, rows in normalized_tables(responses).items():
         salt = F.pmod(F.xxhash64("seq"), F.lit(FILES_PER_RUN))
@@ -158,6 +163,36 @@ def daily_batch_load(spark: SparkSession, base: str) -> DataFrame:
     return load_runs(spark, read_table(spark, base, "api_payloads"), new_work_dir(spark, "raw-load"))
 
 
+def poll_and_load(spark: SparkSession, base: str, transport=None, runs: DataFrame | None = None, root: str | None = None,
+                  tasks: int = 4, rate_per_second: float | None = None) -> DataFrame:
+    """The daily task: poll the exchange, archive the responses, load complete polls into the raw tables.
+
+    By default every run of the response archive under ``base`` is polled again, and the
+    archive answers.  Live, pass :func:`tickflow.sources.rest.http_transport`, the new ``runs``
+    (``run_id``), the rate, and a ``root`` that stays: responses go to its ``archive``, rows to its ``raw``
+    tables.  A failed poll is archived but loads nothing, and a run that is loaded again
+    replaces its rows.  One row per run: requests made, the failed one, and rows loaded per table.
+    """
+    root = root or new_work_dir(spark, "daily")
+    if transport is None:
+        payloads = read_table(spark, base, "api_payloads")
+        transport, runs = Archive(payloads), payloads.select("run_id") if runs is None else runs
+    polled = poll(runs, transport, new_work_dir(spark, "poll"), tasks=tasks, rate_per_second=rate_per_second, on_error="record")
+    write_archive(polled, f"{root}/archive")
+    failure = F.max(F.when(F.col("failed"), F.struct("endpoint", "symbol", "http_status")))
+    report = polled.groupBy("run_id").agg(F.count("*").alias("requests"), failure.alias("failure"))
+    complete = report.filter("failure IS NULL").select("run_id")
+    # a symbol that is listed twice is asked for twice, but loaded once
+    first = Window.partitionBy("run_id", "endpoint", "symbol").orderBy("fetched_at", F.xxhash64("body"))
+    responses = (read_archive(spark, f"{root}/archive").join(complete, "run_id", "left_semi")
+                 .withColumn("n", F.row_number().over(first)).filter("n = 1").drop("n"))
+    loaded = load_runs(spark, responses, f"{root}/raw").groupBy("run_id").agg(
+        *(F.sum(F.when(F.col("table_name") == name, F.col("rows"))).alias(name) for name in LOAD_TABLES))
+    return report.join(loaded, "run_id", "left").select(
+        "run_id", "requests", F.col("failure.endpoint").alias("failed_endpoint"), F.col("failure.symbol").alias("failed_symbol"),
+        F.col("failure.http_status").alias("http_status"), *(F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in LOAD_TABLES))
+
+
 # Raw table read for each table of a store, and the column that stands for its contents.
 STORE_TABLES = {
     "tickers": ("ticker_rows", "price"),

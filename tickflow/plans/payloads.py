@@ -168,9 +168,8 @@ def rest_fetch(spark: SparkSession, base: str) -> DataFrame:
     stops at its first failed request, which is kept.
     """
     from tickflow.session import new_work_dir
-    from tickflow.sources.rest import ArchiveTransport, poll
-    from tickflow.sources.tables import table_path
+    from tickflow.sources.rest import PAYLOAD_COLUMNS, Archive, poll
 
-    runs = _payloads(spark, base).select("run_id").distinct()
-    return poll(runs, ArchiveTransport(table_path(base, "api_payloads")), new_work_dir(spark, "poll"),
-                tasks=8, rate_per_second=2000, on_error="record")
+    payloads = _payloads(spark, base)
+    return poll(payloads.select("run_id"), Archive(payloads), new_work_dir(spark, "poll"),
+                tasks=8, rate_per_second=None, on_error="record").select(*PAYLOAD_COLUMNS)

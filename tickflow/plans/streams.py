@@ -406,8 +406,8 @@ def stream_candle_stats(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(stats.schema).parquet(f"{work}/out")
 
 
-def late_rows(log: DataFrame, window: str = CANDLE_WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Rows of a candle replay log that the watermark drops as late.
+def late_candles(log: DataFrame, window: str = CANDLE_WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Whole rows of a candle replay log that the watermark drops as late.
 
     The watermark after batch ``j`` is the highest ``open_time`` of valid
     rows in batches ``0..j`` minus ``delay``; a row of batch ``k`` is late when
@@ -422,9 +422,13 @@ def late_rows(log: DataFrame, window: str = CANDLE_WINDOW, delay: str = WATERMAR
         (F.col("batch") + 2).alias("batch"), (F.col("_upto") - duration_ms(delay)).alias("_mark")
     )
     window_end = window_start_ms("open_time", size) + size
-    return kept.join(marks, "batch").filter(window_end <= F.col("_mark")).select(
-        F.col("batch").cast("long").alias("batch"), "run_id", "seq", "symbol", "open_time"
-    )
+    return kept.join(marks, "batch").filter(window_end <= F.col("_mark")).drop("_mark")
+
+
+def late_rows(log: DataFrame, window: str = CANDLE_WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Batch and identity of each row that :func:`late_candles` finds."""
+    return late_candles(log, window, delay).select(
+        F.col("batch").cast("long").alias("batch"), "run_id", "seq", "symbol", "open_time")
 
 
 def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
@@ -472,7 +476,7 @@ def stream_paced(spark: SparkSession, base: str) -> DataFrame:
 
 # DuckDB reference SQL: the stream outcome follows from the batch of each row
 # (its position in seq order divided by 5,000) and the watermark rule.
-_FLAGGED = """
+FLAGGED_CANDLES = """
 r AS (SELECT *, (row_number() OVER (ORDER BY seq) - 1) // 5000 AS batch FROM candle_rows),
 pb AS (SELECT batch, max(CASE WHEN symbol IS NOT NULL AND trim(symbol) <> '' THEN open_time END) AS m
        FROM r GROUP BY batch),
@@ -485,7 +489,7 @@ flagged AS (
 """
 
 STREAM_LATE_DATA_SQL = f"""
-WITH {_FLAGGED}
+WITH {FLAGGED_CANDLES}
 SELECT CAST(batch AS BIGINT) AS batch, run_id, seq, symbol, open_time FROM flagged WHERE late
 """
 
@@ -494,7 +498,7 @@ def _closed_windows_sql(with_end: bool) -> str:
     end = ", window_start + INTERVAL 1 MINUTE AS window_end" if with_end else ""
     stats = stats_sql("(SELECT * FROM flagged WHERE NOT late)", 60_000)
     return f"""
-WITH {_FLAGGED}
+WITH {FLAGGED_CANDLES}
 SELECT symbol, window_start{end}, avg_minute_price, total_volume_min, price_stddev, max_spread
 FROM ({stats}) AS s
 WHERE epoch_ms(s.window_start) + 60000 <= (SELECT max(open_time) FROM flagged) - 120000

@@ -16,6 +16,12 @@ from pyspark.sql import types as T
 FILES_PER_RUN = 4
 
 
+# Options that make a text format keep spaces, quotes, line ends and empty text as they are.
+# A lone control character stands for null, which is otherwise read like empty text.
+EXACT_TEXT = {"csv": {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
+                      "multiLine": "true", "nullValue": "\x01"}}
+
+
 def raw_append(df: DataFrame, path: str, partition_by: str = "run_id", files_per_run: int = FILES_PER_RUN) -> None:
     """Write ``df`` into the run-partitioned table at ``path``, replacing its runs.
 
@@ -41,18 +47,18 @@ def store_append(df: DataFrame, name: str, format: str, options: dict[str, str],
     option that names the table: ``dbtable`` for a relational database, ``path`` for
     files, where ``options["path"]`` is the folder that holds the tables.
     """
-    df.write.format(format).options(**_located(name, options, table_option)).mode("append").save()
+    df.write.format(format).options(**_located(name, format, options, table_option)).mode("append").save()
 
 
 def store_read(spark: SparkSession, name: str, schema: T.StructType, format: str, options: dict[str, str],
                table_option: str = "path") -> DataFrame:
     """Read table ``name`` of a store back with the types of ``schema``."""
-    reader = spark.read.format(format).options(**_located(name, options, table_option))
+    reader = spark.read.format(format).options(**_located(name, format, options, table_option))
     if table_option == "path":
         reader = reader.schema(schema)
     return reader.load().select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
-def _located(name: str, options: dict[str, str], table_option: str) -> dict[str, str]:
+def _located(name: str, format: str, options: dict[str, str], table_option: str) -> dict[str, str]:
     folder = f"{options['path'].rstrip('/')}/" if table_option == "path" else ""
-    return options | {table_option: folder + name}
+    return EXACT_TEXT.get(format.lower(), {}) | options | {table_option: folder + name}
