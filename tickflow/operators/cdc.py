@@ -306,6 +306,18 @@ def snapshot_envelopes(rows: DataFrame, table: str, fields: Sequence[str], schem
     return change_envelopes(rows, table, fields, "r", schema, prefix, db)
 
 
+def source_map(table: str, snapshot: Column, seq: Column, schema: str = "public", prefix: str = "mktfeed",
+               db: str = "marketdb") -> Column:
+    """Where a change comes from: the table, and the row's position in its log."""
+    return F.create_map(
+        F.lit("version"), F.lit("tickflow"), F.lit("connector"), F.lit("postgresql"),
+        F.lit("name"), F.lit(prefix), F.lit("ts_ms"), F.lit("0"),
+        F.lit("snapshot"), snapshot.cast("string"),
+        F.lit("db"), F.lit(db), F.lit("schema"), F.lit(schema), F.lit("table"), F.lit(table),
+        F.lit("lsn"), seq.cast("string"),
+    )
+
+
 def change_envelopes(rows: DataFrame, table: str, fields: Sequence[str], op: str, schema: str = "public",
                      prefix: str = "mktfeed", db: str = "marketdb") -> DataFrame:
     """Change envelopes with operation ``op`` for rows of a raw table (batch or stream).
@@ -318,13 +330,7 @@ def change_envelopes(rows: DataFrame, table: str, fields: Sequence[str], op: str
         F.array(*[F.lit(f) for f in fields]),
         F.array(*[F.col(f).cast("string") for f in fields]),
     )
-    source = F.create_map(
-        F.lit("version"), F.lit("tickflow"), F.lit("connector"), F.lit("postgresql"),
-        F.lit("name"), F.lit(prefix), F.lit("ts_ms"), F.lit("0"),
-        F.lit("snapshot"), F.lit("true" if op == "r" else "false"),
-        F.lit("db"), F.lit(db), F.lit("schema"), F.lit(schema), F.lit("table"), F.lit(table),
-        F.lit("lsn"), F.col("seq").cast("string"),
-    )
+    source = source_map(table, F.lit(op == "r"), F.col("seq"), schema, prefix, db)
     return rows.select(
         F.lit(None).cast("map<string,string>").alias("before"),
         text_map.alias("after"),

@@ -68,7 +68,7 @@ class ProgressLog(StreamingQueryListener):
         p = event.progress
         self.rows.setdefault(str(p.id), []).append((
             p.batchId, p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators),
-            sum(s.numRowsTotal for s in p.stateOperators)))
+            sum(s.numRowsTotal for s in p.stateOperators), [s.customMetrics for s in p.stateOperators]))
 
     def onQueryIdle(self, event) -> None:
         pass
@@ -77,20 +77,21 @@ class ProgressLog(StreamingQueryListener):
         self._end(event.id).set()
 
 
-def drain(spark: SparkSession, start: Callable[[], StreamingQuery]) -> DataFrame:
+def drain(spark: SparkSession, start: Callable[[], StreamingQuery], **metrics: str) -> DataFrame:
     """Run the query that ``start`` starts to its end and report every micro-batch.
 
-    Columns: batch id, input rows, rows dropped as late and rows held as state.
+    Columns: batch id, input rows, rows dropped as late and rows held as state, and one
+    for each further metric of the state that ``metrics`` names.
     """
     log = ProgressLog()
     spark.streams.addListener(log)
     try:
         query = start()
         await_all([query])
-        if not log._end(query.id).wait(60):
-            raise TimeoutError("the stream's last progress report did not arrive")
+        log._end(query.id).wait()
     finally:
         spark.streams.removeListener(log)
     return spark.createDataFrame(
-        log.rows.get(str(query.id), []),
-        "batch long, input_rows long, rows_dropped_by_watermark long, state_rows long")
+        [(*row, *(sum(m.get(name, 0) for m in custom) for name in metrics.values()))
+         for *row, custom in log.rows.get(str(query.id), [])],
+        ", ".join(["batch long, input_rows long, rows_dropped_by_watermark long, state_rows long", *(f"{c} long" for c in metrics)]))
