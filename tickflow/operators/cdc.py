@@ -3,8 +3,8 @@
 A change message's ``value`` is a frame: a zero byte, the writer schema's id
 as a big-endian 32-bit integer, then the Avro binary body of a change envelope
 ``{before, after, source, op, ts_ms, transaction}``.  Frames are split with
-Spark SQL expressions; bodies are decoded and encoded by the small Avro codec
-in :mod:`tickflow.functions.avro`, run batch-wise in ``mapInArrow`` so the
+Spark SQL expressions; bodies are decoded and encoded column by column in
+``mapInArrow`` tasks (:mod:`tickflow.functions.avro_columns`), so the
 work stays spread over the executors.  Each message is decoded with the schema
 of its *own* id (history written before a schema change stays readable).
 
@@ -14,21 +14,18 @@ Decoded envelopes expose the row images and the source block as text maps,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import is_valid_symbol
-from tickflow.functions.avro import (
-    AvroDecodeError,
-    AvroSchemaError,
-    Codec,
-    check_envelope,
-    envelope_to_text,
-    frame,
-)
+from tickflow.functions.avro import ENVELOPE_FIELDS, AvroSchemaError, Codec, check_envelope
+from tickflow.functions.avro_columns import decode_envelopes
+from tickflow.functions.avro_columns import encode_envelopes as encode_columns
 from tickflow.operators.latest import latest_by_key
 from tickflow.session import ship_package
 
@@ -103,10 +100,6 @@ def frame_unwrap(messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- decoding
 
-def _pairs(m):
-    return None if m is None else list(m)
-
-
 def _envelope_codec(text: str) -> Codec | None:
     """The codec of a change envelope's schema; None for any other schema."""
     try:
@@ -117,51 +110,44 @@ def _envelope_codec(text: str) -> Codec | None:
         return None
 
 
-def _decoder(registry: dict[int, str]):
+def _by_schema(batch: pa.RecordBatch) -> Iterator[tuple[int | None, pa.Array]]:
+    """The schema ids of a batch, each with the places of its rows."""
+    for sid in batch.column("schema_id").unique():
+        same = pc.equal(batch.column("schema_id"), sid) if sid.is_valid else batch.column("schema_id").is_null()
+        yield sid.as_py(), pc.indices_nonzero(same)
+
+
+def _decoder(registry: dict[int, str], columns: Collection[str]):
     def run(batches):
-        codecs: dict[int, Codec] = {}
+        codecs: dict[int, Codec | None] = {}
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {name: [] for name in _DECODED_ARROW.names}
-            for i in range(batch.num_rows):
-                sid = cols["schema_id"][i]
-                payload = cols["payload"][i]
-                out["topic"].append(cols["topic"][i])
-                out["partition"].append(cols["partition"][i])
-                out["offset"].append(cols["offset"][i])
-                out["schema_id"].append(sid)
-                out["own_schema_id"].append(cols["own_schema_id"][i])
-                env, reason = None, None
-                if sid not in registry:
-                    reason = "unknown_schema"
-                else:
-                    if sid not in codecs:
-                        codecs[sid] = _envelope_codec(registry[sid])
-                    try:
-                        if codecs[sid] is None:
-                            raise AvroDecodeError("not the schema of a change envelope")
-                        env = envelope_to_text(codecs[sid].decode(payload))
-                    except (AvroDecodeError, IndexError):
-                        reason = "undecodable"
-                out["reason"].append(reason)
-                env = env or {}
-                out["op"].append(env.get("op"))
-                out["ts_ms"].append(env.get("ts_ms"))
-                for key in ("before", "after", "source", "transaction"):
-                    out[key].append(_pairs(env.get(key)))
-            yield pa.RecordBatch.from_pydict(out, schema=_DECODED_ARROW)
+            for sid, places in _by_schema(batch):
+                part = batch.take(places)
+                out = {name: part.column(name) for name in ("topic", "partition", "offset", "schema_id", "own_schema_id")}
+                if sid in registry and sid not in codecs:
+                    codecs[sid] = _envelope_codec(registry[sid])
+                codec, reason = codecs.get(sid), "undecodable" if sid in registry else "unknown_schema"
+                good = np.zeros(len(part), bool)
+                if codec is not None:
+                    found, good = decode_envelopes(codec, part.column("payload"), columns)
+                    out |= found
+                out["reason"] = pc.if_else(pa.array(good), pa.scalar(None, pa.string()), reason)
+                yield pa.RecordBatch.from_arrays(
+                    [out[f.name].cast(f.type) if f.name in out else pa.nulls(len(part), f.type) for f in _DECODED_ARROW],
+                    schema=_DECODED_ARROW)
     return run
 
 
 def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
-                  id_override: Column | None = None) -> DataFrame:
+                  id_override: Column | None = None, columns: Collection[str] = ENVELOPE_FIELDS) -> DataFrame:
     """Decode every valid frame; ``reason`` is null on success.
 
     ``reason`` is ``unknown_schema`` when the id is not in the registry and
     ``undecodable`` when the body does not decode completely.  With
     ``id_override`` the body is decoded with that id instead of its own;
     ``own_schema_id`` always keeps the frame's own id.  ``schemas`` is the
-    registry table or an already loaded registry.
+    registry table or an already loaded registry.  Envelope fields that are not
+    among ``columns`` stay null, which saves making their text.
     """
     registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
     ship_package(messages.sparkSession)
@@ -170,7 +156,7 @@ def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
     return frames.select(
         "topic", "partition", "offset", sid.cast("int").alias("schema_id"),
         F.col("schema_id").alias("own_schema_id"), "payload",
-    ).mapInArrow(_decoder(registry), DECODED_DDL)
+    ).mapInArrow(_decoder(registry, columns), DECODED_DDL)
 
 
 def cdc_decode(messages: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -202,7 +188,7 @@ def framing_rejects(messages: DataFrame) -> DataFrame:
 def frame_quarantine(messages: DataFrame, schemas: DataFrame | dict[int, str]) -> DataFrame:
     """Messages that cannot be decoded, with the first reason that applies:
     ``short``, ``magic``, ``unknown_schema`` or ``undecodable``."""
-    decoding = decode_frames(messages, schemas).filter(F.col("reason").isNotNull()).select(
+    decoding = decode_frames(messages, schemas, columns=()).filter(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason"
     )
     return framing_rejects(messages).unionByName(decoding)
@@ -242,7 +228,7 @@ def schema_resolve(messages: DataFrame, schemas: DataFrame) -> DataFrame:
 def cdc_route(messages: DataFrame, schemas: DataFrame, prefix: str = "mktfeed",
               tables: Sequence[str] = ("public.tickers",)) -> DataFrame:
     """Keep envelopes of allow-listed ``schema.table`` names and name their topic."""
-    decoded = decode_frames(messages, schemas).filter(F.col("reason").isNull())
+    decoded = decode_frames(messages, schemas, columns=("source",)).filter(F.col("reason").isNull())
     qualified = F.concat_ws(".", F.col("source").getItem("schema"), F.col("source").getItem("table"))
     return decoded.filter(qualified.isin(*tables)).select(
         "topic", "partition", "offset", F.concat_ws(".", F.lit(prefix), qualified).alias("routed_topic")
@@ -346,18 +332,13 @@ def _encoder(registry: dict[int, str]):
     def run(batches):
         codecs: dict[int, Codec] = {}
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {name: [] for name in _ENCODED_ARROW.names}
-            for i in range(batch.num_rows):
-                sid = cols["schema_id"][i]
-                codec = codecs.get(sid)
-                if codec is None:
-                    codec = codecs[sid] = Codec(registry[sid])
-                env = {k: cols[k][i] for k in ("before", "after", "source", "op", "ts_ms", "transaction")}
-                for name in ("topic", "partition", "offset", "seq", "op"):
-                    out[name].append(cols[name][i])
-                out["value"].append(frame(sid, codec.encode(env)))
-            yield pa.RecordBatch.from_pydict(out, schema=_ENCODED_ARROW)
+            for sid, places in _by_schema(batch):
+                part = batch.take(places)
+                if sid not in codecs:
+                    codecs[sid] = Codec(registry[sid])
+                value = encode_columns(codecs[sid], sid, {name: part.column(name) for name in ENVELOPE_FIELDS})
+                kept = [part.column(f.name).cast(f.type) for f in _ENCODED_ARROW if f.name != "value"]
+                yield pa.RecordBatch.from_arrays([*kept, value], schema=_ENCODED_ARROW)
     return run
 
 
@@ -382,10 +363,26 @@ def encode_envelopes(envelopes: DataFrame, schemas: DataFrame | dict[int, str])
 
 
 def cdc_encode(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Decode each decodable message and encode it again with the same id.
+    """Decode each decodable message and encode it again with the same id, in one task.
 
     The re-encoded frame equals the original value byte for byte.
     """
-    decoded = decode_frames(messages, schemas).filter(F.col("reason").isNull())
-    encoded = encode_envelopes(decoded, schemas)
-    return encoded.select("topic", "partition", "offset", F.col("value").alias("value_out"))
+    registry = load_registry(schemas)
+    ship_package(messages.sparkSession)
+
+    def recode(batches):
+        codecs: dict[int, Codec | None] = {}
+        for batch in batches:
+            for sid, places in _by_schema(batch):
+                part = batch.take(places)
+                if sid not in codecs:
+                    codecs[sid] = _envelope_codec(registry[sid]) if sid in registry else None
+                if codecs[sid] is not None:
+                    found, good = decode_envelopes(codecs[sid], part.column("payload"), ENVELOPE_FIELDS)
+                    good = pa.array(good)
+                    value = encode_columns(codecs[sid], sid, {name: column.filter(good) for name, column in found.items()})
+                    kept = [part.column(c).filter(good) for c in ("topic", "partition", "offset")]
+                    yield pa.RecordBatch.from_arrays([*kept, value], ["topic", "partition", "offset", "value_out"])
+
+    frames = frame_unwrap(messages).filter("valid").select("topic", "partition", "offset", "schema_id", "payload")
+    return frames.mapInArrow(recode, "topic string, partition int, offset bigint, value_out binary")

@@ -200,7 +200,7 @@ def changed_rows(messages: DataFrame, registry: dict[int, str], schema: T.Struct
     ``seq`` is the change's log position.  Deletes, tombstones and messages that cannot
     be decoded give no row; see :func:`start_quarantine` for the latter.
     """
-    decoded = cdc.decode_frames(messages, registry).filter(F.col("reason").isNull())
+    decoded = cdc.decode_frames(messages, registry, columns=("after", "source", "op")).filter(F.col("reason").isNull())
     fields = [f for f in schema.fields if f.name not in ("run_id", "seq")]
     return cdc.after_image(decoded, [f.name for f in fields]).select(
         *(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields), "seq")
