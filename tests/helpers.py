@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["candle_rows", "book_rows", "ticker_rows", "pair_rows", "api_payloads",
-          "change_messages", "schema_versions"]
+          "change_messages", "schema_versions", "embeddings"]
 
 
 def canon(v):
