@@ -87,6 +87,12 @@ def test_shards_hold_the_whole_documents(spark, tmp_path):
     assert folders == {f"shard_={r[0]}" for r in held.select("shard_").distinct().collect()} and len(folders) > 1
 
 
+def test_shards_have_few_files_however_many_tasks_read_them(spark, tmp_path):
+    sharding.write_shards(documents(spark).repartition(12), f"{tmp_path}/shards", 4)
+    files = [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "shards").glob("shard=*")]
+    assert len(files) > 1 and set(files) == {1}
+
+
 def test_cuts_become_a_table_within_sql(spark, monkeypatch):
     like = spark.range(1)
     monkeypatch.delattr(type(spark), "createDataFrame")

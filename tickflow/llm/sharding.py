@@ -106,7 +106,8 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> DataFrame:
     full.drop("row").write.parquet(root)
     dimensions = {"length": F.log2("size"), "lang": F.col("lang"), "source": F.col("source")}
     dealt = kd_shards(spark.read.parquet(root), "size", dimensions, "doc_id", shards=shards, into=into, whole=full)
-    dealt.select("row.*", into).write.partitionBy(into).parquet(path)
+    # a shard's rows come together in tasks of even size, so that it has few files however many tasks read it
+    dealt.select("row.*", into).hint("rebalance", F.col(into)).write.partitionBy(into).parquet(path)
     return spark.read.schema(T.StructType([*docs.schema, T.StructField(into, T.IntegerType())])).parquet(path)
 
 
