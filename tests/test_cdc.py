@@ -114,6 +114,20 @@ def test_encode_restores_every_byte(spark, odd):
     assert joined.filter("value_out != value").count() == 0
 
 
+def test_envelope_columns_left_out_are_null(spark, small):
+    schemas = spark.read.parquet(f"{small}/schema_versions.parquet")
+    registry, topic = cdc.load_registry(schemas), jobs.PAIR_TOPIC
+    sid = cdc.latest_ids(schemas)[f"{topic}-value"]
+    image = {"symbol": "AB", "status": None}
+    source = {"lsn": "7", "ts_ms": "0", **dict.fromkeys(("version", "connector", "name", "snapshot", "db", "schema", "table"), "x")}
+    rows = spark.createDataFrame([(topic, 7, sid, image, source, "c")],
+                                 "topic string, seq long, schema_id int, after map<string,string>, source map<string,string>, op string")
+    (sent,) = cdc.encode_envelopes(rows, registry).collect()
+    read = Codec(registry[sid]).decode(bytes(sent["value"])[5:])
+    assert read["after"]["symbol"] == "AB" and read["source"]["lsn"] == 7
+    assert read["before"] is None and read["ts_ms"] is None and read["transaction"] is None
+
+
 def test_route_law(spark, odd):
     routed = jobs.cdc_route(spark, odd)
     assert routed.count() > 0 and routed.filter("routed_topic != topic").count() == 0

@@ -347,17 +347,17 @@ def encode_envelopes(envelopes: DataFrame, schemas: DataFrame | dict[int, str])
 
     Input columns: ``topic, partition, offset, seq, schema_id`` and the
     envelope columns ``before, after, source, op, ts_ms, transaction`` (row
-    images and source as text maps).  Output: ``topic, partition, offset,
-    seq, op, value``.
+    images and source as text maps); those that are missing are null.  Output:
+    ``topic, partition, offset, seq, op, value``.
     """
     registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
     ship_package(envelopes.sparkSession)
     cols = ["topic", "partition", "offset", "seq", "schema_id",
             "before", "after", "source", "op", "ts_ms", "transaction"]
     present = set(envelopes.columns)
+    kinds = dict.fromkeys(("before", "after", "source", "transaction"), "map<string,string>") | {"partition": "int"}
     shaped = envelopes.select(*[
-        F.col(c) if c in present else F.lit(None).cast(
-            "int" if c == "partition" else "bigint").alias(c) for c in cols
+        F.col(c) if c in present else F.lit(None).cast(kinds.get(c, "bigint")).alias(c) for c in cols
     ])
     return shaped.mapInArrow(_encoder(registry), ENCODED_DDL)
 
