@@ -8,7 +8,7 @@ from helpers import assert_same
 from tickflow.functions.resolution import ResolutionError, Resolver
 from tickflow.operators import cdc, fields
 from tickflow.plans import feeds, streams
-from tickflow.session import new_work_dir
+from tickflow.session import new_work_dir, shared_root
 
 IMAGE = ["symbol", "status", "baseAsset", "quoteAsset", "filters", "permissions", "permissionSets",
          "allowedSelfTradePreventionModes", "orderTypes"]
@@ -55,6 +55,16 @@ def test_listing_changes_rebuild_every_listing(spark, data_root, folder):
     assert len(got) == len(want) and {(r["run_id"], r["symbol"]): (r["op"], r["before"], r["after"]) for r in got} == want
 
 
+def test_published_listing_changes_decode_to_their_images(spark, small):
+    got = feeds.pair_change_capture(spark, small).collect()
+    sent = spark.read.parquet(f"{shared_root(spark)}/pair-changes-*/messages").filter("NOT tombstone").selectExpr(
+        "topic", "0 AS partition", "seq AS offset", "value")
+    read = cdc.decode_frames(sent, table(spark, small, "schema_versions")).collect()
+    assert got and all(r["reason"] is None for r in read)
+    image = lambda r: tuple(None if r[c] is None else tuple(sorted(r[c].items())) for c in ("before", "after"))
+    assert {(r["op"], *image(r)) for r in got} <= {(r["op"], *image(r)) for r in read}
+
+
 def test_deletes_are_followed_by_tombstones(spark):
     messages = spark.createDataFrame([("t", 1, "c", b"a"), ("t", 2, "d", b"b")], "topic string, seq long, op string, value binary")
     got = [(r["seq"], r["tombstone"], r["value"] and bytes(r["value"])) for r in feeds.with_tombstones(messages).collect()]
