@@ -7,6 +7,7 @@ import pytest
 from helpers import assert_same, rows_of
 from tickflow.plans import streams as jobs
 from tickflow.schemas import CANDLE_ROWS
+from tickflow.sources import replay
 from tickflow.sources.replay import replay_stream, stage_replay_log
 from tickflow.streaming.candles import candle_window_stats
 from tickflow.streaming.runner import drain
@@ -43,6 +44,19 @@ def test_late_data_hand_case(spark, tmp_path):
     assert [(r["batch"], r["open_time"]) for r in late] == [(2, 30000)]
 
 
+def test_long_histories_take_few_micro_batches_with_the_same_late_rows(spark, data_root, tmp_path, monkeypatch):
+    log = str(tmp_path / "log")
+    assert stage_replay_log(spark.range(100), log, "id", rows_per_batch=1) == 20  # five batches in each
+    assert {r["batch"] // 5 - r["micro"] for r in spark.read.parquet(log).collect()} == {0}
+    base = f"{data_root}/sf0.01"
+    alone = rows_of(jobs.candle_change_stream(spark, base))
+    monkeypatch.setattr(replay, "MICRO_BATCHES", 1)
+    assert rows_of(jobs.candle_change_stream(spark, base)) == alone
+    assert_same(jobs.candle_serving_stream(spark, base), base, jobs.CANDLE_SERVING_STREAM_SQL)
+    late = sum(r["rows_dropped_by_watermark"] for r in jobs.late_data_progress(spark, base).collect())
+    assert late == jobs.stream_late_data(spark, base).count() > 0
+
+
 @pytest.mark.parametrize("name,sql", [
     ("candle_serving_stream", jobs.CANDLE_SERVING_STREAM_SQL),
     ("stream_candle_stats", jobs.STREAM_CANDLE_STATS_SQL),

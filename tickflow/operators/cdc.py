@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.functions import is_valid_symbol
 from tickflow.functions.avro import ENVELOPE_FIELDS, AvroSchemaError, Codec, check_envelope
@@ -78,13 +79,14 @@ def subject_of(topic: Column | str) -> Column:
 
 # ---------------------------------------------------------------- framing
 
-def frame_unwrap(messages: DataFrame) -> DataFrame:
+def frame_unwrap(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Split each non-null value into ``valid``, ``schema_id`` and ``payload``.
 
     A frame is valid when it has at least five bytes and starts with byte 0;
     ``schema_id`` is bytes 2-5 as a big-endian signed integer and ``payload``
     the bytes from the sixth on.  Invalid frames keep null id and payload so
-    they can be inspected.  Tombstones (null values) give no row.
+    they can be inspected.  Tombstones (null values) give no row.  ``keep`` names
+    further columns to pass on.
     """
     value = F.col("value")
     valid = (F.length(value) >= 5) & (F.substring(value, 1, 1) == F.lit(bytearray(b"\x00")))
@@ -95,6 +97,7 @@ def frame_unwrap(messages: DataFrame) -> DataFrame:
         valid.alias("valid"),
         F.when(valid, signed).alias("schema_id"),
         F.when(valid, F.expr("substring(value, 6, length(value) - 5)")).alias("payload"),
+        *keep,
     )
 
 
@@ -117,7 +120,7 @@ def _by_schema(batch: pa.RecordBatch) -> Iterator[tuple[int | None, pa.Array]]:
         yield sid.as_py(), pc.indices_nonzero(same)
 
 
-def _decoder(registry: dict[int, str], columns: Collection[str]):
+def _decoder(registry: dict[int, str], columns: Collection[str], keep: Sequence[str]):
     def run(batches):
         codecs: dict[int, Codec | None] = {}
         for batch in batches:
@@ -132,14 +135,15 @@ def _decoder(registry: dict[int, str], columns: Collection[str]):
                     found, good = decode_envelopes(codec, part.column("payload"), columns)
                     out |= found
                 out["reason"] = pc.if_else(pa.array(good), pa.scalar(None, pa.string()), reason)
-                yield pa.RecordBatch.from_arrays(
-                    [out[f.name].cast(f.type) if f.name in out else pa.nulls(len(part), f.type) for f in _DECODED_ARROW],
-                    schema=_DECODED_ARROW)
+                decoded = [out[f.name].cast(f.type) if f.name in out else pa.nulls(len(part), f.type) for f in _DECODED_ARROW]
+                yield pa.RecordBatch.from_arrays([*decoded, *(part.column(c) for c in keep)],
+                                                 schema=pa.schema([*_DECODED_ARROW, *(part.schema.field(c) for c in keep)]))
     return run
 
 
 def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
-                  id_override: Column | None = None, columns: Collection[str] = ENVELOPE_FIELDS) -> DataFrame:
+                  id_override: Column | None = None, columns: Collection[str] = ENVELOPE_FIELDS,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Decode every valid frame; ``reason`` is null on success.
 
     ``reason`` is ``unknown_schema`` when the id is not in the registry and
@@ -147,16 +151,18 @@ def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
     ``id_override`` the body is decoded with that id instead of its own;
     ``own_schema_id`` always keeps the frame's own id.  ``schemas`` is the
     registry table or an already loaded registry.  Envelope fields that are not
-    among ``columns`` stay null, which saves making their text.
+    among ``columns`` stay null, which saves making their text.  ``keep`` names
+    further columns of ``messages`` to pass on.
     """
     registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
     ship_package(messages.sparkSession)
-    frames = frame_unwrap(messages).filter("valid")
+    frames = frame_unwrap(messages, keep).filter("valid")
     sid = id_override if id_override is not None else F.col("schema_id")
     return frames.select(
         "topic", "partition", "offset", sid.cast("int").alias("schema_id"),
-        F.col("schema_id").alias("own_schema_id"), "payload",
-    ).mapInArrow(_decoder(registry, columns), DECODED_DDL)
+        F.col("schema_id").alias("own_schema_id"), "payload", *keep,
+    ).mapInArrow(_decoder(registry, columns, keep),
+                 T.StructType([*T.StructType.fromDDL(DECODED_DDL).fields, *(messages.schema[c] for c in keep)]))
 
 
 def cdc_decode(messages: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -237,16 +243,17 @@ def cdc_route(messages: DataFrame, schemas: DataFrame, prefix: str = "mktfeed",
 
 # ---------------------------------------------------------------- row images
 
-def after_image(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
+def after_image(decoded: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """New row images as columns ``fields``, with ``seq`` (the log position) and ``op``.
 
-    Messages without an after image (deletes) give no row.
+    Messages without an after image (deletes) give no row.  ``keep`` names further
+    columns of ``decoded`` to pass on.
     """
     after = F.col("after")
     return decoded.filter(after.isNotNull()).select(
         *[after.getItem(f).alias(f) for f in fields],
         F.col("source").getItem("lsn").cast("bigint").alias("seq"),
-        "op",
+        "op", *keep,
     )
 
 

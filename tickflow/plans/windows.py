@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions import duration_ms, window_start_ms
 from tickflow.operators.candles import PARTS_DDL, finish_stats, merge_parts, stats_aggregates, stats_sql, with_measures
 from tickflow.plans.candles import candle_serving_table
-from tickflow.plans.streams import (BATCH_ROWS, CANDLE_WINDOW, FLAGGED_CANDLES, WATERMARK_DELAY, candle_replay, late_candles,
-                                    run_with_restarts)
+from tickflow.plans.streams import (CANDLE_WINDOW, FLAGGED_CANDLES, WATERMARK_DELAY, candle_replay, late_candles,
+                                    run_with_restarts, stage_candles)
 from tickflow.schemas import CANDLE_ROWS, CANDLE_SERVING, CANDLE_SERVING_KEYS
 from tickflow.session import new_work_dir
 from tickflow.sinks.keyed import KeyedTable
-from tickflow.sources import read_table
-from tickflow.sources.replay import replay_stream, stage_replay_log
+from tickflow.sources.replay import replay_stream
 from tickflow.streaming.candles import candle_window_parts
 from tickflow.streaming.runner import await_all
 from tickflow.streaming.sinks import DRAIN_TRIGGER, start_foreach_batch, write_batch_partition
@@ -89,7 +88,7 @@ def candle_symbol_clock_stream(spark: SparkSession, base: str, stop_after: tuple
     """
     work = new_work_dir(spark, "symbol-clocks")
     table = candle_serving_table(spark, f"{work}/serving")
-    batches = stage_replay_log(read_table(spark, base, "candle_rows"), f"{work}/candle-log", "seq", BATCH_ROWS)
+    batches = stage_candles(spark, base, work)
     candles = replay_stream(spark, f"{work}/candle-log", CANDLE_ROWS)
     run_with_restarts(lambda trigger: start_symbol_clocks(candles, table, f"{work}/late", f"{work}/checkpoint", trigger),
                       list(stop_after), batches)
