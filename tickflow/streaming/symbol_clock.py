@@ -35,12 +35,23 @@ _DIGITS = 10 ** 38
 _EMPTY = [0, 0, 0, 0, 0, None, None]
 
 
-def _add(window: list, rows: pd.DataFrame) -> list:
-    prices, volumes, highs, lows = ([int(v) for v in rows[c].dropna()] for c in ("price", "trade_volume", "price_high", "price_low"))
-    n, total, squares, n_volumes, volume, high, low = window
-    return [n + len(prices), total + sum(prices), squares + sum(p * p for p in prices), n_volumes + len(volumes),
-            volume + sum(volumes), max([*highs, *([] if high is None else [high])], default=None),
-            min([*lows, *([] if low is None else [low])], default=None)]
+def _add(windows: dict[int, list], rows: pd.DataFrame) -> None:
+    """Add each row to its window."""
+    columns = (rows[c].tolist() for c in ("window_ms", "price", "trade_volume", "price_high", "price_low"))
+    for start, price, volume, high, low in zip(*columns):
+        window = windows.setdefault(start, list(_EMPTY))
+        if price is not None:
+            price = int(price)
+            window[0] += 1
+            window[1] += price
+            window[2] += price * price
+        if volume is not None:
+            window[3] += 1
+            window[4] += int(volume)
+        if high is not None:
+            window[5] = int(high) if window[5] is None else max(window[5], int(high))
+        if low is not None:
+            window[6] = int(low) if window[6] is None else min(window[6], int(low))
 
 
 def _parts(window: list) -> tuple:
@@ -63,8 +74,7 @@ def _advance(size: int, delay: int):
         start = times[0] if clock is None else clock
         clocks = np.maximum.accumulate(np.r_[start, times])
         late = rows["window_ms"].to_numpy(np.int64) + size <= clocks[:-1] - delay
-        for window, part in rows[~late].groupby("window_ms"):
-            windows[int(window)] = _add(windows.get(int(window), _EMPTY), part)
+        _add(windows, rows[~late])
         clock = int(clocks[-1])
         closed = sorted(w for w in windows if w + size <= clock - delay)
         out = [(key[0], w, None, *_parts(windows.pop(w))) for w in closed]
