@@ -62,6 +62,17 @@ def test_capture_audit_finds_a_lost_and_a_changed_row(spark, small):
         (0, True, 1, False), (1, True, 1, True), (2, True, 2, False), (3, True, 0, False), (9, False, 1, False)]
 
 
+def test_audit_moves_digests_that_tell_nulls_and_field_borders_apart(spark, small):
+    from pyspark.sql import functions as F
+
+    rows = [("ab", "c"), ("a", "bc"), (None, "-"), ("-", None), ("", "1:c"), (None, None)]
+    digests = spark.createDataFrame(rows, "x string, y string").select(changes._digest(["x", "y"]).alias("d"))
+    assert digests.distinct().count() == len(rows) and digests.filter(F.length("d") != 32).isEmpty()
+    messages, schemas = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("market_messages", "schema_versions"))
+    audited = changes.audit_rows(cdc.decode_frames(messages, schemas), spark.read.parquet(f"{small}/book_rows.parquet"), changes.BOOK_TOPIC)
+    assert "sha2(" in audited._jdf.queryExecution().executedPlan().toString()
+
+
 def test_capture_audit_finds_but_does_not_report_runs_without_any_message(spark, small):
     schemas = spark.read.parquet(f"{small}/schema_versions.parquet")
     rows = [dict(symbol="A", lastUpdateId=i, bids="{}", asks="{}", run_id=i, seq=i * changes.SEQ_RUN_FACTOR) for i in range(6, 10)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.avro import Codec, row_fields
@@ -154,6 +154,12 @@ def change_capture_export(spark: SparkSession, base: str) -> DataFrame:
         "topic", "seq", "op", "value")
 
 
+def _digest(fields: list[str]) -> Column:
+    """SHA-256 of the texts of ``fields``; each has its length in front, and nulls differ from all texts."""
+    text = lambda c: F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-"))
+    return F.unhex(F.sha2(F.concat(*(text(F.col(c).cast("string")) for c in fields)), 256))
+
+
 def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str) -> DataFrame:
     """Compare raw rows with a change log's row images, from the oldest run in any of its topics on.
 
@@ -162,13 +168,14 @@ def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str) -> DataFrame:
 
     One row per ``run_id`` and ``seq`` that either side has: whether the raw table holds
     it, how many messages carry it, and whether any of them differs from the raw row.
+    Rows are compared by digest, so their texts need not be moved.
     """
     fields = [c for c in raw.columns if c not in ("run_id", "seq")]
     sent = (ops.after_image(decoded.filter(F.col("topic") == topic), fields)
-            .select("seq", F.struct(*fields).alias("image")))
+            .select("seq", _digest(fields).alias("image")))
     oldest = ops.after_image(decoded, []).agg(F.expr(f"min(seq) div {SEQ_RUN_FACTOR}")).first()[0]
     kept = raw.filter(F.col("run_id") >= F.lit(oldest)).select(
-        F.col("seq").alias("raw_seq"), F.struct(*(F.col(c).cast("string").alias(c) for c in fields)).alias("row")).distinct()
+        F.col("seq").alias("raw_seq"), _digest(fields).alias("row")).distinct()
     both = sent.join(kept, F.col("seq") == F.col("raw_seq"), "full")
     seq = F.coalesce("seq", "raw_seq")
     return both.groupBy(seq.alias("seq")).agg(
@@ -203,7 +210,7 @@ def capture_audit(spark: SparkSession, base: str) -> DataFrame:
         audit_rows(decoded, raw, topic).write.parquet(f"{work}/{table}")
         rows = spark.read.parquet(f"{work}/{table}")
         lost = rows.filter("stored AND messages = 0")
-        raw.distinct().join(lost, ["run_id", "seq"], "left_semi").write.parquet(f"{work}/missing/{table}")
+        raw.join(lost, ["run_id", "seq"], "left_semi").distinct().write.parquet(f"{work}/missing/{table}")
         report = audit_report(rows).select(F.lit(table).alias("table_name"), "*")
         out = report if out is None else out.unionByName(report)
     return out
