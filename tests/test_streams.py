@@ -57,6 +57,13 @@ def test_long_histories_take_few_micro_batches_with_the_same_late_rows(spark, da
     assert late == jobs.stream_late_data(spark, base).count() > 0
 
 
+def test_very_long_histories_take_fewer_micro_batches_in_the_same_order(spark, tmp_path):
+    log = str(tmp_path / "log")
+    assert stage_replay_log(spark.range(136).orderBy("id", ascending=False), log, "id", rows_per_batch=1) == 8
+    rows = spark.read.parquet(log).collect()
+    assert sorted((r["id"], r["batch"], r["micro"]) for r in rows) == [(i, i, i // 17) for i in range(136)]
+
+
 @pytest.mark.parametrize("name,sql", [
     ("candle_serving_stream", jobs.CANDLE_SERVING_STREAM_SQL),
     ("stream_candle_stats", jobs.STREAM_CANDLE_STATS_SQL),
