@@ -28,7 +28,7 @@ def crc(ids):
 def test_pieces_encode_like_whole_texts(path):
     rnd = random.Random(5)
     parts = [" ", "  ", "\n", "\t", "a", "The", "'s", "é", "à", "\x1c", "!", "...", "<|endoftext|>", "12", "Σ", "́", "日",
-             "　", "\x85", " ", "İ", "😀", "'"]
+             "　", "\x85", " ", "İ", "😀", "'", "Ɯ", "Ⱥb", " word"]
     texts = ["".join(rnd.choice(parts) for _ in range(rnd.randrange(12))) for _ in range(4000)] + [None]
     ids, bounds = encode_texts(pa.array(texts), path)
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == plain_ids(path, texts)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -35,6 +36,7 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 _WIDE_ENDS = np.array([int.from_bytes(chr(c).encode()[-2:], "big") for c in _WIDE_SPACES])
 # the split pattern that byte-level BPE files imply without naming it
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BEYOND_LATIN = re.compile("[^\0-\u024F]").search
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -84,23 +86,25 @@ class BytePairs:
         split = json.loads(self.tokenizer.pre_tokenizer.__getstate__())
         patterns = [p["pattern"]["Regex"] for p in split.get("pretokenizers", []) if "pattern" in p]
         self.find = regex.compile(patterns[0] if patterns else _BYTE_LEVEL).findall
-        self.normalizer, self.merge = self.tokenizer.normalizer, self.tokenizer.model.tokenize
+        self.lower, self.merge = self.tokenizer.normalizer is not None, self.tokenizer.model.tokenize
+        self.lead = self.find(" a")[0][:-1]  # whether a space belongs to the word behind it
         self.special = special_strings(path)
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-        self.alphabet = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in printable)}
+        spelled = {b: chr(b) for b in printable}
+        spelled |= {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in printable)}
+        latin = "".join(map(chr, range(0x250)))
+        # each character, also where lower case leads out of Latin, as the vocabulary spells its bytes
+        self.alphabet = {ord(c): "".join(spelled[b] for b in c.encode()) for c in latin + latin.lower()}
 
     def pre_tokens(self, text: str) -> list[str] | None:
         """The pre-tokens of a piece as the vocabulary spells them; None where the library has to split it."""
-        if text.isascii():
-            if "<" in text and any(s in text for s in self.special):
-                return None
-            text = text.lower() if self.normalizer else text
-            return [w.replace(" ", self.alphabet[32]) if w.isprintable() else w.translate(self.alphabet)
-                    for w in self.find(text)]
-        if max(text) > "\u024F" or any(s in text for s in self.special):
+        plain = text.isascii()
+        if not plain and _BEYOND_LATIN(text) or "<" in text and any(s in text for s in self.special):
             return None
-        text = self.normalizer.normalize_str(text) if self.normalizer else text
-        return [w.encode().decode("latin-1").translate(self.alphabet) for w in self.find(text)]
+        text = text.lower() if self.lower else text
+        # most pieces are a space and a word of letters only
+        words = [self.lead + text[1:]] if text[0] == " " and text[1:].isalpha() else self.find(text)
+        return [w if plain and w.isalnum() else w.translate(self.alphabet) for w in words]
 
     def ids(self, piece: bytes) -> bytes:
         """Ids of a piece, as 32-bit integers."""
