@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same, rows_of
 from tickflow.plans import streams as jobs
@@ -64,6 +68,15 @@ def test_very_long_histories_take_fewer_micro_batches_in_the_same_order(spark, t
     assert sorted((r["id"], r["batch"], r["micro"]) for r in rows) == [(i, i, i // 17) for i in range(136)]
 
 
+
+def test_files_of_a_replay_log_are_dealt_out_evenly_to_tasks(spark, tmp_path):
+    log = str(tmp_path / "log")
+    stage_replay_log(spark.range(136), log, "id", rows_per_batch=1)
+    names = [n.rsplit("/", 1)[-1] for n in spark.read.parquet(log).inputFiles() if "micro=8" not in n]
+    tasks = Counter(n.split("-")[1] for n in names)
+    assert sorted(tasks.values()) == [2, 2, 2, 2]
+
+
 @pytest.mark.parametrize("name,sql", [
     ("candle_serving_stream", jobs.CANDLE_SERVING_STREAM_SQL),
     ("stream_candle_stats", jobs.STREAM_CANDLE_STATS_SQL),
