@@ -77,6 +77,13 @@ def test_files_of_a_replay_log_are_dealt_out_evenly_to_tasks(spark, tmp_path):
     assert sorted(tasks.values()) == [2, 2, 2, 2]
 
 
+
+def test_several_tasks_can_read_a_micro_batch(spark, tmp_path):
+    log = str(tmp_path / "log")
+    stage_replay_log(spark.range(600_000), log, "id", rows_per_batch=600_000)
+    assert pq.ParquetFile(next((tmp_path / "log" / "micro=0").glob("*.parquet"))).num_row_groups > 2
+
+
 @pytest.mark.parametrize("name,sql", [
     ("candle_serving_stream", jobs.CANDLE_SERVING_STREAM_SQL),
     ("stream_candle_stats", jobs.STREAM_CANDLE_STATS_SQL),
