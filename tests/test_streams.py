@@ -84,6 +84,12 @@ def test_several_tasks_can_read_a_micro_batch(spark, tmp_path):
     assert pq.ParquetFile(next((tmp_path / "log" / "micro=0").glob("*.parquet"))).num_row_groups > 2
 
 
+
+def test_candle_log_holds_only_what_the_streams_read(spark, data_root, tmp_path):
+    jobs.stage_candles(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert set(spark.read.parquet(f"{tmp_path}/candle-log").columns) == {*jobs.STREAMED_CANDLES.names, "batch", "micro"}
+
+
 @pytest.mark.parametrize("name,sql", [
     ("candle_serving_stream", jobs.CANDLE_SERVING_STREAM_SQL),
     ("stream_candle_stats", jobs.STREAM_CANDLE_STATS_SQL),

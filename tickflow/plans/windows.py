@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions import duration_ms, window_start_ms
 from tickflow.operators.candles import PARTS_DDL, finish_stats, merge_parts, stats_aggregates, stats_sql, with_measures
 from tickflow.plans.candles import candle_serving_table
-from tickflow.plans.streams import (CANDLE_WINDOW, FLAGGED_CANDLES, WATERMARK_DELAY, candle_replay, late_candles,
-                                    run_with_restarts, stage_candles)
+from tickflow.plans.streams import (CANDLE_WINDOW, FLAGGED_CANDLES, STREAMED_CANDLES, WATERMARK_DELAY, candle_replay,
+                                    late_candles, run_with_restarts, stage_candles)
 from tickflow.schemas import CANDLE_ROWS, CANDLE_SERVING, CANDLE_SERVING_KEYS
 from tickflow.session import new_work_dir
 from tickflow.sinks.keyed import KeyedTable
@@ -59,7 +59,7 @@ def candle_late_repair(spark: SparkSession, base: str) -> DataFrame:
     """Stream raw candles into served windows, then correct those that rows came too late for."""
     work = new_work_dir(spark, "late-repair")
     windows = RepairableWindows(spark, work)
-    closed = candle_window_parts(candle_replay(spark, base, work), CANDLE_WINDOW, WATERMARK_DELAY)
+    closed = candle_window_parts(candle_replay(spark, base, work, CANDLE_ROWS), CANDLE_WINDOW, WATERMARK_DELAY)
     await_all([start_foreach_batch(closed, windows.serve, f"{work}/checkpoint", DRAIN_TRIGGER, "repairable_windows")])
     late_candles(spark.read.parquet(f"{work}/candle-log")).write.parquet(f"{work}/late")
     windows.repair(spark.read.parquet(f"{work}/late"))
@@ -89,7 +89,7 @@ def candle_symbol_clock_stream(spark: SparkSession, base: str, stop_after: tuple
     work = new_work_dir(spark, "symbol-clocks")
     table = candle_serving_table(spark, f"{work}/serving")
     batches = stage_candles(spark, base, work)
-    candles = replay_stream(spark, f"{work}/candle-log", CANDLE_ROWS)
+    candles = replay_stream(spark, f"{work}/candle-log", STREAMED_CANDLES)
     run_with_restarts(lambda trigger: start_symbol_clocks(candles, table, f"{work}/late", f"{work}/checkpoint", trigger),
                       list(stop_after), batches)
     return table.read()
