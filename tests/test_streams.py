@@ -90,6 +90,17 @@ def test_candle_log_holds_only_what_the_streams_read(spark, data_root, tmp_path)
     assert set(spark.read.parquet(f"{tmp_path}/candle-log").columns) == {*jobs.STREAMED_CANDLES.names, "batch", "micro"}
 
 
+
+@pytest.mark.parametrize("replay_log,log,args,batch_rows", [
+    (jobs.market_replay, "market-log", (jobs.CANDLE_TOPIC,), 40)])
+def test_message_logs_that_two_streams_decode_take_few_micro_batches(
+        spark, data_root, tmp_path, monkeypatch, replay_log, log, args, batch_rows):
+    monkeypatch.setattr(jobs, "BATCH_ROWS", batch_rows)
+    replay_log(spark, f"{data_root}/sf0.001", str(tmp_path), *args)
+    batches, micro = spark.read.parquet(f"{tmp_path}/{log}").selectExpr("max(batch) + 1", "max(micro) + 1").first()
+    assert 24 < batches <= 100 and micro <= 8
+
+
 @pytest.mark.parametrize("name,sql", [
     ("candle_serving_stream", jobs.CANDLE_SERVING_STREAM_SQL),
     ("stream_candle_stats", jobs.STREAM_CANDLE_STATS_SQL),
