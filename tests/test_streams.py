@@ -101,6 +101,15 @@ def test_message_logs_that_two_streams_decode_take_few_micro_batches(
     assert 24 < batches <= 100 and micro <= 8
 
 
+
+def test_market_messages_are_decoded_by_all_tasks(spark, data_root, tmp_path):
+    messages = jobs.market_replay(spark, f"{data_root}/sf0.001", str(tmp_path), jobs.CANDLE_TOPIC)
+    tasks = messages.select(F.spark_partition_id().alias("task")).distinct()
+    drain(spark, lambda: tasks.writeStream.format("memory").queryName("decoding_tasks").outputMode("append")
+          .option("checkpointLocation", str(tmp_path / "ck")).trigger(**DRAIN_TRIGGER).start())
+    assert spark.table("decoding_tasks").distinct().count() > 1
+
+
 @pytest.mark.parametrize("name,sql", [
     ("candle_serving_stream", jobs.CANDLE_SERVING_STREAM_SQL),
     ("stream_candle_stats", jobs.STREAM_CANDLE_STATS_SQL),
