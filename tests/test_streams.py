@@ -92,7 +92,7 @@ def test_candle_log_holds_only_what_the_streams_read(spark, data_root, tmp_path)
 
 
 @pytest.mark.parametrize("replay_log,log,args,batch_rows", [
-    (jobs.market_replay, "market-log", (jobs.CANDLE_TOPIC,), 40)])
+    (jobs.market_replay, "market-log", (jobs.CANDLE_TOPIC,), 40), (jobs.message_replay, "message-log", (), 2)])
 def test_message_logs_that_two_streams_decode_take_few_micro_batches(
         spark, data_root, tmp_path, monkeypatch, replay_log, log, args, batch_rows):
     monkeypatch.setattr(jobs, "BATCH_ROWS", batch_rows)
