@@ -68,7 +68,6 @@ def test_very_long_histories_take_fewer_micro_batches_in_the_same_order(spark, t
     assert sorted((r["id"], r["batch"], r["micro"]) for r in rows) == [(i, i, i // 17) for i in range(136)]
 
 
-
 def test_files_of_a_replay_log_are_dealt_out_evenly_to_tasks(spark, tmp_path):
     log = str(tmp_path / "log")
     stage_replay_log(spark.range(136), log, "id", rows_per_batch=1)
@@ -77,20 +76,17 @@ def test_files_of_a_replay_log_are_dealt_out_evenly_to_tasks(spark, tmp_path):
     assert sorted(tasks.values()) == [2, 2, 2, 2]
 
 
-
 def test_several_tasks_can_read_a_micro_batch(spark, tmp_path):
     log = str(tmp_path / "log")
     stage_replay_log(spark.range(600_000), log, "id", rows_per_batch=600_000)
     assert pq.ParquetFile(next((tmp_path / "log" / "micro=0").glob("*.parquet"))).num_row_groups > 2
 
 
-
 def test_candle_log_holds_only_what_the_streams_read(spark, data_root, tmp_path):
     jobs.stage_candles(spark, f"{data_root}/sf0.001", str(tmp_path))
     assert set(spark.read.parquet(f"{tmp_path}/candle-log").columns) == {*jobs.STREAMED_CANDLES.names, "batch", "micro"}
 
 
-
 @pytest.mark.parametrize("replay_log,log,args,batch_rows", [
     (jobs.market_replay, "market-log", (jobs.CANDLE_TOPIC,), 40), (jobs.message_replay, "message-log", (), 2)])
 def test_message_logs_that_two_streams_decode_take_few_micro_batches(
@@ -101,7 +97,6 @@ def test_message_logs_that_two_streams_decode_take_few_micro_batches(
     assert 24 < batches <= 100 and micro <= 8
 
 
-
 def test_market_messages_are_decoded_by_all_tasks(spark, data_root, tmp_path):
     messages = jobs.market_replay(spark, f"{data_root}/sf0.001", str(tmp_path), jobs.CANDLE_TOPIC)
     tasks = messages.select(F.spark_partition_id().alias("task")).distinct()

@@ -47,5 +47,17 @@ def test_repaired_windows_match_sql(spark, small):
     assert_same(windows.candle_late_repair(spark, small), small, windows.CANDLE_LATE_REPAIR_SQL)
 
 
+def test_late_rows_are_kept_while_the_stream_runs(spark, small, tmp_path, monkeypatch):
+    kept, wait = [], windows.await_all
+
+    def await_all(queries):
+        kept.append((tmp_path / "late" / "_SUCCESS").exists())
+        wait(queries)
+    monkeypatch.setattr(windows, "new_work_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(windows, "await_all", await_all)
+    windows.candle_late_repair(spark, small)
+    assert kept == [True]
+
+
 def test_symbol_clocks_match_sql_after_restarts(spark, small):
     assert_same(windows.candle_symbol_clock_stream(spark, small, stop_after=(0, 1)), small, windows.CANDLE_SYMBOL_CLOCK_SQL)

@@ -60,8 +60,10 @@ def candle_late_repair(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "late-repair")
     windows = RepairableWindows(spark, work)
     closed = candle_window_parts(candle_replay(spark, base, work, CANDLE_ROWS), CANDLE_WINDOW, WATERMARK_DELAY)
-    await_all([start_foreach_batch(closed, windows.serve, f"{work}/checkpoint", DRAIN_TRIGGER, "repairable_windows")])
+    stream = start_foreach_batch(closed, windows.serve, f"{work}/checkpoint", DRAIN_TRIGGER, "repairable_windows")
+    # which rows are late follows from the log alone, so they are kept while the stream runs
     late_candles(spark.read.parquet(f"{work}/candle-log")).write.parquet(f"{work}/late")
+    await_all([stream])
     windows.repair(spark.read.parquet(f"{work}/late"))
     return windows.served.read()
 
