@@ -6,8 +6,10 @@ from helpers import assert_same
 from pyspark.sql import functions as F
 
 from tickflow.operators.candles import candle_stats, finish_stats, merge_parts, stats_aggregates, with_measures
-from tickflow.plans import windows
+from tickflow.plans import streams, windows
 from tickflow.session import new_work_dir
+from tickflow.sinks.keyed import KeyedTable
+from tickflow.sources import replay
 
 
 def candles(spark, rows):
@@ -47,6 +49,36 @@ def test_repaired_windows_match_sql(spark, small):
     assert_same(windows.candle_late_repair(spark, small), small, windows.CANDLE_LATE_REPAIR_SQL)
 
 
+def test_long_histories_store_each_window_once_and_find_their_late_marks_once(spark, data_root, monkeypatch):
+    found, stored, late_marks, upsert = [], [], streams.late_marks, KeyedTable.upsert
+
+    def count_marks(*args):
+        found.append(args)
+        return late_marks(*args)
+
+    def count_upserts(table, changes, version, reduce=True):
+        stored.append(version)
+        upsert(table, changes, version, reduce)
+    monkeypatch.setattr(replay, "MICRO_BATCHES", 1)  # all batches in one micro-batch, then the closing one
+    monkeypatch.setattr(streams, "late_marks", count_marks)
+    monkeypatch.setattr(KeyedTable, "upsert", count_upserts)
+    base = f"{data_root}/sf0.01"
+    assert_same(windows.candle_late_repair(spark, base), base, windows.CANDLE_LATE_REPAIR_SQL)
+    assert len(found) == 1 and len(stored) == len(set(stored)) > 1
+
+
+def test_windows_without_a_symbol_and_windows_served_again_are_repaired_as_before(spark):
+    table = windows.RepairableWindows(spark, new_work_dir(spark, "repair-test"))
+    start = F.timestamp_millis("open_time").alias("window_start")
+    for batch, price in enumerate(("1", "3")):  # the newer batch counts
+        rows = candles(spark, [(None, 0, price, 0), ("A", 0, price, 1), ("A", 0, price, 1)])
+        table.serve(with_measures(rows).groupBy("symbol", start).agg(*stats_aggregates()), batch)
+    served = lambda: {r["symbol"]: (r["avg_minute_price"], r["late_rows"]) for r in table.served.read().collect()}
+    assert served() == {None: (3.0, 0), "A": (3.0, 0)}
+    table.repair(candles(spark, [(None, 0, "8", 2), ("A", 0, "9", 3)]))
+    assert served() == {None: (8.0, 1), "A": (5.0, 1)}
+
+
 def test_late_rows_are_kept_while_the_stream_runs(spark, small, tmp_path, monkeypatch):
     kept, wait = [], windows.await_all
 

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions import duration_ms, window_start_ms
 from tickflow.operators.candles import PARTS_DDL, finish_stats, merge_parts, stats_aggregates, stats_sql, with_measures
+from tickflow.operators.latest import latest_by_key
 from tickflow.plans.candles import candle_serving_table
 from tickflow.plans.streams import (CANDLE_WINDOW, FLAGGED_CANDLES, STREAMED_CANDLES, WATERMARK_DELAY, candle_replay,
-                                    late_candles, run_with_restarts, stage_candles)
+                                    kept_marks, late_candles, run_with_restarts, stage_candles)
 from tickflow.schemas import CANDLE_ROWS, CANDLE_SERVING, CANDLE_SERVING_KEYS
 from tickflow.session import new_work_dir
-from tickflow.sinks.keyed import KeyedTable
+from tickflow.sinks.keyed import VERSION, KeyedTable
 from tickflow.sources.replay import replay_stream
 from tickflow.streaming.candles import candle_window_parts
 from tickflow.streaming.runner import await_all
@@ -26,20 +27,20 @@ REPAIRED = 1 << 62
 
 
 class RepairableWindows:
-    """Served candle windows whose sums are kept, so that late rows can be added to them."""
+    """Served candle windows whose sums are kept, so that late rows can be added to them.
+
+    Both are in one stored table: ``windows`` sees all of it, ``served`` only the statistics.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        keys = [f for f in CANDLE_SERVING.fields if f.name in CANDLE_SERVING_KEYS]
-        parts = T.StructType([*keys, *T.StructType.fromDDL(PARTS_DDL).fields])
         served = T.StructType([*CANDLE_SERVING.fields, T.StructField("late_rows", T.LongType())])
-        self.parts = KeyedTable(spark, f"{root}/parts", parts, CANDLE_SERVING_KEYS)
+        windows = T.StructType([*served.fields, *T.StructType.fromDDL(PARTS_DDL).fields])
         self.served = KeyedTable(spark, f"{root}/served", served, CANDLE_SERVING_KEYS)
+        self.windows = KeyedTable(spark, self.served.path, windows, CANDLE_SERVING_KEYS)
 
     def serve(self, closed: DataFrame, batch_id: int) -> None:
         """Take over the windows that a micro-batch of the stream has closed."""
-        self.parts.upsert(closed, batch_id, reduce=False)
-        stats = self.parts.history().filter(F.col("_version") == batch_id).select(*CANDLE_SERVING_KEYS, *finish_stats())
-        self.served.upsert(stats.withColumn("late_rows", F.lit(0)), batch_id, reduce=False)
+        self.windows.upsert(closed.select("*", *finish_stats(), F.lit(0).alias("late_rows")), batch_id, reduce=False)
 
     def repair(self, late: DataFrame, window: str = CANDLE_WINDOW) -> None:
         """Add all candle rows dropped as late so far to their windows; other windows are not touched.
@@ -49,9 +50,11 @@ class RepairableWindows:
         """
         start = F.timestamp_millis(window_start_ms("open_time", duration_ms(window))).alias("window_start")
         added = with_measures(late).groupBy("symbol", start).agg(*stats_aggregates(), F.count("*").alias("late_rows"))
-        known = self.parts.read().join(added.select(*CANDLE_SERVING_KEYS), CANDLE_SERVING_KEYS, "left_semi")
-        whole = (known.withColumn("late_rows", F.lit(0).cast("long")).unionByName(added)
-                 .groupBy(*CANDLE_SERVING_KEYS).agg(*merge_parts(), F.sum("late_rows").alias("late_rows")))
+        # earlier repairs have no sums and are not read
+        streamed = latest_by_key(self.windows.history().filter(F.col(VERSION) < REPAIRED), CANDLE_SERVING_KEYS, VERSION)
+        known = streamed.select(*added.columns).join(added.select(*CANDLE_SERVING_KEYS), CANDLE_SERVING_KEYS, "left_semi")
+        whole = known.unionByName(added).groupBy(*CANDLE_SERVING_KEYS).agg(
+            *merge_parts(), F.sum("late_rows").alias("late_rows"))
         self.served.upsert(whole.select(*CANDLE_SERVING_KEYS, *finish_stats(), "late_rows"), REPAIRED, reduce=False)
 
 
@@ -62,7 +65,8 @@ def candle_late_repair(spark: SparkSession, base: str) -> DataFrame:
     closed = candle_window_parts(candle_replay(spark, base, work, CANDLE_ROWS), CANDLE_WINDOW, WATERMARK_DELAY)
     stream = start_foreach_batch(closed, windows.serve, f"{work}/checkpoint", DRAIN_TRIGGER, "repairable_windows")
     # which rows are late follows from the log alone, so they are kept while the stream runs
-    late_candles(spark.read.parquet(f"{work}/candle-log")).write.parquet(f"{work}/late")
+    log, marks = spark.read.parquet(f"{work}/candle-log"), kept_marks(spark, f"{work}/candle-marks")
+    late_candles(log, marks=marks).write.parquet(f"{work}/late")
     await_all([stream])
     windows.repair(spark.read.parquet(f"{work}/late"))
     return windows.served.read()
