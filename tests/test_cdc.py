@@ -106,6 +106,20 @@ def test_decode_and_quarantine_match_brute_force(spark, odd):
     assert bad == {k: v for k, v in brute.items() if isinstance(v, str)}
 
 
+def test_quarantine_reads_the_messages_once(spark, small, tmp_path):
+    # frames made up for the test: short, without the zero byte, of no known schema, cut off, and a tombstone
+    schemas = spark.read.parquet(f"{small}/schema_versions.parquet")
+    known = min(cdc.load_registry(schemas)).to_bytes(4, "big")
+    values = [b"", b"\x00\x00", b"\x01" + known, b"\x00" + b"\xff" * 4, b"\x00" + known, None]
+    rows = [(topic, 0, i, v) for i, v in enumerate(values * 2) for topic in ("t", None)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, value binary").write.parquet(f"{tmp_path}/messages")
+    bad = cdc.frame_quarantine(spark.read.parquet(f"{tmp_path}/messages"), schemas)
+    reasons = ["short", "short", "magic", "unknown_schema", "undecodable", None] * 2
+    assert sorted((r["topic"] or "", r["offset"], r["reason"]) for r in bad.collect()) == [
+        (topic, i, reason) for topic in ("", "t") for i, reason in enumerate(reasons) if reason]
+    assert bad._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_encode_restores_every_byte(spark, odd):
     out = jobs.cdc_encode(spark, odd)
     original = spark.read.parquet(f"{odd}/change_messages.parquet")

candle_change_stream: find undecodable messages in one pass

Symptom: beside its statistics, candle_change_stream sets aside the messages that it cannot decode. That stream read every micro-batch twice: once for malformed frames, once to decode the rest.
Evidence: over 418,659 candle messages the query read 4,388,543 rows in 95 stages with 56 scans.
Fix: frame_quarantine marks malformed frames on the way to the decoder, so one scan gives all reasons. book_change_stream, incremental_snapshot and frame_quarantine use it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1545 -> 1284 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.79 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4440 -> 3371 s, shuffle 13.57 -> 13.57 GB, spill 0.00 -> 0.00 GB, read 23.08 -> 19.29 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1719 -> 1122 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.79 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -143,7 +143,7 @@ def _decoder(registry: dict[int, str], columns: Collection[str], keep: Sequence[
 
 def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
                   id_override: Column | None = None, columns: Collection[str] = ENVELOPE_FIELDS,
-                  keep: Sequence[str] = ()) -> DataFrame:
+                  keep: Sequence[str] = (), malformed: bool = False) -> DataFrame:
     """Decode every valid frame; ``reason`` is null on success.
 
     ``reason`` is ``unknown_schema`` when the id is not in the registry and
@@ -152,11 +152,13 @@ def decode_frames(messages: DataFrame, schemas: DataFrame | dict[int, str],
     ``own_schema_id`` always keeps the frame's own id.  ``schemas`` is the
     registry table or an already loaded registry.  Envelope fields that are not
     among ``columns`` stay null, which saves making their text.  ``keep`` names
-    further columns of ``messages`` to pass on.
+    further columns of ``messages`` to pass on.  ``malformed`` passes invalid frames on
+    too, as ones of an unknown schema without an id.
     """
     registry = schemas if isinstance(schemas, dict) else load_registry(schemas)
     ship_package(messages.sparkSession)
-    frames = frame_unwrap(messages, keep).filter("valid")
+    frames = frame_unwrap(messages, keep)
+    frames = frames if malformed else frames.filter("valid")
     sid = id_override if id_override is not None else F.col("schema_id")
     return frames.select(
         "topic", "partition", "offset", sid.cast("int").alias("schema_id"),
@@ -181,23 +183,32 @@ def envelope_columns(decoded: DataFrame) -> DataFrame:
     )
 
 
-def framing_rejects(messages: DataFrame) -> DataFrame:
-    """Non-null messages too short to be a frame or without the zero magic byte."""
+def framing_rejects(messages: DataFrame, others: bool = False) -> DataFrame:
+    """Non-null messages too short to be a frame or without the zero magic byte.
+
+    With ``others`` the well-formed messages are there too, their ``reason`` being null,
+    and all keep their ``value``.
+    """
     value = F.col("value")
-    return messages.filter(value.isNotNull()).select(
+    marked = messages.filter(value.isNotNull()).select(
         "topic", "partition", "offset",
         F.when(F.length(value) < 5, F.lit("short"))
         .when(F.substring(value, 1, 1) != F.lit(bytearray(b"\x00")), F.lit("magic")).alias("reason"),
-    ).filter(F.col("reason").isNotNull())
+        *(["value"] if others else []),
+    )
+    return marked if others else marked.filter(F.col("reason").isNotNull())
 
 
 def frame_quarantine(messages: DataFrame, schemas: DataFrame | dict[int, str]) -> DataFrame:
     """Messages that cannot be decoded, with the first reason that applies:
-    ``short``, ``magic``, ``unknown_schema`` or ``undecodable``."""
-    decoding = decode_frames(messages, schemas, columns=()).filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason"
-    )
-    return framing_rejects(messages).unionByName(decoding)
+    ``short``, ``magic``, ``unknown_schema`` or ``undecodable``.
+
+    One pass over the messages finds them all.
+    """
+    marked = framing_rejects(messages, others=True).withColumnRenamed("reason", "framing")
+    decoded = decode_frames(marked, schemas, columns=(), keep=["framing"], malformed=True)
+    return decoded.select("topic", "partition", "offset", F.coalesce("framing", "reason").alias("reason")).filter(
+        F.col("reason").isNotNull())
 
 
 def decode_latest_schema(messages: DataFrame, schemas: DataFrame, topic: str) -> DataFrame:
