@@ -85,6 +85,25 @@ def test_capture_audit_finds_but_does_not_report_runs_without_any_message(spark,
     assert [tuple(r) for r in changes.audit_report(got).collect()] == [(8, 1, 0, 0, 0, 0)]
 
 
+def test_missing_rows_are_found_without_shuffling_the_raw_rows(spark, tmp_path):
+    rows = [dict(symbol=s, run_id=r, seq=r * changes.SEQ_RUN_FACTOR) for r in range(6) for s in ("A", None)[r % 2:]]
+    _rows(spark, BOOK_ROWS, rows * 2).write.parquet(f"{tmp_path}/raw")
+    raw = spark.read.parquet(f"{tmp_path}/raw")
+    audited = raw.selectExpr("run_id", "seq", "true AS stored", "if(run_id IN (2, 3), 0, 1) AS messages")
+    missing = changes.missing_rows(raw, audited, f"{tmp_path}/lost")
+    assert sorted((r["run_id"], r["symbol"] or "") for r in missing.collect()) == [(2, ""), (2, "A"), (3, "")]
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "GreaterThanOrEqual(run_id,2)" in plan
+    none = changes.missing_rows(raw, audited.filter("messages > 0"), f"{tmp_path}/none")
+    assert set(none.columns) == set(raw.columns) and none.isEmpty()
+
+
+def test_capture_audit_looks_up_the_start_of_the_log_once(spark, small, monkeypatch):
+    found, oldest_run = [], changes.oldest_run
+    monkeypatch.setattr(changes, "oldest_run", lambda decoded: found.append(oldest_run(decoded)) or found[-1])
+    assert changes.capture_audit(spark, small).count() > 0 and len(found) == 1
+
+
 @pytest.mark.parametrize("format", ["csv", "json", "orc"])
 def test_stores_keep_text_exactly(spark, odd, format):
     texts = [" lead", "trail ", "", None, "tab\t", 'say "hi"', "back\\slash", "two\nlines", "comma, and 'quote'", "0.10000000"]

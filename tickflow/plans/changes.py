@@ -160,11 +160,17 @@ def _digest(fields: list[str]) -> Column:
     return F.unhex(F.sha2(F.concat(*(text(F.col(c).cast("string")) for c in fields)), 256))
 
 
-def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str) -> DataFrame:
+def oldest_run(decoded: DataFrame) -> int | None:
+    """The first load run that a change log has a row image of, on any topic."""
+    return ops.after_image(decoded, []).agg(F.expr(f"min(seq) div {SEQ_RUN_FACTOR}")).first()[0]
+
+
+def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str, oldest: int | None = None) -> DataFrame:
     """Compare raw rows with a change log's row images, from the oldest run in any of its topics on.
 
     Earlier runs are older than the log.  Later ones count even if none of their messages
     is left on ``topic``.  A log without a readable row image has no start to compare from.
+    ``oldest`` is the log's :func:`oldest_run`, if it has been looked up before.
 
     One row per ``run_id`` and ``seq`` that either side has: whether the raw table holds
     it, how many messages carry it, and whether any of them differs from the raw row.
@@ -173,7 +179,7 @@ def audit_rows(decoded: DataFrame, raw: DataFrame, topic: str) -> DataFrame:
     fields = [c for c in raw.columns if c not in ("run_id", "seq")]
     sent = (ops.after_image(decoded.filter(F.col("topic") == topic), fields)
             .select("seq", _digest(fields).alias("image")))
-    oldest = ops.after_image(decoded, []).agg(F.expr(f"min(seq) div {SEQ_RUN_FACTOR}")).first()[0]
+    oldest = oldest_run(decoded) if oldest is None else oldest
     kept = raw.filter(F.col("run_id") >= F.lit(oldest)).select(
         F.col("seq").alias("raw_seq"), _digest(fields).alias("row")).distinct()
     both = sent.join(kept, F.col("seq") == F.col("raw_seq"), "full")
@@ -194,6 +200,18 @@ def audit_report(rows: DataFrame) -> DataFrame:
     ).filter("_messages > 0").drop("_messages")
 
 
+def missing_rows(raw: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """The raw rows without a message, by the result of :func:`audit_rows`; they are listed at ``path``.
+
+    Spark knows the size of a stored list, and shuffles the raw rows only if it is long.
+    Runs outside the list need not be read.
+    """
+    rows.filter("stored AND messages = 0").select("run_id", "seq").write.parquet(path)
+    lost = raw.sparkSession.read.schema("run_id bigint, seq bigint").parquet(path)
+    first, last = lost.agg(F.min("run_id"), F.max("run_id")).first()
+    return raw.filter(F.col("run_id").between(F.lit(first), F.lit(last))).join(lost, ["run_id", "seq"], "left_semi").distinct()
+
+
 def capture_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per load run, the raw candle and book rows that the change log lacks or holds differently.
 
@@ -204,13 +222,12 @@ def capture_audit(spark: SparkSession, base: str) -> DataFrame:
     decoded = ops.decode_frames(read_table(spark, base, "market_messages"), _schemas(spark, base))
     decoded.filter("reason IS NULL").select("topic", "after", "source", "op").write.parquet(f"{work}/decoded")
     decoded = spark.read.parquet(f"{work}/decoded")
-    out = None
+    out, oldest = None, oldest_run(decoded)
     for table, source, topic in (("candlestick_data", "candle_rows", CANDLE_TOPIC), ("order_books", "book_rows", BOOK_TOPIC)):
         raw = read_table(spark, base, source)
-        audit_rows(decoded, raw, topic).write.parquet(f"{work}/{table}")
+        audit_rows(decoded, raw, topic, oldest).write.parquet(f"{work}/{table}")
         rows = spark.read.parquet(f"{work}/{table}")
-        lost = rows.filter("stored AND messages = 0")
-        raw.join(lost, ["run_id", "seq"], "left_semi").distinct().write.parquet(f"{work}/missing/{table}")
+        missing_rows(raw, rows, f"{work}/lost/{table}").write.parquet(f"{work}/missing/{table}")
         report = audit_report(rows).select(F.lit(table).alias("table_name"), "*")
         out = report if out is None else out.unionByName(report)
     return out
